@@ -73,7 +73,10 @@ def reconcile_records(desired: DataFrame, current: DataFrame, keys: str | Sequen
     record id; unchanged keys give no row.
     """
     keys = _keys(keys)
-    j = _paired(current, desired, keys)
+    cur = current.select(*desired.columns, F.col(record_id).alias("_rid"))
+    o = cur.select(*keys, F.struct(*desired.columns).alias("_old"), "_rid")
+    n = desired.select(*keys, F.struct(*desired.columns).alias("_new"))
+    j = o.join(n, keys, "full_outer")
     action = (F.when(F.col("_old").isNull(), "create")
               .when(F.col("_new").isNull(), "delete")
               .when(_same(compare), None)
@@ -81,7 +84,7 @@ def reconcile_records(desired: DataFrame, current: DataFrame, keys: str | Sequen
     acted = j.select(
         F.when(action == "delete", F.col("_old")).otherwise(F.col("_new")).alias("_row"),
         action.alias("action"),
-        F.when(action != "create", F.col(f"_old.{record_id}")).alias(record_id),
+        F.when(action != "create", F.col("_rid")).alias(record_id),
     ).where(F.col("action").isNotNull())
     if not deletes:
         acted = acted.where(F.col("action") != "delete")
