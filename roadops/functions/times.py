@@ -141,11 +141,7 @@ def parse_study_time(date_text: Column | str, time_text: Column | str, zone: str
     """``M/D/YYYY`` plus ``h:mm AM`` read in ``zone``, as an instant; NULL when it does not parse."""
     text = F.concat_ws(" ", F.trim(col(date_text)), F.trim(col(time_text)))
     wall = F.try_to_timestamp(text, F.lit("M/d/yyyy h:mm a")).cast("timestamp_ntz")
-    return wall_clock_to_instant(_parse_ntz(text), zone)
-
-
-def _parse_ntz(text: Column) -> Column:
-    return F.to_timestamp_ntz(text, F.lit("M/d/yyyy h:mm a"))
+    return wall_clock_to_instant(wall, zone)
 
 
 def study_time_parts(instant: Column | str) -> dict[str, Column]:
@@ -162,7 +158,7 @@ def study_time_parts(instant: Column | str) -> dict[str, Column]:
 
 def parse_due_date(text: Column | str) -> Column:
     """``DEC 04, 2018`` (month name in any case) as a date; NULL when not a valid date."""
-    return F.try_to_date(F.trim(col(text)), F.lit("MMM d, yyyy"))
+    return F.try_to_date(F.trim(col(text)), "MMM d, yyyy")
 
 
 def format_us_date(d: Column | str) -> Column:
