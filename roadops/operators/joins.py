@@ -61,3 +61,21 @@ def first_match_join(parents: DataFrame, children: DataFrame, key: str,
         *[parents[c] for c in parents.columns],
         *[F.col(f"_first.{c}").alias(c) for c in value_cols if c not in parents.columns],
     )
+
+
+def left_lookup(rows: DataFrame, dim: DataFrame, key: str, fields: Sequence[str], as_text: bool = False,
+                last_wins_by: str | None = None) -> DataFrame:
+    """Left equi-join that copies ``fields`` from ``dim``.
+
+    Duplicate dimension keys multiply rows unless ``last_wins_by`` names the column whose
+    greatest value wins.  ``as_text`` compares the keys as text.
+    """
+    d = dim.select(key, *fields)
+    if last_wins_by is not None:
+        d = dim.groupBy(key).agg(F.max_by(F.struct(*fields), F.col(last_wins_by)).alias("_w")) \
+            .select(key, *[F.col(f"_w.{f}").alias(f) for f in fields])
+    if as_text:
+        d = d.withColumn(key, F.col(key).cast("string"))
+        left = rows.withColumn("_k", F.col(key).cast("string"))
+        return left.join(d.withColumnRenamed(key, "_k"), "_k", "left").drop("_k")
+    return rows.join(d, key, "left")

@@ -83,3 +83,15 @@ def record_id_from_key(key: Column | str) -> Column:
 def activity_id_from_key(key: Column | str) -> Column:
     k = F.col(key) if isinstance(key, str) else key
     return F.split_part(k, F.lit(OUTBOX_SEP), F.lit(2)).try_cast("long")
+
+
+def write_jdbc_changes(staged: Mapping[str, DataFrame], url: str, properties: Mapping[str, str],
+                       batch_size: int = 1000) -> None:
+    """Write the staged change rows of several tables (each with an ``op`` column) to
+    staging tables of a database, one JDBC write per table in batches.
+
+    Spark's JDBC writer is not atomic across tables, so the changes land in staging
+    tables that the database applies in one transaction.
+    """
+    for table, df in staged.items():
+        df.write.mode("append").option("batchsize", batch_size).jdbc(url, f"{table}_staged", properties=dict(properties))
