@@ -112,3 +112,8 @@ def empty_like(df: DataFrame) -> DataFrame:
 
 def typed_null(data_type: str | T.DataType) -> Column:
     return F.lit(None).cast(data_type)
+
+
+def apply_patches(target: DataFrame, changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Patch ``columns`` of the changed records onto ``target`` by ``key``; other columns stay."""
+    return patch_by_id(target, patch_rows(changes, key, columns), key)

@@ -95,14 +95,21 @@ def rank_changes(evaluations: DataFrame, eval_type: str = "traffic_signal") -> D
     """Competition ranks by integer score within each round, for rows whose rank changed.
 
     A NULL score counts as 0; excluded rows get a NULL rank and do not take a place.
-    The window is partitioned by round (month and year), which bounds each group.
     """
     ev = evaluations.where((F.col("EVAL_TYPE") == eval_type) & F.col("EVAL_STATUS").isin(*RANKED_STATUSES))
     ev = ev.withColumn("rank_round", F.concat_ws("_", "RANK_ROUND_MO", "RANK_ROUND_YR")) \
         .withColumn("_score", F.coalesce(F.col("EVAL_SCORE"), F.lit(0.0)).cast("long")) \
         .withColumn("_excluded", F.coalesce(F.col("EXCLUDE_FROM_RANKING"), F.lit(False)))
-    w = Window.partitionBy("rank_round", "_excluded").orderBy(F.col("_score").desc())
-    ranked = ev.withColumn("_rank", F.when(~F.col("_excluded"), F.rank().over(w)).cast("int"))
+    # A competition rank is 1 + the number of ranked rows of the round with a higher
+    # score.  Counting per (round, score) first leaves one row per distinct score, so the
+    # running sum never holds a whole round in one task, however large the round.
+    per_score = ev.where(~F.col("_excluded")).groupBy("rank_round", "_score").agg(F.count(F.lit(1)).alias("_n"))
+    higher = Window.partitionBy("rank_round").orderBy(F.col("_score").desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    ranks = per_score.select("rank_round", "_score",
+                             (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("int").alias("_r"))
+    ranked = ev.join(ranks, ["rank_round", "_score"], "left") \
+        .withColumn("_rank", F.when(~F.col("_excluded"), F.col("_r")))
     return ranked.where(~F.col("_rank").eqNullSafe(F.col("EVAL_RANK"))).select(
         "id", "EVAL_ID", "rank_round", F.col("_rank").alias("EVAL_RANK"))
 

@@ -49,6 +49,17 @@ def replace_table(df: DataFrame, root: str, name: str, snapshot_date: str) -> st
     return path
 
 
+def write_new_version(df: DataFrame, root: str, version: int) -> str:
+    """Write the next version of a table to its own folder and return the path.
+
+    The previous version stays readable (and is typically what ``df`` was computed
+    from), so nothing is overwritten while it is read.
+    """
+    path = f"{root.rstrip('/')}/v={version:012d}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def backup_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str, snapshot_date: str,
                   exclude: Sequence[str] = ()) -> DataFrame:
     """Write every non-empty table not excluded as UTF-8 CSV under its name and date.

@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -43,9 +43,25 @@ def _norm(v):
     return v
 
 
+def _sort_key(v):
+    if isinstance(v, float):
+        return round(v, 4)
+    if isinstance(v, tuple):
+        return tuple(_sort_key(x) for x in v)
+    return v
+
+
 def normalized(rows) -> list[tuple]:
     out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=repr)
+    return sorted(out, key=lambda r: repr(_sort_key(r)))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(df, sql: str, base_dir: str) -> int:
@@ -56,5 +72,5 @@ def assert_same(df, sql: str, base_dir: str) -> int:
     want = normalized(expected)
     assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"first differing row:\n spark  {a}\n duckdb {b}"
+        assert _same(a, b), f"first differing row:\n spark  {a}\n duckdb {b}"
     return len(got)

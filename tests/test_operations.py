@@ -68,3 +68,23 @@ def test_messages_escape_every_slot(spark):
     m = ops.render_messages(acts, 1).first()
     assert "<sr_number>SR&lt;1&gt;</sr_number>" in m.xml and "<details>Visit - caf &amp; co</details>" in m.xml
     assert m.message_key == "signals_-_10_-_r1"
+
+
+def test_patches_and_versions(spark, mid_dir):
+    import tempfile
+    from roadops.operators.keyed import apply_patches
+    from roadops.plans.signals import detection_rollup
+    from roadops.sinks.writers import write_new_version
+    from roadops.sources.tables import read_table
+    sig = read_table(spark, mid_dir, "traffic_signals")
+    det = read_table(spark, mid_dir, "signal_detectors")
+    changes = detection_rollup(sig, det)
+    patched = apply_patches(sig.select("id", "SIGNAL_ID", "SIGNAL_STATUS", "DETECTION_STATUS", "DETECTION_STATUS_DATE"),
+                            changes, "id", ["DETECTION_STATUS", "DETECTION_STATUS_DATE"])
+    assert patched.count() == sig.count()
+    # after the patch, the roll-up has nothing left to change
+    again = detection_rollup(patched.join(sig.select("id", "SIGNAL_STATUS"), ["id", "SIGNAL_STATUS"]), det)
+    assert again.count() == 0
+    root = tempfile.mkdtemp(prefix="versions-")
+    p1 = write_new_version(patched, root, 1)
+    assert spark.read.parquet(p1).count() == sig.count()

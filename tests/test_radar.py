@@ -53,3 +53,8 @@ def test_publish_skips_when_not_ahead_and_upserts(spark, small_dir):
     assert sorted(later.table.collect()) == sorted(expected.collect())
     again = radar.publish_counts(readings, detectors, published=later.table.cache(), replace=True)
     assert again.skipped
+
+
+def test_daily_detector_volume(spark, mid_dir, odd_dir):
+    for d in (mid_dir, odd_dir):
+        assert_same(radar.detector_daily_volume(spark, d), radar.DETECTOR_DAILY_VOLUME_SQL, d)
