@@ -10,14 +10,14 @@ from __future__ import annotations
 import datetime as dt
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadops.functions import times
 from roadops.functions.text import trim_whitespace
 from roadops.operators.changes import detect_changes
 from roadops.operators.keyed import apply_tombstones, latest_per_key
-from roadops.operators.windows import previous_value
+from roadops.operators.windows import previous_value, running_count
 from roadops.sources.tables import read_table
 
 FLASH_STATES = ("1", "2", "3")
@@ -199,10 +199,13 @@ FROM p WHERE (before IS NULL) <> (flash IS NULL) OR before <> flash
 
 
 def episodes(transitions: DataFrame) -> DataFrame:
-    """Continuous flash episodes from transitions: enter to the next leave of the signal."""
-    w = Window.partitionBy("signal_id").orderBy("operation_state_datetime") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = transitions.withColumn("_episode", F.sum(F.when(F.col("transition") == "enter", 1).otherwise(0)).over(w))
+    """Continuous flash episodes from transitions: enter to the next leave of the signal.
+
+    Episodes are numbered by a running count of ``enter`` transitions (per signal and
+    day, stitched across days), then each episode is one grouped aggregate.
+    """
+    numbered = running_count(transitions, ["signal_id"], "operation_state_datetime",
+                             F.col("transition") == "enter", "_episode")
     t = F.col("operation_state_datetime")
     grouped = numbered.where(F.col("_episode") > 0).groupBy("signal_id", "_episode").agg(
         F.min(F.when(F.col("transition") == "enter", t)).alias("started"),

@@ -99,7 +99,6 @@ def test_districts_and_stops_match_sql(spark, mid_dir, odd_dir):
 
 
 def test_polygon_edges_holes_and_shared_borders(spark):
-    from pyspark.sql import functions as F
     from roadops.operators.spatial import point_in_polygon_join
     square = [[[0.0, 0.0], [2.0, 0.0], [2.0, 2.0], [0.0, 2.0], [0.0, 0.0]],
               [[0.5, 0.5], [1.0, 0.5], [1.0, 1.0], [0.5, 1.0]]]          # open hole ring

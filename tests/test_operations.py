@@ -1,6 +1,5 @@
 """Operational jobs on small rows built here (all values are made up for the tests)."""
 
-from pyspark.sql import functions as F
 
 from roadops.plans import operations as ops
 
