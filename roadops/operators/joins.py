@@ -79,3 +79,31 @@ def left_lookup(rows: DataFrame, dim: DataFrame, key: str, fields: Sequence[str]
         left = rows.withColumn("_k", F.col(key).cast("string"))
         return left.join(d.withColumnRenamed(key, "_k"), "_k", "left").drop("_k")
     return rows.join(d, key, "left")
+
+
+def semi_join(rows: DataFrame, other: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """Rows whose key exists on the other side."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return rows.join(other.select(*keys), keys, "left_semi")
+
+
+def anti_join(rows: DataFrame, other: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """Rows whose key is absent on the other side."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return rows.join(other.select(*keys), keys, "left_anti")
+
+
+def merge_matches(pairs: DataFrame, key: str, label: str, mode: str = "use_first", order: str | None = None,
+                  sep: str | None = None, out: str = "matches") -> DataFrame:
+    """Reduce the matches of each key to one value.
+
+    ``use_first`` keeps the label of the first match in ``order``; ``merge_all`` keeps
+    every trimmed label as a sorted array, or as text joined by ``sep`` when given.
+    """
+    lab = F.trim(F.col(label))
+    if mode == "use_first":
+        return pairs.groupBy(key).agg(F.min_by(lab, F.col(order or label)).alias(out))
+    if mode != "merge_all":
+        raise ValueError(f"unknown match mode {mode!r}")
+    merged = pairs.groupBy(key).agg(F.array_sort(F.collect_list(lab)).alias(out))
+    return merged.withColumn(out, F.array_join(out, sep)) if sep is not None else merged

@@ -187,3 +187,37 @@ def near_polygon_join(points: DataFrame, polygons: DataFrame, lat: str, lon: str
     hit = (point_in_polygon(F.col(rings_col), F.col(lon), F.col(lat))
            | (distance_to_rings_m(F.col(rings_col), F.col(lat), F.col(lon)) <= radius_m))
     return j.where(in_box & hit).drop("_cx", "_cy", "_minx", "_maxx", "_miny", "_maxy")
+
+
+def point_geometry(x: Column, y: Column, as_text: bool = False, srid: int = 4326) -> Column:
+    """An ``(x, y)`` point, longitude first, or its SQL text ``SRID=<srid>;POINT(x y)``.
+
+    NULL when either coordinate is missing.
+    """
+    ok = x.isNotNull() & y.isNotNull()
+    if as_text:
+        return F.when(ok, F.format_string(f"SRID={srid};POINT(%s %s)", x.cast("string"), y.cast("string")))
+    return F.when(ok, F.struct(x.alias("x"), y.alias("y")))
+
+
+def fallback_layer_join(points: DataFrame, primary: DataFrame, fallback: DataFrame, key: str, px: str, py: str,
+                        label: str = "label", order: str = "feature_id", out: str = "label") -> DataFrame:
+    """Each point's label from the primary polygons containing it, else from the fallback
+    layer, else NULL (first match by ``order``)."""
+    def first(polys: DataFrame, name: str) -> DataFrame:
+        hits = point_in_polygon_join(points.select(key, px, py), polys, px, py)
+        return hits.groupBy(key).agg(F.min_by(F.col(label), F.col(order)).alias(name))
+    return points.join(first(primary, "_p"), key, "left").join(first(fallback, "_f"), key, "left") \
+        .withColumn(out, F.coalesce("_p", "_f")).drop("_p", "_f")
+
+
+def unique_nearby_join(points: DataFrame, assets: DataFrame, key: str, px: str, py: str, ax: str, ay: str,
+                       asset_id: str, radius: float) -> DataFrame:
+    """Per point: ``none`` with no asset within ``radius``, ``one`` with the only asset, or
+    ``several`` (asset left NULL).  This is not nearest-neighbour matching."""
+    pairs = within_distance_planar(points.select(key, px, py), assets.select(asset_id, ax, ay), px, py, ax, ay, radius)
+    near = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(asset_id).alias("_a"))
+    n = F.coalesce(F.col("_n"), F.lit(0))
+    return points.join(near, key, "left").select(
+        *points.columns, F.when(n == 0, "none").when(n == 1, "one").otherwise("several").alias("nearby"),
+        F.when(n == 1, F.col("_a")).alias(asset_id)).drop("_n", "_a")

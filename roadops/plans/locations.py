@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadops.operators.spatial import near_polygon_join, point_in_polygon_join, within_distance_geo
+from roadops.operators.spatial import (fallback_layer_join, near_polygon_join, point_in_polygon_join,
+                                       within_distance_geo)
 from roadops.sources.tables import read_table
 
 DISTRICT_RADIUS_M = 33.0
@@ -124,21 +125,21 @@ def enrich_locations(signals: DataFrame, features: DataFrame) -> tuple[DataFrame
                                  lambda s: F.struct(s.try_cast("double").alias("n"), s.alias("s")))),
         lambda t: t["s"])
 
-    inside = point_in_polygon_join(pts, polys.where(F.col("layer").isin(
-        "jurisdiction", "jurisdiction_fallback", "signal_eng_area")), "lon", "lat")
-    juris = _first_label(layer(inside, "jurisdiction"), "_j")
-    fallback = _first_label(layer(inside, "jurisdiction_fallback"), "_jf")
-    area = _first_label(layer(inside, "signal_eng_area"), "_a")
+    juris = fallback_layer_join(pts.select("id", "lon", "lat"), layer(polys, "jurisdiction"),
+                                layer(polys, "jurisdiction_fallback"), "id", "lon", "lat", out="_j") \
+        .select("id", "_j")
+    inside = point_in_polygon_join(pts, layer(polys, "signal_eng_area"), "lon", "lat")
+    area = _first_label(inside, "_a")
 
     stops = layer(features, "bus_stop").where(F.col("x").isNotNull() & F.col("y").isNotNull()) \
         .select(F.col("label").alias("stop"), F.col("y").alias("slat"), F.col("x").alias("slon"))
     near_stops = within_distance_geo(pts, stops, "lat", "lon", "slat", "slon", BUS_STOP_RADIUS_M) \
         .groupBy("id").agg(F.array_sort(F.collect_list("stop")).alias("_s"))
 
-    rows = (pts.join(districts, "id", "left").join(juris, "id", "left").join(fallback, "id", "left")
+    rows = (pts.join(districts, "id", "left").join(juris, "id", "left")
             .join(area, "id", "left").join(near_stops, "id", "left")
             .select("id", "SIGNAL_ID", district_list.alias("COUNCIL_DISTRICT"),
-                    F.coalesce("_j", "_jf").alias("JURISDICTION_LABEL"),
+                    F.col("_j").alias("JURISDICTION_LABEL"),
                     F.col("_a").alias("SIGNAL_ENG_AREA"),
                     F.coalesce(F.col("_s"), F.array().cast("array<string>")).alias("BUS_STOPS"),
                     F.lit(True).alias("UPDATE_PROCESSED")))

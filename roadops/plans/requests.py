@@ -15,7 +15,7 @@ from roadops.functions.text import escape_xml_ascii, flag_exact, flag_lenient, f
 from roadops.operators.calendar import business_days_elapsed
 from roadops.operators.joins import first_match_join
 from roadops.operators.keyed import upsert_by_key
-from roadops.operators.spatial import within_distance_planar
+from roadops.operators.spatial import unique_nearby_join
 from roadops.sources.tables import read_table
 
 DEFAULT_CURSOR_MS = 1717200000000  # 2024-06-01 00:00 UTC
@@ -174,15 +174,13 @@ def assign_assets(requests: DataFrame, signals: DataFrame, radius: float = NEAR_
     req = requests.where(ok).select("id", "SR_NUMBER", "CSR_X_VALUE", "CSR_Y_VALUE")
     sig = signals.where(F.col("LOCATION_x").isNotNull() & F.col("LOCATION_y").isNotNull()) \
         .select("SIGNAL_ID", "LOCATION_x", "LOCATION_y")
-    pairs = within_distance_planar(req.select("id", "CSR_X_VALUE", "CSR_Y_VALUE"), sig,
-                                   "CSR_X_VALUE", "CSR_Y_VALUE", "LOCATION_x", "LOCATION_y", radius)
-    near = pairs.groupBy("id").agg(F.count(F.lit(1)).alias("_n"), F.min("SIGNAL_ID").alias("_sig"))
-    j = req.join(near, "id", "left").where(F.coalesce(F.col("_n"), F.lit(0)) <= 1)
-    assigned = F.col("_n") == 1
-    rows = j.select(
+    near = unique_nearby_join(req, sig, "id", "CSR_X_VALUE", "CSR_Y_VALUE", "LOCATION_x", "LOCATION_y",
+                              "SIGNAL_ID", radius)
+    assigned = F.col("nearby") == "one"
+    rows = near.where(F.col("nearby") != "several").select(
         "id", "SR_NUMBER",
         F.when(assigned, "assigned").otherwise("no_asset_found").alias("assign_status"),
-        F.when(assigned, F.col("_sig")).alias("SIGNAL_ID"),
+        "SIGNAL_ID",
         F.when(assigned, F.lit("Signal")).alias("asset_type"),
     )
     return rows, rejects

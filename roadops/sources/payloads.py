@@ -89,3 +89,13 @@ def scan_csv_dir(spark: SparkSession, folder: str, columns: Sequence[str], key:
                      F.size("_names") - F.array_position(F.reverse("_names"), name))
         return F.get(cells, idx)
     return rows.select("file", (F.col("line_no") + 2).alias("line_no"), *[cell(c).alias(c) for c in columns])
+
+
+def scan_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str],
+              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+              partitions: int = 8) -> DataFrame:
+    """A SQL table or ``(query) alias`` read in parallel slices of a numeric column."""
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                           numPartitions=partitions, properties=properties)
