@@ -137,11 +137,48 @@ def nearest_time_bin(ntz: Column | str, minutes: int = 15) -> Column:
     )
 
 
+_US_DATE_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}) ?([AaPp][Mm])$"
+
+
+def parse_us_wall_clock(date_text: Column | str, time_text: Column | str) -> Column:
+    """``M/D/YYYY`` plus ``h:mm AM`` as a ``timestamp_ntz``; NULL when it is not a valid time.
+
+    Built from the text's parts with ``try_make_timestamp_ntz``, so the result never
+    depends on the session time zone.
+    """
+    text = F.concat_ws(" ", F.trim(col(date_text)), F.trim(col(time_text)))
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, _US_DATE_TIME, i).try_cast("int")
+    h12 = part(4)
+    pm = F.upper(F.regexp_extract(text, _US_DATE_TIME, 6)) == "PM"
+    hour = F.pmod(h12, F.lit(12)) + F.when(pm, 12).otherwise(0)
+    ok = text.rlike(_US_DATE_TIME) & h12.between(1, 12)
+    return F.when(ok, F.try_make_timestamp_ntz(part(3), part(1), part(2), hour, part(5), F.lit(0)))
+
+
 def parse_study_time(date_text: Column | str, time_text: Column | str, zone: str = CENTRAL) -> Column:
     """``M/D/YYYY`` plus ``h:mm AM`` read in ``zone``, as an instant; NULL when it does not parse."""
-    text = F.concat_ws(" ", F.trim(col(date_text)), F.trim(col(time_text)))
-    wall = F.try_to_timestamp(text, F.lit("M/d/yyyy h:mm a")).cast("timestamp_ntz")
-    return wall_clock_to_instant(wall, zone)
+    return wall_clock_to_instant(parse_us_wall_clock(date_text, time_text), zone)
+
+
+# Month abbreviations of RFC 822 dates, January first.
+MONTH_ABBREVIATIONS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
+_RFC822 = r"(\d{1,2}) ([A-Za-z]{3}) (\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?"
+
+
+def parse_rfc822_wall_clock(text: Column | str) -> Column:
+    """The wall-clock part of an RFC 822 date (``Mon, 01 Apr 2024 03:11:11 -0500``) as a
+    ``timestamp_ntz``, ignoring the offset; NULL when it does not parse."""
+    t = col(text)
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(t, _RFC822, i)
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.upper(part(2))).cast("int")
+    secs = F.coalesce(F.nullif(part(6), F.lit("")).try_cast("int"), F.lit(0))
+    return F.when(t.rlike(_RFC822) & (month > 0), F.try_make_timestamp_ntz(
+        part(3).try_cast("int"), month, part(1).try_cast("int"), part(4).try_cast("int"),
+        part(5).try_cast("int"), secs))
 
 
 def study_time_parts(instant: Column | str) -> dict[str, Column]:

@@ -174,3 +174,23 @@ def test_master_merge_numbers_batch_first(spark, mid_dir):
     assert sorted((tuple(r)[:-1] for r in merged), key=repr) == want
     first = {tuple(r)[:-1] for r in merged if r["TRAFFIC_STUDY_COUNT_ID"] <= len(batch)}
     assert sorted(first, key=repr) == sorted(set(batch), key=repr)
+
+
+def test_results_do_not_depend_on_session_zone(spark, mid_dir):
+    from roadops.plans import incidents
+    before = _got(studies.study_volume_rows(spark, mid_dir)), _got(incidents.incident_items(spark, mid_dir))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        after = _got(studies.study_volume_rows(spark, mid_dir)), _got(incidents.incident_items(spark, mid_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
+
+
+def test_us_time_parsing_edges(spark):
+    from roadops.functions.times import parse_us_wall_clock
+    df = spark.createDataFrame([("5/27/2024", "12:00 AM"), ("5/27/2024", "12:15 PM"), ("2/30/2024", "1:00 AM"),
+                                ("", "1:00 AM"), ("5/27/2024", "13:00 PM"), (" 5/27/2024", "1:05 pm")], "d string, t string")
+    got = [r[0] for r in df.select(parse_us_wall_clock("d", "t").cast("string")).collect()]
+    assert got == ["2024-05-27 00:00:00", "2024-05-27 12:15:00", None, None, None, "2024-05-27 13:05:00"]
