@@ -89,18 +89,17 @@ def merge_master(master: DataFrame, batch: DataFrame, id_col: str = "TRAFFIC_STU
     """Batch rows replace master rows by ROW_ID; all rows are renumbered 1..N, batch first.
 
     Duplicate ROW_IDs inside the batch all survive.  An empty batch leaves the master as
-    it was (numbers included).
+    it was (numbers included).  Batch and kept rows are numbered in one pass, ordered by
+    a batch flag first.
     """
     cols = [c for c in master.columns if c != id_col]
-    batch_rows = batch.select(*cols)
-    b = batch_rows.count()
-    if b == 0:
+    if batch.isEmpty():
         return master
-    kept = master.select(*cols).join(batch_rows.select("ROW_ID"), "ROW_ID", "left_anti").select(*cols)
-    order = ["ROW_ID", "DATA_FILE", "DATETIME", "CHANNEL"]
-    first = renumber(batch_rows, order, id_col)
-    rest = renumber(kept, order, id_col, start=b + 1)
-    return first.unionByName(rest)
+    new_rows = batch.select(*cols).withColumn("_kept", F.lit(0))
+    kept = master.select(*cols).join(batch.select("ROW_ID"), "ROW_ID", "left_anti") \
+        .select(*cols).withColumn("_kept", F.lit(1))
+    order = ["_kept", "ROW_ID", "DATA_FILE", "DATETIME", "CHANNEL"]
+    return renumber(new_rows.unionByName(kept), order, id_col).drop("_kept")
 
 
 def study_master_merge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,8 +109,7 @@ def study_master_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     old = parse_volume(files.where(F.col("modified_at") < cutoff)).rows.select(*sf.VOLUME_COLUMNS)
     master = old.withColumn("TRAFFIC_STUDY_COUNT_ID", F.lit(None).cast("bigint"))
     batch = parse_volume(files.where(F.col("modified_at") >= cutoff)).rows.select(*sf.VOLUME_COLUMNS)
-    merged = merge_master(master, batch)
-    return merged.select(*sf.VOLUME_COLUMNS, "TRAFFIC_STUDY_COUNT_ID")
+    return merge_master(master, batch).select(*sf.VOLUME_COLUMNS, "TRAFFIC_STUDY_COUNT_ID")
 
 
 def publish_master(merged: DataFrame, old_master_path: str | None, archive_path: str, target_path: str) -> None:
