@@ -159,6 +159,21 @@ def collect_points(specs: DataFrame, group: str, order: str, x: str, y: str) ->
         lambda p: F.array(p["x"], p["y"])).alias("points"))
 
 
+def sign_layers(specs: DataFrame, locations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sign specifications with the point and work order of their location, and each work
+    order's multipoint of its specifications; rows without geometry are dropped.
+
+    ``specs`` holds ``SPEC_ID`` and ``LOCATION_ID``; ``locations`` holds ``LOCATION_ID``,
+    ``WORK_ORDER_ID``, ``X`` and ``Y``.
+    """
+    located = merge_attributes(specs, locations, "LOCATION_ID", ["WORK_ORDER_ID", "X", "Y"])
+    with_point = located.where(F.col("X").isNotNull() & F.col("Y").isNotNull() & (F.col("X") != 0) & (F.col("Y") != 0))
+    spec_features = with_point.select("SPEC_ID", "WORK_ORDER_ID", F.struct(F.col("X").alias("x"), F.col("Y").alias("y"))
+                                      .alias("geometry"))
+    orders = collect_points(with_point, "WORK_ORDER_ID", "SPEC_ID", "X", "Y").where(F.size("points") > 0)
+    return spec_features, orders
+
+
 # Cameras ------------------------------------------------------------------------------------
 
 CAMERA_MAKES = ("Advidia", "Axis", "Sarix", "Spectra")

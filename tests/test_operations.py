@@ -87,3 +87,12 @@ def test_patches_and_versions(spark, mid_dir):
     root = tempfile.mkdtemp(prefix="versions-")
     p1 = write_new_version(patched, root, 1)
     assert spark.read.parquet(p1).count() == sig.count()
+
+
+def test_sign_layers_drop_rows_without_geometry(spark):
+    specs = spark.createDataFrame([("s1", "L1"), ("s2", "L2"), ("s3", "L3"), ("s4", "L9")], "SPEC_ID string, LOCATION_ID string")
+    locs = spark.createDataFrame([("L1", "W1", 1.0, 2.0), ("L2", "W1", 0.0, 2.0), ("L3", "W2", None, None)],
+                                 "LOCATION_ID string, WORK_ORDER_ID string, X double, Y double")
+    features, orders = ops.sign_layers(specs, locs)
+    assert [r.SPEC_ID for r in features.collect()] == ["s1"]
+    assert [(r.WORK_ORDER_ID, r.points) for r in orders.collect()] == [("W1", [[1.0, 2.0]])]
