@@ -194,3 +194,31 @@ def test_us_time_parsing_edges(spark):
                                 ("", "1:00 AM"), ("5/27/2024", "13:00 PM"), (" 5/27/2024", "1:05 pm")], "d string, t string")
     got = [r[0] for r in df.select(parse_us_wall_clock("d", "t").cast("string")).collect()]
     assert got == ["2024-05-27 00:00:00", "2024-05-27 12:15:00", None, None, None, "2024-05-27 13:05:00"]
+
+
+def test_one_output_file_per_input_file(spark, mid_dir):
+    import glob
+    import os
+    import tempfile
+    from roadops.sources.study_files import VOLUME_COLUMNS
+    parsed = studies.parse_volume(read_table(spark, mid_dir, "study_files")).rows
+    out = os.path.join(tempfile.mkdtemp(prefix="study-out-"), "volume")
+    studies.write_per_input_file(parsed, ("_pos", "_ord"), VOLUME_COLUMNS, out)
+    folders = glob.glob(os.path.join(out, "study_year=*", "source_file=*"))
+    files = {r.path.rsplit("/", 1)[1] for r in parsed.select("path").distinct().collect()}
+    assert {f.rsplit("=", 1)[1] for f in folders} == files
+    assert all(len(glob.glob(os.path.join(f, "*.csv"))) == 1 for f in folders)
+    back = spark.read.option("header", True).csv(out)
+    assert back.count() == parsed.count()
+
+
+def test_publish_master_keeps_a_dated_copy(spark, mid_dir):
+    import os
+    import tempfile
+    root = tempfile.mkdtemp(prefix="master-")
+    old_path = os.path.join(root, "master-v1")
+    merged = studies.study_master_merge(spark, mid_dir)
+    merged.write.parquet(old_path)
+    studies.publish_master(merged, old_path, os.path.join(root, "archive-2024-07-01"), os.path.join(root, "master-v2"))
+    assert spark.read.parquet(os.path.join(root, "archive-2024-07-01")).count() == merged.count()
+    assert spark.read.parquet(os.path.join(root, "master-v2")).count() == merged.count()
