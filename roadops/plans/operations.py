@@ -17,7 +17,7 @@ from roadops.functions import times
 from roadops.functions.text import clean_sign_message, escape_xml_ascii, join_nonempty, trim_whitespace, truncate_coordinate
 from roadops.operators.changes import change_counts, detect_changes, reconcile_records, refresh_from_reference, unmatched_keys
 from roadops.operators.ids import allocate_ids, renumber
-from roadops.operators.joins import broadcast_if_bounded, merge_attributes, strict_lookup
+from roadops.operators.joins import merge_attributes, strict_lookup
 from roadops.operators.keyed import latest_per_key, upsert_by_key
 from roadops.operators.projections import map_values
 from roadops.sinks.writers import activity_id_from_key, outbox_key
@@ -123,7 +123,7 @@ def delivery_order(outbox: DataFrame) -> DataFrame:
     # busy app is spread over many tasks instead of one window partition.
     glob = renumber(pending, ["APP", "activity_id", "message_key"], "_g")
     first = glob.groupBy("APP").agg(F.min("_g").alias("_first"))
-    return glob.join(broadcast_if_bounded(first), "APP").select(
+    return glob.join(first, "APP").select(
         "APP", "message_key", "activity_id", (F.col("_g") - F.col("_first") + 1).alias("delivery_no"))
 
 
