@@ -57,20 +57,37 @@ def copy_maintenance(records: DataFrame, signals: DataFrame, as_of_ms: int) -> M
     return MaintenanceCopy(copies, sources, secondaries)
 
 
+class MaintenanceSync(NamedTuple):
+    inserts: DataFrame    # records new to the target
+    updates: DataFrame    # records already in the target, with their target record id
+    signals: DataFrame    # patches stamping the maintained signals ten minutes ahead
+    rejects: DataFrame    # records whose signal or technician did not resolve to one record
+
+
 def sync_field_maintenance(field_records: DataFrame, signals: DataFrame, technicians: DataFrame,
-                           existing: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Latest field-app record per ``fulcrum_id``, with signal and technician record ids
-    resolved strictly and status COMPLETED, upserted by ``fulcrum_id``; returns
-    (next table, rejects)."""
-    latest = latest_per_key(field_records, "fulcrum_id", ["updated_at", "fulcrum_id"])
+                           existing: DataFrame, cursor_ms: int | None = None, replace: bool = False,
+                           as_of_ms: int = 0) -> MaintenanceSync:
+    """Load the latest field-app record per ``fulcrum_id`` as a COMPLETED maintenance record.
+
+    Incremental runs take records updated at or after the cursor; replace mode takes all.
+    Signal and technician names resolve strictly to one record id each (otherwise the
+    record is rejected).  Records already in ``existing`` become updates carrying its
+    record id, the others inserts, so an edited record is never created twice.
+    """
+    picked = field_records if replace or cursor_ms is None else \
+        field_records.where(F.col("updated_at") >= F.lit(cursor_ms))
+    latest = latest_per_key(picked, "fulcrum_id", ["updated_at", "fulcrum_id"])
     with_signal = strict_lookup(latest, signals, "SIGNAL_ID", "SIGNAL_ID", "id", "SIGNAL_RECORD_ID", "_sig_status")
     with_tech = strict_lookup(with_signal, technicians, "technician", "name", "id", "TECHNICIAN_ID", "_tech_status")
     ok = (F.col("_sig_status") == "matched") & (F.col("_tech_status") == "matched")
-    rejects = with_tech.where(~ok)
     rows = with_tech.where(ok).select("fulcrum_id", "SIGNAL_RECORD_ID", "TECHNICIAN_ID", "updated_at",
                                       F.lit("COMPLETED").alias("STATUS"))
-    table = rows if existing is None else upsert_by_key(existing, rows, "fulcrum_id")
-    return table, rejects
+    known = existing.select("fulcrum_id", F.col("id").alias("record_id"))
+    updates = rows.join(known, "fulcrum_id", "inner")
+    inserts = rows.join(known, "fulcrum_id", "left_anti")
+    stamped = rows.select(F.col("SIGNAL_RECORD_ID").alias("id")).distinct() \
+        .select("id", F.lit(as_of_ms + TEN_MINUTES_MS).cast("bigint").alias("MODIFIED_DATE"))
+    return MaintenanceSync(inserts, updates, stamped, with_tech.where(~ok))
 
 
 # Message signs -----------------------------------------------------------------------

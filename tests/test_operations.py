@@ -96,3 +96,16 @@ def test_sign_layers_drop_rows_without_geometry(spark):
     features, orders = ops.sign_layers(specs, locs)
     assert [r.SPEC_ID for r in features.collect()] == ["s1"]
     assert [(r.WORK_ORDER_ID, r.points) for r in orders.collect()] == [("W1", [[1.0, 2.0]])]
+
+
+def test_field_maintenance_splits_inserts_and_updates(spark):
+    field = spark.createDataFrame([("f1", 1, "ann", 10), ("f1", 1, "ann", 20), ("f2", 2, "bob", 5), ("f3", 9, "ann", 7)],
+                                  "fulcrum_id string, SIGNAL_ID long, technician string, updated_at long")
+    signals = spark.createDataFrame([("s1", 1), ("s2", 2)], "id string, SIGNAL_ID long")
+    techs = spark.createDataFrame([("t1", "ann"), ("t2", "bob")], "id string, name string")
+    existing = spark.createDataFrame([("r1", "f1")], "id string, fulcrum_id string")
+    out = ops.sync_field_maintenance(field, signals, techs, existing, cursor_ms=6, as_of_ms=0)
+    assert [(r.fulcrum_id, r.updated_at, r.record_id) for r in out.updates.collect()] == [("f1", 20, "r1")]
+    assert out.inserts.count() == 0            # f2 is older than the cursor
+    assert [r.fulcrum_id for r in out.rejects.collect()] == ["f3"]
+    assert [(r.id, r.MODIFIED_DATE) for r in out.signals.collect()] == [("s1", 600000)]
