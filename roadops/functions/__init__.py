@@ -1,0 +1 @@
+"""Column expressions for times, text, flags and coordinates."""
