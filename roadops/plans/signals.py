@@ -217,8 +217,8 @@ def feature_batches(features: DataFrame, size: int = 1000) -> DataFrame:
     """Features as JSON payloads of at most ``size`` features each, numbered by SIGNAL_ID order."""
     numbered = batch_numbers(features, ["SIGNAL_ID"], size)
     return numbered.groupBy("batch_no").agg(
-        F.to_json(F.transform(F.sort_array(F.collect_list(F.struct("_n", F.struct("attributes", "geometry")))),
-                              lambda s: s[1])).alias("features"),
+        F.to_json(F.transform(F.sort_array(F.collect_list(F.struct("_n", F.struct("attributes", "geometry").alias("f")))),
+                              lambda s: s["f"])).alias("features"),
         F.count(F.lit(1)).alias("rows"),
     )
 

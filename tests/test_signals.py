@@ -36,3 +36,22 @@ def test_batches_are_full_but_last(spark, mid_dir):
     assert all(r["rows"] == 7 for r in rows[:-1]) and 1 <= rows[-1]["rows"] <= 7
     ids = [i for r in rows for i in r["ids"]]
     assert ids == sorted(ids)
+
+
+def test_exports_and_feature_batches(spark, mid_dir):
+    import json
+    import os
+    import tempfile
+    from roadops.sources.tables import read_table
+    sig = read_table(spark, mid_dir, "traffic_signals")
+    root = tempfile.mkdtemp(prefix="exports-")
+    signals.write_csv_export(sig, os.path.join(root, "csv"))
+    assert spark.read.option("header", True).csv(os.path.join(root, "csv")).count() == sig.count()
+    signals.write_json_lines(signals.json_export_rows(sig), os.path.join(root, "json"))
+    back = spark.read.json(os.path.join(root, "json"))
+    assert back.count() == sig.count() and set(back.columns) == set(signals.JSON_EXPORT_COLUMNS)
+    batches = signals.feature_batches(signals.point_features(sig), size=64).collect()
+    assert all(b.rows <= 64 for b in batches) and sum(b.rows for b in batches) == sig.count()
+    assert all(len(json.loads(b.features)) == b.rows for b in batches)
+    portal = signals.publish_signals(sig, signals.signal_portal_rows(sig, replace=True), cursor_ms=signals.DEFAULT_CURSOR_MS)
+    assert portal.count() == sig.count()
