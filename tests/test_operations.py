@@ -109,3 +109,33 @@ def test_field_maintenance_splits_inserts_and_updates(spark):
     assert out.inserts.count() == 0            # f2 is older than the cursor
     assert [r.fulcrum_id for r in out.rejects.collect()] == ["f3"]
     assert [(r.id, r.MODIFIED_DATE) for r in out.signals.collect()] == [("s1", 600000)]
+
+
+def test_catalog_fields_follow_updated_objects(spark):
+    objects = spark.createDataFrame([("o1", "Signals"), ("o2", "Cameras"), ("o3", "New")], "OBJECT_KEY string, NAME string")
+    fields = spark.createDataFrame([("o1", "o1.a", "A", "int"), ("o2", "o2.b", "B", "text"), ("o3", "o3.c", "C", "int")],
+                                   "OBJECT_KEY string, FIELD_KEY string, NAME string, TYPE string")
+    cat_objects = spark.createDataFrame([("o1", "signals", "r1"), ("o2", "Cameras", "r2")],
+                                        "OBJECT_KEY string, NAME string, record_id string")
+    cat_fields = spark.createDataFrame([("o1", "o1.a", "A", "text", "f1"), ("o2", "o2.b", "B", "int", "f2")],
+                                       "OBJECT_KEY string, FIELD_KEY string, NAME string, TYPE string, record_id string")
+    obj_actions, field_actions = ops.sync_catalog(objects, fields, cat_objects, cat_fields)
+    assert sorted((r.OBJECT_KEY, r.action) for r in obj_actions.collect()) == [("o1", "update"), ("o3", "create")]
+    got = sorted((r.FIELD_KEY, r.action, r.record_id, r.OBJECT_RECORD_ID) for r in field_actions.collect())
+    # o2 was not touched, so its changed field type is left for a later run
+    assert got == [("o1.a", "update", "f1", "r1"), ("o3.c", "create", None, None)]
+
+
+def test_sign_messages_and_study_locations(spark):
+    import datetime as dt
+    signs = spark.createDataFrame([("r1", "d1", 7), ("r2", "d2", 8)], "id string, DMS_ID string, KITS_ID long")
+    msgs = spark.createDataFrame([(7, "[pt40o0]ROAD[np]CLOSED[nl]AHEAD[fo13]", dt.datetime(2024, 6, 1, 12, 0))],
+                                 "KITS_ID long, MESSAGE string, MESSAGE_TIME timestamp_ntz")
+    r = ops.sign_messages(signs, msgs).collect()
+    assert [(x.id, x.DMS_MESSAGE, x.MESSAGE_TIME) for x in r] == [("r1", "ROAD\nCLOSED AHEAD", 1717243200000)]
+    feats = spark.createDataFrame([((1, "Main St", "S1", "volume", "active", "city", 1717200000000), (-97.123456789, 30.1))],
+                                  "attributes struct<location_id:int,location_name:string,site_code:string,study_type:string,"
+                                  "status:string,city:string,start_date:long>, geometry struct<x:double,y:double>")
+    loc = ops.study_locations(feats).first()
+    assert loc.LOCATION_NAME == "Main St" and loc.START_DATE == "2024-06-01T00:00:00+00:00"
+    assert loc.X == -97.123456 and loc.LOCATION.latitude == 30.1
