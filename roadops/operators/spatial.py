@@ -66,16 +66,21 @@ def degree_cells(radius_m: float, max_abs_lat: float) -> tuple[float, float]:
     return dx, dy
 
 
+def max_abs_latitude(*sides: tuple[DataFrame, str]) -> float:
+    """The largest absolute latitude over the given (DataFrame, column) pairs, 0 if none."""
+    values = [df.agg(F.max(F.abs(F.col(c)))).first()[0] for df, c in sides]
+    return max([v for v in values if v is not None] + [0.0])
+
+
 def within_distance_geo(left: DataFrame, right: DataFrame, llat: str, llon: str, rlat: str, rlon: str,
-                        radius_m: float, dist_col: str = "distance_m") -> DataFrame:
+                        radius_m: float, dist_col: str = "distance_m", max_abs_lat: float | None = None) -> DataFrame:
     """All pairs of left and right points within ``radius_m`` great-circle metres.
 
     Longitude cells are widened by ``1 / cos(latitude)`` of the highest latitude present
-    (read from one small aggregate), so the 3 x 3 neighbourhood always covers the radius.
+    (read from one small aggregate unless given), so the 3 x 3 neighbourhood always
+    covers the radius.
     """
-    top = left.agg(F.max(F.abs(F.col(llat)))).first()[0]
-    top2 = right.agg(F.max(F.abs(F.col(rlat)))).first()[0]
-    max_lat = max(v for v in (top, top2, 0.0) if v is not None)
+    max_lat = max_abs_lat if max_abs_lat is not None else max_abs_latitude((left, llat), (right, rlat))
     dx, dy = degree_cells(radius_m, max_lat)
     r = right.select("*", F.explode(_neighbour_cells(F.col(rlon), F.col(rlat), dx, dy)).alias("_c")) \
         .select("*", F.col("_c.cx").alias("_cx"), F.col("_c.cy").alias("_cy")).drop("_c")
@@ -175,9 +180,10 @@ def distance_to_rings_m(rings: Column, lat: Column, lon: Column) -> Column:
 
 
 def near_polygon_join(points: DataFrame, polygons: DataFrame, lat: str, lon: str, radius_m: float,
-                      rings_col: str = "rings", cell: float = POLYGON_CELL_DEG) -> DataFrame:
+                      rings_col: str = "rings", cell: float = POLYGON_CELL_DEG,
+                      max_abs_lat: float | None = None) -> DataFrame:
     """Pairs of points and polygons that contain them or lie within ``radius_m`` of them."""
-    top = points.agg(F.max(F.abs(F.col(lat)))).first()[0] or 0.0
+    top = max_abs_lat if max_abs_lat is not None else max_abs_latitude((points, lat))
     pad_x, pad_y = degree_cells(radius_m, top)
     pc = polygon_cells(polygons, rings_col, cell, pad_x, pad_y)
     pts = points.select("*", _cell(F.col(lon), cell).alias("_cx"), _cell(F.col(lat), cell).alias("_cy"))
@@ -203,12 +209,16 @@ def point_geometry(x: Column, y: Column, as_text: bool = False, srid: int = 4326
 def fallback_layer_join(points: DataFrame, primary: DataFrame, fallback: DataFrame, key: str, px: str, py: str,
                         label: str = "label", order: str = "feature_id", out: str = "label") -> DataFrame:
     """Each point's label from the primary polygons containing it, else from the fallback
-    layer, else NULL (first match by ``order``)."""
-    def first(polys: DataFrame, name: str) -> DataFrame:
-        hits = point_in_polygon_join(points.select(key, px, py), polys, px, py)
-        return hits.groupBy(key).agg(F.min_by(F.col(label), F.col(order)).alias(name))
-    return points.join(first(primary, "_p"), key, "left").join(first(fallback, "_f"), key, "left") \
-        .withColumn(out, F.coalesce("_p", "_f")).drop("_p", "_f")
+    layer, else NULL (first match by ``order``).
+
+    Both layers go through one grid join, tagged with their priority, and one aggregate
+    picks the best match per point.
+    """
+    layers = primary.select(F.lit(0).alias("_prio"), label, order, "rings") \
+        .unionByName(fallback.select(F.lit(1).alias("_prio"), label, order, "rings"))
+    hits = point_in_polygon_join(points.select(key, px, py), layers, px, py)
+    best = hits.groupBy(key).agg(F.min_by(F.col(label), F.struct("_prio", order)).alias("_best"))
+    return points.join(best, key, "left").withColumnRenamed("_best", out)
 
 
 def unique_nearby_join(points: DataFrame, assets: DataFrame, key: str, px: str, py: str, ax: str, ay: str,

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadops.operators.spatial import (fallback_layer_join, near_polygon_join, point_in_polygon_join,
-                                       within_distance_geo)
+from roadops.operators.spatial import max_abs_latitude, near_polygon_join, point_in_polygon_join, within_distance_geo
 from roadops.sources.tables import read_table
 
 DISTRICT_RADIUS_M = 33.0
@@ -103,10 +102,6 @@ SELECT * FROM d WHERE distance_m <= 107
 """
 
 
-def _first_label(pairs: DataFrame, name: str) -> DataFrame:
-    return pairs.groupBy("id").agg(F.min_by("label", "feature_id").alias(name))
-
-
 def enrich_locations(signals: DataFrame, features: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Districts, jurisdiction, engineering area and nearby bus stops of each located signal.
 
@@ -118,26 +113,33 @@ def enrich_locations(signals: DataFrame, features: DataFrame) -> tuple[DataFrame
     pts = pts_all.where(valid)
     polys = features.where(F.col("rings").isNotNull()).select("feature_id", "layer", "label", "rings")
 
-    districts = near_polygon_join(pts, layer(polys, "council_district"), "lat", "lon", DISTRICT_RADIUS_M) \
+    stops = layer(features, "bus_stop").where(F.col("x").isNotNull() & F.col("y").isNotNull()) \
+        .select(F.col("label").alias("stop"), F.col("y").alias("slat"), F.col("x").alias("slon"))
+    top = max_abs_latitude((pts, "lat"), (stops, "slat"))
+    districts = near_polygon_join(pts, layer(polys, "council_district"), "lat", "lon", DISTRICT_RADIUS_M,
+                                  max_abs_lat=top) \
         .groupBy("id").agg(F.collect_set("label").alias("_d"))
     district_list = F.transform(
         F.array_sort(F.transform(F.coalesce(F.col("_d"), F.array().cast("array<string>")),
                                  lambda s: F.struct(s.try_cast("double").alias("n"), s.alias("s")))),
         lambda t: t["s"])
 
-    juris = fallback_layer_join(pts.select("id", "lon", "lat"), layer(polys, "jurisdiction"),
-                                layer(polys, "jurisdiction_fallback"), "id", "lon", "lat", out="_j") \
-        .select("id", "_j")
-    inside = point_in_polygon_join(pts, layer(polys, "signal_eng_area"), "lon", "lat")
-    area = _first_label(inside, "_a")
-
-    stops = layer(features, "bus_stop").where(F.col("x").isNotNull() & F.col("y").isNotNull()) \
-        .select(F.col("label").alias("stop"), F.col("y").alias("slat"), F.col("x").alias("slon"))
-    near_stops = within_distance_geo(pts, stops, "lat", "lon", "slat", "slon", BUS_STOP_RADIUS_M) \
+    # Jurisdiction (with its fallback layer) and engineering area in one grid join: the
+    # jurisdiction comes from the primary layer when it matches, else from the fallback.
+    prio = {"jurisdiction": 0, "jurisdiction_fallback": 1}
+    areas = polys.where(F.col("layer").isin("jurisdiction", "jurisdiction_fallback", "signal_eng_area"))
+    inside = point_in_polygon_join(pts.select("id", "lon", "lat"), areas, "lon", "lat")
+    rank = F.when(F.col("layer") == "jurisdiction", prio["jurisdiction"]).when(
+        F.col("layer") == "jurisdiction_fallback", prio["jurisdiction_fallback"])
+    per_point = inside.groupBy("id").agg(
+        F.min_by(F.when(rank.isNotNull(), F.col("label")), F.struct(F.coalesce(rank, F.lit(9)), "feature_id")).alias("_j"),
+        F.min_by(F.when(F.col("layer") == "signal_eng_area", F.col("label")),
+                 F.struct((F.col("layer") != "signal_eng_area"), "feature_id")).alias("_a"))
+
+    near_stops = within_distance_geo(pts, stops, "lat", "lon", "slat", "slon", BUS_STOP_RADIUS_M, max_abs_lat=top) \
         .groupBy("id").agg(F.array_sort(F.collect_list("stop")).alias("_s"))
 
-    rows = (pts.join(districts, "id", "left").join(juris, "id", "left")
-            .join(area, "id", "left").join(near_stops, "id", "left")
+    rows = (pts.join(districts, "id", "left").join(per_point, "id", "left").join(near_stops, "id", "left")
             .select("id", "SIGNAL_ID", district_list.alias("COUNCIL_DISTRICT"),
                     F.col("_j").alias("JURISDICTION_LABEL"),
                     F.col("_a").alias("SIGNAL_ENG_AREA"),

@@ -68,3 +68,13 @@ def test_incident_and_note_upserts(spark, mid_dir):
     notes = read_table(spark, mid_dir, "request_notes")
     archive = requests.archive_notes(notes, None, cursor_ms=0)
     assert requests.archive_notes(notes, archive).count() == archive.count() == notes.count()
+
+
+def test_fallback_layer_prefers_primary(spark):
+    sq = [[[0.0, 0.0], [2.0, 0.0], [2.0, 2.0], [0.0, 2.0]]]
+    big = [[[-5.0, -5.0], [5.0, -5.0], [5.0, 5.0], [-5.0, 5.0]]]
+    primary = spark.createDataFrame([(2, "CITY", sq), (1, "CITY-1", sq)], "feature_id long, label string, rings array<array<array<double>>>")
+    fallback = spark.createDataFrame([(9, "COUNTY", big)], "feature_id long, label string, rings array<array<array<double>>>")
+    pts = spark.createDataFrame([("a", 1.0, 1.0), ("b", 4.0, 4.0), ("c", 9.0, 9.0)], "id string, x double, y double")
+    got = {r.id: r.label for r in spatial.fallback_layer_join(pts, primary, fallback, "id", "x", "y").collect()}
+    assert got == {"a": "CITY-1", "b": "COUNTY", "c": None}
