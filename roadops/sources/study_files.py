@@ -61,12 +61,22 @@ def _header_index(lines: Column) -> Column:
     return F.array_min(F.transform(lines, lambda l, i: F.when(l.contains("Date,Time"), i)))
 
 
-def landed(files: DataFrame, kind: str | None = None) -> DataFrame:
-    """Landed study files outside processed folders, with kind, preamble and header index."""
+def landed(files: DataFrame, kind: str | None = None, by_file: bool = False) -> DataFrame:
+    """Landed study files outside processed folders, with kind, preamble and header index.
+
+    ``by_file`` hash-partitions the files by path before they are parsed: the parse then
+    runs in parallel however few splits the input has, and the later per-file steps
+    (section windows, running row ids) reuse this partitioning instead of shuffling the
+    larger parsed rows again.
+    """
     k = file_kind(F.col("path"))
     picked = files.where(k.isNotNull() & ~in_processed_folder(F.col("path")))
     if kind is not None:
         picked = picked.where(k == kind)
+    if by_file:
+        # A fixed count (one task per core) keeps adaptive execution from folding these
+        # few-but-heavy rows into a single task by their byte size.
+        picked = picked.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
     lines = _lines(F.col("content"))
     return picked.select(
         "path", "modified_at", k.alias("kind"), lines.alias("_lines"),
@@ -105,7 +115,7 @@ def _int(cell: Column) -> Column:
 
 def volume_rows_unkeyed(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Volume rows (one per data line and channel) with their hash key; and rejects."""
-    f = landed(files, "vol")
+    f = landed(files, "vol", by_file=True)
     rejects = f.where(F.col("_h").isNull()).select("path", F.lit("no Date,Time header").alias("reason"))
     f = f.where(F.col("_h").isNotNull())
     names = F.transform(F.split(F.get(F.col("_lines"), F.col("_h")), ","), lambda n: F.trim(n))
@@ -123,7 +133,9 @@ def volume_rows_unkeyed(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     with_cells = rows.select("path", "DATA_FILE", "SITE_CODE", "_pos", "_toti", cells.alias("_cells"),
                              F.get(cells, F.col("_di")).alias("_date"), F.get(cells, F.col("_ti")).alias("_time"),
                              F.explode("_chans").alias("_ch"))
-    instant = _study_time(F.col("_date"), F.col("_time"))
+    # The time is parsed once into its own column; every part below reads that column.
+    with_cells = with_cells.withColumn("_instant", _study_time(F.col("_date"), F.col("_time")))
+    instant = F.col("_instant")
     channel_text = F.get(F.col("_cells"), F.col("_ch.idx"))
     total_text = F.get(F.col("_cells"), F.col("_toti"))
     total_or_channel = F.when(total_text.isNotNull() & (total_text != ""), total_text).otherwise(channel_text)
@@ -144,7 +156,7 @@ VOLUME_COLUMNS = ("ROW_ID", "DATA_FILE", "SITE_CODE", "DATETIME", "YEAR", "MONTH
 
 def section_rows_unkeyed(files: DataFrame, kind: str, bins: tuple[str, ...], channel_col: str) -> tuple[DataFrame, DataFrame]:
     """Speed or class rows: one per data line of the last section of each stacked channel."""
-    f = landed(files, kind)
+    f = landed(files, kind, by_file=True)
     rejects = f.where(F.col("_h").isNull()).select("path", F.lit("no Date,Time header").alias("reason"))
     lines = f.where(F.col("_h").isNotNull()).select(
         "path", "DATA_FILE", "SITE_CODE", F.posexplode("_lines").alias("_ln", "_line")) \
