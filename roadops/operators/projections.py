@@ -201,3 +201,11 @@ def connection_ids(column: str) -> Column:
 def explode_child_records(parents: DataFrame, parent_key: str, children: str, child_alias: str = "child") -> DataFrame:
     """One row per nested child struct, carrying its parent's key."""
     return parents.select(parent_key, F.inline(F.col(children)))
+
+
+def strip_geocoding(df: DataFrame, column: str, keep: Sequence[str] = ("latitude", "longitude")) -> DataFrame:
+    """Keep only ``keep`` fields of a location struct, dropping what a portal adds to it
+    (such as a geocoded address), so a diff compares coordinates alone."""
+    fields = df.schema[column].dataType.fieldNames()
+    extra = [f for f in fields if f not in keep]
+    return df.withColumn(column, F.col(column).dropFields(*extra)) if extra else df

@@ -78,3 +78,11 @@ def test_fallback_layer_prefers_primary(spark):
     pts = spark.createDataFrame([("a", 1.0, 1.0), ("b", 4.0, 4.0), ("c", 9.0, 9.0)], "id string, x double, y double")
     got = {r.id: r.label for r in spatial.fallback_layer_join(pts, primary, fallback, "id", "x", "y").collect()}
     assert got == {"a": "CITY-1", "b": "COUNTY", "c": None}
+
+
+def test_strip_geocoding(spark):
+    df = spark.createDataFrame([((30.1, -97.2, "1 Main St"),)],
+                               "location struct<latitude:double,longitude:double,human_address:string>")
+    out = projections.strip_geocoding(df, "location")
+    assert out.schema["location"].dataType.fieldNames() == ["latitude", "longitude"]
+    assert tuple(out.first().location) == (30.1, -97.2)
