@@ -55,3 +55,23 @@ def test_numbering_ignores_partitioning(spark, keys, parts):
     df = spark.createDataFrame(keys, "a int, b int").repartition(parts)
     got = sorted((r.a, r.b, r.n) for r in ids.renumber(df, ["a", "b"], "n").collect())
     assert got == [(a, b, i + 1) for i, (a, b) in enumerate(sorted(keys))]
+
+
+geo_points = st.lists(st.tuples(st.floats(59.99, 60.01, allow_nan=False), st.floats(10.0, 10.03, allow_nan=False)),
+                      max_size=15)
+
+
+@SETTINGS
+@given(left=geo_points, right=geo_points, radius=st.floats(20, 900))
+def test_geo_grid_join_equals_brute_force_at_high_latitude(spark, left, right, radius):
+    lf = spark.createDataFrame([(i, la, lo) for i, (la, lo) in enumerate(left)], "a int, alat double, alon double")
+    rf = spark.createDataFrame([(i, la, lo) for i, (la, lo) in enumerate(right)], "b int, blat double, blon double")
+    got = {(r.a, r.b) for r in spatial.within_distance_geo(lf, rf, "alat", "alon", "blat", "blon", radius).collect()}
+
+    def hav(p, q):
+        p1, p2 = math.radians(p[0]), math.radians(q[0])
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(q[1] - p[1]) / 2) ** 2
+        return 2 * spatial.EARTH_RADIUS_M * math.asin(min(1.0, math.sqrt(h)))
+    want = {(i, j) for i, p in enumerate(left) for j, q in enumerate(right) if hav(p, q) <= radius}
+    # pairs within a hair of the radius may fall either way
+    assert {x for x in got ^ want if abs(hav(left[x[0]], right[x[1]]) - radius) > 1e-6} == set()
