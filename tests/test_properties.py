@@ -75,3 +75,49 @@ def test_geo_grid_join_equals_brute_force_at_high_latitude(spark, left, right, r
     want = {(i, j) for i, p in enumerate(left) for j, q in enumerate(right) if hav(p, q) <= radius}
     # pairs within a hair of the radius may fall either way
     assert {x for x in got ^ want if abs(hav(left[x[0]], right[x[1]]) - radius) > 1e-6} == set()
+
+
+def _inside(ring, x, y):
+    c = False
+    n = len(ring)
+    for i in range(n):
+        (x1, y1), (x2, y2) = ring[i], ring[(i + 1) % n]
+        if (y1 > y) != (y2 > y) and x < (x2 - x1) * (y - y1) / (y2 - y1) + x1:
+            c = not c
+    return c
+
+
+def _on_edge(ring, x, y):
+    n = len(ring)
+    for i in range(n):
+        (x1, y1), (x2, y2) = ring[i], ring[(i + 1) % n]
+        if abs((x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)) <= 1e-12 and \
+                min(x1, x2) - 1e-12 <= x <= max(x1, x2) + 1e-12 and min(y1, y2) - 1e-12 <= y <= max(y1, y2) + 1e-12:
+            return True
+    return False
+
+
+polygons = st.lists(st.tuples(st.integers(0, 8), st.integers(0, 8), st.integers(2, 6), st.booleans()), min_size=1, max_size=4)
+grid_points = st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), max_size=25)
+
+
+@SETTINGS
+@given(polys=polygons, pts=grid_points)
+def test_point_in_polygon_join_equals_brute_force(spark, polys, pts):
+    rows = []
+    for fid, (x0, y0, size, hole) in enumerate(polys):
+        shell = [[float(x0), float(y0)], [float(x0 + size), float(y0)], [float(x0 + size), float(y0 + size)],
+                 [float(x0), float(y0 + size)]]
+        rings = [shell]
+        if hole:
+            h = size / 4
+            rings.append([[x0 + h, y0 + h], [x0 + 2 * h, y0 + h], [x0 + 2 * h, y0 + 2 * h], [x0 + h, y0 + 2 * h]])
+        rows.append((fid, rings))
+    pf = spark.createDataFrame(rows, "fid long, rings array<array<array<double>>>")
+    points = [(i, x / 2.0, y / 2.0) for i, (x, y) in enumerate(pts)]
+    qf = spark.createDataFrame(points, "p int, x double, y double")
+    got = sorted((r.p, r.fid) for r in spatial.point_in_polygon_join(qf, pf, "x", "y", cell=1.3).collect())
+    want = sorted((i, fid) for i, x, y in points for fid, rings in rows
+                  if (_inside(rings[0], x, y) or _on_edge(rings[0], x, y))
+                  and not any(_inside(h, x, y) and not _on_edge(h, x, y) for h in rings[1:]))
+    assert got == want
