@@ -108,9 +108,30 @@ def publish_flash_status(states: DataFrame, signals: DataFrame, published: DataF
     return FlashPublish(stamped, table, bool(stale))
 
 
+def states_at_two_times(states: DataFrame, earlier: str, later: str) -> tuple[DataFrame, DataFrame]:
+    """Each signal's latest report at two times, from one scan and one aggregation."""
+    t = F.col("operation_state_datetime")
+    e, l_ = times.wall_clock_literal(earlier), times.wall_clock_literal(later)
+    cut = states.where(t <= F.greatest(e, l_)).withColumn("signal_id", trim_whitespace("signal_id"))
+    report = F.struct(*[F.col(c) for c in STATE_COLUMNS[1:]])
+    order = F.struct("operation_state_datetime", "received_at", "operation_state", "plan_id")
+    both = cut.groupBy("signal_id").agg(
+        F.max_by(report, F.when(t <= e, order)).alias("_e"),
+        F.max_by(report, F.when(t <= l_, order)).alias("_l"))
+
+    def at(col: str) -> DataFrame:
+        return both.where(F.col(col).isNotNull()).select("signal_id", *[F.col(f"{col}.{c}").alias(c)
+                                                                       for c in STATE_COLUMNS[1:]])
+    return at("_e"), at("_l")
+
+
 def flash_status_changes(states: DataFrame, signals: DataFrame, as_of: str, prev_as_of: str) -> DataFrame:
-    published = flash_set(states, signals, prev_as_of)
-    current = flash_set(states, signals, as_of)
+    before, now = states_at_two_times(states, prev_as_of, as_of)
+    points = signal_points(signals)
+
+    def flashing(df: DataFrame) -> DataFrame:
+        return df.where(F.col("operation_state").isin(*FLASH_STATES)).drop("received_at").join(points, "signal_id")
+    published, current = flashing(before), flashing(now)
     changes = detect_changes(published.select(*current.columns), current, "signal_id", ["operation_state"])
     return changes.where(F.col("change_type") != "no_change").select(*FLASH_COLUMNS)
 
