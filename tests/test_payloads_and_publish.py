@@ -60,3 +60,14 @@ def test_publish_dataset_modes(spark):
     csv = publish_dataset(spec, [(a, None)], "csv", cursor=999)
     assert csv.count() == 2
     assert newest_rows(a, "MODIFIED_DATE").first().SIGNAL_ID == 2 and has_rows(a) and not has_rows(a.limit(0))
+
+
+def test_raw_connections_and_upper_case_names(spark):
+    from roadops.operators.projections import fold_column_case
+    page = {"records": [{"id": "r1", "field_4": [{"id": "p1", "identifier": "Main"}], "field_5": 3.0}]}
+    pages = spark.createDataFrame([(json.dumps(page),)], "body string")
+    fields = [("field_4", "parent", "connection"), ("field_5", "total", "equation")]
+    raw = payloads.scan_app_records(pages, fields, raw_connections=True).first()
+    assert raw.parent[0].identifier == "Main" and raw.total == 3.0
+    upper = fold_column_case(payloads.scan_app_records(pages, fields), upper=True)
+    assert upper.columns == ["id", "PARENT", "TOTAL"]
