@@ -50,6 +50,8 @@ def within_distance_planar(left: DataFrame, right: DataFrame, lx: str, ly: str,
     Right points are copied to their 3 x 3 neighbourhood of ``radius``-sized cells and
     left points join on their own cell, so every pair within the radius meets exactly once.
     """
+    if radius <= 0:
+        raise ValueError("the search radius must be positive")
     r = right.select("*", F.explode(_neighbour_cells(F.col(rx), F.col(ry), radius, radius)).alias("_c")) \
         .select("*", F.col("_c.cx").alias("_cx"), F.col("_c.cy").alias("_cy")).drop("_c")
     lft = left.select("*", _cell(F.col(lx), radius).alias("_cx"), _cell(F.col(ly), radius).alias("_cy"))
@@ -60,6 +62,8 @@ def within_distance_planar(left: DataFrame, right: DataFrame, lx: str, ly: str,
 def degree_cells(radius_m: float, max_abs_lat: float) -> tuple[float, float]:
     """Cell width and height in degrees that are at least ``radius_m`` at every latitude up
     to ``max_abs_lat`` (plus a margin)."""
+    if radius_m <= 0:
+        raise ValueError("the search radius must be positive")
     dy = radius_m / METRES_PER_DEGREE * 1.01
     lat = min(89.0, abs(max_abs_lat) + dy)
     dx = dy / math.cos(math.radians(lat))
