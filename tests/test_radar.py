@@ -58,3 +58,13 @@ def test_publish_skips_when_not_ahead_and_upserts(spark, small_dir):
 def test_daily_detector_volume(spark, mid_dir, odd_dir):
     for d in (mid_dir, odd_dir):
         assert_same(radar.detector_daily_volume(spark, d), radar.DETECTOR_DAILY_VOLUME_SQL, d)
+
+
+def test_published_table_round_trip(spark, small_dir):
+    import tempfile
+    from roadops.sources.tables import read_table
+    rows = radar.count_rows(read_table(spark, small_dir, "radar_readings"), read_table(spark, small_dir, "radar_detectors"))
+    path = tempfile.mkdtemp(prefix="published-") + "/v1"
+    radar.write_published(rows, path)
+    back = spark.read.parquet(path).select(*radar.COUNT_COLUMNS)
+    assert sorted(back.collect()) == sorted(rows.collect())
