@@ -8,7 +8,8 @@ directly, so nothing is iterated.
 
 A source's target is then met with whole repetitions of all its documents and one seeded
 fraction of them.  The fraction is cut on hashed slots of each source: slot sizes are summed
-before they are shuffled, and as many slots are taken as come nearest to what is missing.  No source is ever sorted or gathered, however large it is.
+before they are shuffled, and as many slots are taken as come nearest to what is missing.  No
+source is ever sorted or gathered, however large it is.
 """
 
 from __future__ import annotations

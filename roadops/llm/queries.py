@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadops.llm import decontamination, language_id, line_dedup, mixing, quality, token_counts, url_filter
+from roadops.llm import (
+    decontamination, language_id, line_dedup, mixing, near_duplicates, quality, repeated_bytes, repeated_passages,
+    token_counts, url_filter,
+)
 from roadops.sources.tables import read_table
 
 # Action, host and path of each rule; a path may end within a name.
@@ -81,3 +84,23 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in a document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return decontamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to, and its number of links."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicates(docs).select("doc_id", "class_id", "n_links", "n_copies")
+
+
+def repeated_word_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words each document loses to passages that an earlier place already has."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_passages.drop_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", text_digest(F.col("text")).alias("kept_sha256"))
+
+
+def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes each document loses to 50-byte strings of earlier documents."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_bytes.drop_repeated_bytes(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
