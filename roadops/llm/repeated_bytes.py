@@ -75,6 +75,12 @@ def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "piece": [texts[i][a:a + n + LENGTH - 1] for i, a, n in zip(number.tolist(), at.tolist(), strings.tolist())]})
 
 
+def _different_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each piece once for a stretch of documents, so that copies are few before the shuffle."""
+    for pieces in _pieces(batches):
+        yield pieces.groupby(["anchor", "piece"], sort=False)["doc"].agg(first_doc="min", last_doc="max").reset_index()
+
+
 def first_documents(pieces: np.ndarray, begins: np.ndarray, ends: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """For each byte of a shard that begins a 50-byte string of a piece: the least document having that string.
 
@@ -167,22 +173,25 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     output's name are replaced.
     """
     made = ("kept", "n_bytes", "n_removed", "n_spans")
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text")).where(
-        F.col("doc").isNotNull() & (F.octet_length(text_col) >= LENGTH))
-    anchors = texts.mapInPandas(_anchors, "doc long, anchor long")
+    kept = [c for c in docs.columns if c not in made]
+    doc, content = F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")
+    # The same rows, dealt out by id, serve the pieces and the final cut, so texts are shuffled once.
+    known = docs.select(*kept).where(F.col(id_col).isNotNull())
+    anchors = known.select(doc, content).mapInPandas(_anchors, "doc long, anchor long")
     shared = anchors.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where(
         F.col("a") < F.col("b")).select("anchor")
-    of_doc = anchors.join(shared, "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
-
-    pieces = texts.join(of_doc, "doc").mapInPandas(_pieces, "doc long, at long, anchor long, piece binary").select(
-        "*", F.xxhash64("piece").alias("key_a"), F.xxhash64(F.lit(1), "piece").alias("key_b"))
-    different = pieces.groupBy("anchor", "piece", "key_a", "key_b").agg(
-        F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
-    runs = different.repartition("anchor").mapInPandas(
+    of_doc = anchors.join(shared, "anchor").groupBy(F.col("doc").alias("_of")).agg(F.collect_set("anchor").alias("anchors"))
+    sharing = known.join(of_doc, F.col(id_col) == F.col("_of")).select(doc, content, "anchors")
+
+    keys = [F.xxhash64("piece").alias("key_a"), F.xxhash64(F.lit(1), "piece").alias("key_b")]
+    different = (sharing.mapInPandas(_different_pieces, "anchor long, piece binary, first_doc long, last_doc long")
+                 .repartition("anchor").groupBy("anchor", "piece")
+                 .agg(F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc")))
+    runs = different.select("piece", "first_doc", "last_doc", *keys).mapInPandas(
         _shard, "key_a long, key_b long, start long, end long, first_doc long")
-    spans = (pieces.select("doc", "at", "key_a", "key_b").join(runs, ["key_a", "key_b"])
-             .where(F.col("first_doc") < F.col("doc"))
-             .groupBy("doc").agg(F.collect_list(
+    pieces = sharing.mapInPandas(_pieces, "doc long, at long, anchor long, piece binary").select("doc", "at", *keys)
+    spans = (pieces.join(runs, ["key_a", "key_b"]).where(F.col("first_doc") < F.col("doc"))
+             .groupBy(F.col("doc").alias("_of")).agg(F.collect_list(
                  F.shiftleft(F.col("at") + F.col("start"), 32) + F.col("at") + F.col("end")).alias("spans")))
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
@@ -190,11 +199,8 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return pd.DataFrame([_cut(t, np.asarray(s, np.int64)) for t, s in zip(texts, spans)],
                             columns=["kept", "n_removed", "n_spans"])
 
-    kept = [c for c in docs.columns if c not in made]
-    content = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    joined = docs.select(*kept, F.col(id_col).cast("long").alias("_doc")).join(
-        spans.withColumnRenamed("doc", "_of"), F.col("_doc") == F.col("_of"), "left")
-    done = joined.select(*kept, content.alias("_content"),
-                         cut(content, F.coalesce("spans", F.array().cast("array<long>"))).alias("_cut"))
-    return done.select(*kept, "_cut.kept", F.octet_length("_content").cast("long").alias("n_bytes"),
+    unknown = docs.select(*kept).where(F.col(id_col).isNull()).select(*kept, F.lit(None).cast("array<long>").alias("spans"))
+    joined = known.join(spans, F.col(id_col) == F.col("_of"), "left").select(*kept, "spans").unionByName(unknown)
+    done = joined.select(*kept, cut(content, F.coalesce("spans", F.array().cast("array<long>"))).alias("_cut"))
+    return done.select(*kept, "_cut.kept", F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"),
                        "_cut.n_removed", "_cut.n_spans")

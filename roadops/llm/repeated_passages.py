@@ -80,26 +80,32 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     themselves; rows that share an id count as one document and don't remove each other's words,
     so exact repeats of a row are treated alike.  Input columns with an output's name are replaced.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    anchors = texts.where(F.col("doc").isNotNull()).mapInPandas(_anchors, "doc long, blocks array<long>, probes array<long>")
+    kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    doc, content = F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
+    # The same rows, dealt out by id, serve the windows and the final cut, so texts are shuffled once.
+    known = docs.select(*kept).where(F.col(id_col).isNotNull())
+    anchors = known.select(doc, content).mapInPandas(_anchors, "doc long, blocks array<long>, probes array<long>")
     blocks = anchors.select("doc", F.posexplode("blocks").alias("i", "hash")).select(
         "doc", (F.col("i") * BLOCK).alias("at"), "hash")
     probes = anchors.select("doc", F.posexplode("probes").alias("i", "hash")).select(
         "doc", (F.floor(F.col("i") / BLOCK) * PROBE_CYCLE + F.col("i") % BLOCK).cast("int").alias("at"), "hash")
     index = blocks.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("only_doc"), F.min("at").alias("only_at"))
+    # A hit brings both its places.  Where several blocks are equal, each is a hit in itself.
     itself = (F.col("n") == 1) & (F.col("doc") == F.col("only_doc")) & (F.col("at") == F.col("only_at"))
-    hits = probes.join(index, "hash").where(~itself).select("hash", "doc", "at")
-    hit_blocks = blocks.join(hits.select("hash").distinct(), "hash", "left_semi")
-    places = hits.select("doc", "at").unionByName(hit_blocks.select("doc", "at")).groupBy("doc").agg(
-        F.collect_set("at").alias("hits"))
-
-    windows = texts.join(places, "doc").mapInPandas(_windows_near, "doc long, places array<int>, windows array<long>") \
+    both = F.array(F.struct("doc", "at"), F.struct(F.col("only_doc").alias("doc"), F.col("only_at").alias("at")))
+    hits = probes.join(index, "hash").where(~itself).select(
+        F.explode(F.when(F.col("n") == 1, both).otherwise(F.slice(both, 1, 1))).alias("p")).select("p.doc", "p.at")
+    equal_blocks = blocks.join(index.where(F.col("n") > 1).select("hash"), "hash").select("doc", "at")
+    places = hits.unionByName(equal_blocks).groupBy(F.col("doc").alias("_of")).agg(F.collect_set("at").alias("hits"))
+
+    windows = known.join(places, F.col(id_col) == F.col("_of")).select(doc, content, "hits") \
+        .mapInPandas(_windows_near, "doc long, places array<int>, windows array<long>") \
         .select("doc", F.explode(F.arrays_zip("places", "windows")).alias("w")).select(
             "doc", F.col("w.places").alias("at"), F.col("w.windows").alias("hash"))
     earliest = windows.groupBy("hash").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc")).where(
         F.col("first_doc") < F.col("last_doc")).select("hash", "first_doc")
-    known = windows.join(earliest, "hash").where(F.col("first_doc") < F.col("doc")).groupBy("doc").agg(
-        F.collect_set("at").alias("known"))
+    elsewhere = windows.join(earliest, "hash").where(F.col("first_doc") < F.col("doc")).groupBy(
+        F.col("doc").alias("_of")).agg(F.collect_set("at").alias("_known"))
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def reduced(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -113,8 +119,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 rows.append((" ".join(w for w, s in zip(words, stay) if s), len(words), int(len(words) - stay.sum())))
             yield pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
-    kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    joined = docs.select(*kept, F.col(id_col).cast("long").alias("doc")).join(known, "doc", "left")
-    done = joined.select(*kept, reduced(F.coalesce(F.col(text_col), F.lit("")), F.col("known")).alias("_done"))
+    unknown = docs.select(*kept).where(F.col(id_col).isNull()).select(*kept, F.lit(None).cast("array<int>").alias("_known"))
+    joined = known.join(elsewhere, F.col(id_col) == F.col("_of"), "left").select(*kept, "_known").unionByName(unknown)
+    done = joined.select(*kept, reduced(content, F.col("_known")).alias("_done"))
     return done.select(*[F.col("_done.text").alias(c) if c == text_col else F.col(c) for c in kept],
                        "_done.n_words", "_done.n_removed")
