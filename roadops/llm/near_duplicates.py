@@ -93,18 +93,24 @@ def split_large(rows: DataFrame, group: str, member: str, size: int) -> DataFram
 
 
 def choose_paths(nodes: DataFrame, runs: int, depth: int = DEPTH, size: int = BLOCK) -> DataFrame:
-    """(``node``, ``bucket``, ``sketch``) for each run: sets split on sampled tokens until buckets are small."""
-    def token(run: Column, level: int) -> Column:
-        return F.get("tokens", F.pmod(F.xxhash64(run, F.lit(level)), F.lit(TOKENS)).cast("int"))
+    """(``node``, ``bucket``) for each run: sets split on sampled tokens until buckets are small.
 
-    paths = nodes.select("node", "tokens", "sketch", F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("run"))
-    paths = paths.select("node", "tokens", "sketch", "run", F.xxhash64("run", token(F.col("run"), 1)).alias("bucket"))
-    for level in range(2, depth + 1):
-        large = paths.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > size).select(
-            "bucket", F.lit(True).alias("large"))
-        deeper = F.when(F.col("large"), F.xxhash64("bucket", token(F.col("run"), level))).otherwise(F.col("bucket"))
-        paths = paths.join(large, "bucket", "left").select("node", "tokens", "sketch", "run", deeper.alias("bucket"))
-    return paths.select("node", "bucket", "sketch")
+    The keys of all levels are worked out first, so that tokens stay behind.  Sets that are alone
+    in their bucket are done with that run.
+    """
+    def token(level: int) -> Column:
+        return F.get("tokens", F.pmod(F.xxhash64("run", F.lit(level)), F.lit(TOKENS)).cast("int"))
+
+    keys = [F.xxhash64("run", *[token(k) for k in range(1, level + 1)]).alias(f"key{level}") for level in range(1, depth + 1)]
+    paths = nodes.select("node", "tokens", F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("run")).select("node", *keys)
+    paths = paths.withColumn("bucket", F.col("key1"))
+    for level in range(1, depth + 1):
+        shared = paths.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+        paths = paths.join(shared, "bucket")
+        if level < depth:
+            paths = paths.withColumn("bucket", F.when(F.col("n") > size, F.col(f"key{level + 1}")).otherwise(F.col("bucket")))
+        paths = paths.drop("n", f"key{level}")
+    return paths
 
 
 def _similar_by_sketch(least: float):
@@ -205,7 +211,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     rows = described.select("row_a", "row_b", "node")
     nodes = described.where(F.col("tokens").isNotNull()).dropDuplicates(["node"])
 
-    paths = split_large(choose_paths(nodes, runs_for(recall, similarity)), "bucket", "node", BLOCK)
+    paths = split_large(choose_paths(nodes, runs_for(recall, similarity)), "bucket", "node", BLOCK).join(
+        nodes.select("node", "sketch"), "node")
     bucket = ["bucket", "first", "second"]
     candidates = connected_components(
         paths.repartition(*bucket).sortWithinPartitions(*bucket)
