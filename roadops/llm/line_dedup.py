@@ -1,7 +1,7 @@
 """Drop lines that many documents share: menus, notices, footers.
 
 Lines are compared by a key: the line without outer white space and with A-Z lower-cased.
-Keys are counted once for each document by a 128-bit hash; a line whose key reaches the
+Keys are counted once for each document by a 64-bit hash; a line whose key reaches the
 threshold goes from every document, and the others stay in their order.
 
 Each row counts as a document, so an exact repeat of a row counts again.  A NULL or empty text
@@ -20,6 +20,11 @@ def line_key(line: Column) -> Column:
     return ascii_lower(F.btrim(line, F.lit(SPACES)))
 
 
+def _key_hash(line: Column, min_chars: int) -> Column:
+    """A hash of the line's key, or NULL if the key is too short to count."""
+    return F.when(F.length(line_key(line)) >= min_chars, F.xxhash64(line_key(line)))
+
+
 def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """``docs`` with shared lines taken out of ``text_col``, plus ``n_lines`` and ``n_dropped``.
@@ -32,18 +37,14 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, i
     taken = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     text = F.col(text_col)
     row = row_key(id_col, text_col)
-    keyed = docs.select(
-        *row, F.posexplode(F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), line_key)).alias("at", "key"))
-    lines = keyed.where(F.length("key") >= min_chars).select(
-        "row_a", "row_b", "at", F.xxhash64("key").alias("key_a"), F.xxhash64(F.lit(1), "key").alias("key_b"))
-
-    per_doc = docs.select(F.explode(F.array_distinct(F.transform(
-        F.split(F.coalesce(text, F.lit("")), "\n", -1), line_key))).alias("key"))
-    shared = (per_doc.where(F.length("key") >= min_chars)
-              .groupBy(F.xxhash64("key").alias("key_a"), F.xxhash64(F.lit(1), "key").alias("key_b"))
-              .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_docs).select("key_a", "key_b"))
-
-    dropped = lines.join(shared, ["key_a", "key_b"]).groupBy("row_a", "row_b").agg(
+    # A key that a text repeats is counted once: where it comes first.
+    keys = docs.select(*row, F.split(F.coalesce(text, F.lit("")), "\n", -1).alias("lines")).select(
+        "row_a", "row_b", F.transform("lines", lambda line: _key_hash(line, min_chars)).alias("keys"))
+    lines = keys.select("row_a", "row_b", F.posexplode("keys").alias("at", "key")).where(F.col("key").isNotNull())
+    shared = (keys.select(F.explode(F.array_distinct("keys")).alias("key")).where(F.col("key").isNotNull())
+              .groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_docs).select("key"))
+
+    dropped = lines.join(shared, "key").groupBy("row_a", "row_b").agg(
         F.collect_set("at").alias("gone"))
 
     # Texts are split before the join, so that picking the kept lines is linear in their number.
