@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-KNOWN_WORDS = 500_000  # hashes that a task remembers
+KNOWN_WORDS = 150_000  # hashes that a task remembers, some 25 MB
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
