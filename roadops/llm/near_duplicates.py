@@ -109,7 +109,7 @@ def choose_paths(nodes: DataFrame, runs: int, depth: int = DEPTH, size: int = BL
         paths = paths.join(shared, "bucket")
         if level < depth:
             paths = paths.withColumn("bucket", F.when(F.col("n") > size, F.col(f"key{level + 1}")).otherwise(F.col("bucket")))
-        paths = paths.drop("n", f"key{level}")
+        paths = paths.drop("n", f"key{level}").checkpoint()  # few rows are left, and each level reads them twice
     return paths
 
 
