@@ -20,11 +20,6 @@ def line_key(line: Column) -> Column:
     return ascii_lower(F.btrim(line, F.lit(SPACES)))
 
 
-def _key_hash(line: Column, min_chars: int) -> Column:
-    """A hash of the line's key, or NULL if the key is too short to count."""
-    return F.when(F.length(line_key(line)) >= min_chars, F.xxhash64(line_key(line)))
-
-
 def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """``docs`` with shared lines taken out of ``text_col``, plus ``n_lines`` and ``n_dropped``.
@@ -38,8 +33,9 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, i
     text = F.col(text_col)
     row = row_key(id_col, text_col)
     # A key that a text repeats is counted once: where it comes first.
+    counted = lambda key: F.when(F.length(key) >= min_chars, F.xxhash64(key))
     keys = docs.select(*row, F.split(F.coalesce(text, F.lit("")), "\n", -1).alias("lines")).select(
-        "row_a", "row_b", F.transform("lines", lambda line: _key_hash(line, min_chars)).alias("keys"))
+        "row_a", "row_b", F.transform(F.transform("lines", line_key), counted).alias("keys"))
     lines = keys.select("row_a", "row_b", F.posexplode("keys").alias("at", "key")).where(F.col("key").isNotNull())
     shared = (keys.select(F.explode(F.array_distinct("keys")).alias("key")).where(F.col("key").isNotNull())
               .groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_docs).select("key"))
