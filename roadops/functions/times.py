@@ -181,6 +181,14 @@ def parse_rfc822_wall_clock(text: Column | str) -> Column:
         part(5).try_cast("int"), secs))
 
 
+def parse_rfc822_utc(text: Column | str) -> Column:
+    """The UTC wall clock of an RFC 822 date, its numeric offset applied; without one it is UTC."""
+    offset = F.regexp_extract(col(text), r"([+-]\d{4})\s*$", 1)
+    minutes = F.coalesce(F.substring(offset, 2, 2).try_cast("int") * 60 + F.substring(offset, 4, 2).try_cast("int"), F.lit(0))
+    east = F.when(offset.startswith("-"), -minutes).otherwise(minutes)
+    return parse_rfc822_wall_clock(text) - F.make_dt_interval(F.lit(0), F.lit(0), east)
+
+
 def study_time_parts(instant: Column | str) -> dict[str, Column]:
     """UTC parts of a study time: year, month, day, weekday with Monday 0, ``HH:mm``."""
     utc = instant_to_utc_wall_clock(instant)
