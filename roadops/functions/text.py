@@ -118,7 +118,8 @@ def flag_numeric(flag: Column | str) -> Column:
 
 def truncate_coordinate(value: Column | str, chars: int = 10) -> Column:
     """Keep the first ``chars`` characters of the number's decimal text, sign included."""
-    return F.substring(col(value).cast("string"), 1, chars).try_cast("double")
+    # As a decimal the text never has an exponent.
+    return F.substring(col(value).try_cast("decimal(38,20)").cast("string"), 1, chars).try_cast("double")
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from roadops.functions import times
 from roadops.functions.text import truncate_coordinate
 from roadops.operators.changes import diff_child_lists
-from roadops.operators.ids import batch_numbers, renumber
+from roadops.operators.ids import batch_numbers
 from roadops.operators.joins import strict_lookup
 from roadops.operators.keyed import upsert_by_key
+from roadops.sinks.writers import write_csv
 from roadops.sources.tables import read_table
 
 DEFAULT_CURSOR_MS = 1717200000000  # 2024-06-01 00:00 UTC
@@ -75,7 +76,7 @@ def write_csv_export(signals: DataFrame, path: str) -> None:
     flat = full.select(*[c for c in full.columns if c != "location"],
                        F.col("location.latitude").alias("location_latitude"),
                        F.col("location.longitude").alias("location_longitude"))
-    flat.write.mode("errorifexists").option("header", True).csv(path)
+    write_csv(flat, path)
 
 
 def signals_publish(spark: SparkSession, base_dir: str, cursor_ms: int = DEFAULT_CURSOR_MS,
@@ -98,11 +99,6 @@ def json_export_rows(signals: DataFrame) -> DataFrame:
     return signals.select(*JSON_EXPORT_COLUMNS)
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    """JSON Lines rather than one array, so that every task writes its own part file."""
-    df.write.mode("errorifexists").json(path)
-
-
 def signals_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return json_export_rows(read_table(spark, base_dir, "traffic_signals"))
 
@@ -111,25 +107,17 @@ SIGNALS_JSON_EXPORT_SQL = """
 SELECT SIGNAL_ID, SIGNAL_STATUS, LOCATION_latitude, LOCATION_longitude FROM traffic_signals
 """
 
-# Pages deeper than this are numbered by the distributed renumbering instead of a top-k sort.
-TOP_K_PAGE_LIMIT = 1_000_000
-
-
 def ordered_page(spark: SparkSession, base_dir: str, offset: int = 1000, limit: int = 1000) -> DataFrame:
     """Rows ``offset + 1`` to ``offset + limit`` in (MODIFIED_DATE, SIGNAL_ID) order, with position."""
     return page_of(read_table(spark, base_dir, "traffic_signals"), offset, limit)
 
 
 def page_of(signals: DataFrame, offset: int, limit: int) -> DataFrame:
-    rows = signals.select("SIGNAL_ID", "id", "MODIFIED_DATE")
+    """Spark finds the page itself; only its rows are numbered, on from ``offset``."""
     order = [F.col("MODIFIED_DATE").asc(), F.col("SIGNAL_ID").asc()]
-    if offset + limit <= TOP_K_PAGE_LIMIT:
-        # A top-k sort keeps only offset + limit rows per task before the final merge.
-        top = rows.orderBy(*order).limit(offset + limit)
-        numbered = top.withColumn("page_pos", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    else:
-        numbered = renumber(rows, order, "page_pos")
-    return numbered.where(F.col("page_pos") > offset).select("page_pos", "SIGNAL_ID", "id", "MODIFIED_DATE")
+    page = signals.select("SIGNAL_ID", "id", "MODIFIED_DATE").orderBy(*order).offset(offset).limit(limit)
+    position = F.row_number().over(Window.orderBy(*order)).cast("bigint") + offset
+    return page.select(position.alias("page_pos"), "SIGNAL_ID", "id", "MODIFIED_DATE")
 
 
 ORDERED_PAGE_SQL = """

@@ -22,12 +22,16 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexis
     """Delimited export with a header; nested columns are written as JSON text."""
     stringify_columns(df, [f.name for f in df.schema.fields
                            if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType))]) \
-        .write.mode(mode).option("header", True).option("sep", sep).option("encoding", "UTF-8").csv(path)
+        .write.mode(mode).option("header", True).option("sep", sep).option("encoding", "UTF-8") \
+        .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """JSON Lines, one part file per task, rather than one array through a single writer."""
-    df.write.mode(mode).json(path)
+    """JSON Lines, one part file per task, rather than one array through a single writer.
+
+    NULL fields are written, so every line has all columns.
+    """
+    df.write.mode(mode).option("ignoreNullFields", False).json(path)
 
 
 def millis_dates_as_text(df: DataFrame, suffix: str = "_DATE") -> DataFrame:

@@ -1,6 +1,7 @@
 import pytest
 
 from roadops.plans import signals
+from roadops.sinks.writers import write_json_lines
 from tests.oracle import assert_same
 
 CASES = [
@@ -47,7 +48,7 @@ def test_exports_and_feature_batches(spark, mid_dir):
     root = tempfile.mkdtemp(prefix="exports-")
     signals.write_csv_export(sig, os.path.join(root, "csv"))
     assert spark.read.option("header", True).csv(os.path.join(root, "csv")).count() == sig.count()
-    signals.write_json_lines(signals.json_export_rows(sig), os.path.join(root, "json"))
+    write_json_lines(signals.json_export_rows(sig), os.path.join(root, "json"))
     back = spark.read.json(os.path.join(root, "json"))
     assert back.count() == sig.count() and set(back.columns) == set(signals.JSON_EXPORT_COLUMNS)
     batches = signals.feature_batches(signals.point_features(sig), size=64).collect()
