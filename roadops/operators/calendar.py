@@ -3,7 +3,8 @@
 The calendar is a small date table (one row per day of the span the data needs), built
 with ``sequence`` on the executors, flagged with weekends and observed US federal
 holidays and carrying a running count of business days.  Elapsed days are then two
-equi-joins to it (broadcast: its size is bounded by the span in days) and a subtraction.
+equi-joins to it and a subtraction.  Dates end in year 9999, so the table stays under four
+million rows whatever the data hold.
 """
 
 from __future__ import annotations
@@ -17,8 +18,6 @@ FIXED_HOLIDAYS = ((1, 1), (7, 4), (11, 11), (12, 25))
 # Juneteenth (June 19), observed the same way, from this year on.
 JUNETEENTH = (6, 19)
 JUNETEENTH_FROM = 2021
-# Longest calendar span, in days, that is built and broadcast.
-MAX_SPAN_DAYS = 200 * 366
 
 
 def _is_fixed(d: Column, juneteenth: bool) -> Column:
@@ -79,9 +78,6 @@ def calendar_for(rows: DataFrame, start_col: str, end_col: str, juneteenth: bool
         F.least(F.min(F.to_date(start_col)), F.min(F.to_date(end_col))).alias("lo"),
         F.greatest(F.max(F.to_date(start_col)), F.max(F.to_date(end_col))).alias("hi"),
     ).where(F.col("lo").isNotNull())
-    span = bounds.select(F.datediff("hi", "lo").alias("n")).first()
-    if span is not None and span["n"] > MAX_SPAN_DAYS:
-        raise ValueError(f"date span of {span['n']} days is too long for a business calendar")
     days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("cal_date"))
     return with_running_count(days, juneteenth)
 
@@ -95,7 +91,7 @@ def business_days_elapsed(rows: DataFrame, start_col: str, end_col: str, out_col
     is a business day and the end's time of day is before the start's; the result is
     ``max(n, 0) - 1``, so a reversed or all-weekend range gives -1 and a same-day one 0.
     """
-    cal = F.broadcast(calendar_for(rows, start_col, end_col, juneteenth))
+    cal = calendar_for(rows, start_col, end_col, juneteenth)
     s = cal.select(F.col("cal_date").alias("_sd"), F.col("is_business").alias("_sb"), F.col("cum").alias("_sc"))
     e = cal.select(F.col("cal_date").alias("_ed"), F.col("is_business").alias("_eb"), F.col("cum").alias("_ec"))
     j = (rows.join(s, F.to_date(rows[start_col]) == F.col("_sd"), "left")

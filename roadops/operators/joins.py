@@ -1,4 +1,4 @@
-"""Equi-join helpers: bounded broadcasts, lookups and first-match joins."""
+"""Equi-join helpers: lookups and first-match joins."""
 
 from __future__ import annotations
 
@@ -7,21 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that a join will broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_bounded(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast only after checking that it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned unmarked,
-    so the planner falls back to a shuffled join (and adaptive execution may still switch
-    to a broadcast when the runtime size is small).
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
 def merge_attributes(left: DataFrame, right: DataFrame, key: str | Sequence[str],
                      fields: Sequence[str], how: str = "inner") -> DataFrame:
     """Copy the named right columns over the left on an equi-join (inner by default)."""

@@ -76,22 +76,32 @@ def max_abs_latitude(*sides: tuple[DataFrame, str]) -> float:
     return max([v for v in values if v is not None] + [0.0])
 
 
+def _sphere_cell(lat: Column, lon: Column, size: float) -> list[Column]:
+    """The cube of side ``size`` metres that a point on the globe lies in, as three numbers."""
+    la, lo = F.radians(lat), F.radians(lon)
+    return [F.floor(EARTH_RADIUS_M * c / size).cast("long") for c in (F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la))]
+
+
 def within_distance_geo(left: DataFrame, right: DataFrame, llat: str, llon: str, rlat: str, rlon: str,
-                        radius_m: float, dist_col: str = "distance_m", max_abs_lat: float | None = None) -> DataFrame:
+                        radius_m: float, dist_col: str = "distance_m") -> DataFrame:
     """All pairs of left and right points within ``radius_m`` great-circle metres.
 
-    Longitude cells are widened by ``1 / cos(latitude)`` of the highest latitude present
-    (read from one small aggregate unless given), so the 3 x 3 neighbourhood always
-    covers the radius.
+    Points meet in cubes around the globe.  A straight line is never longer than the way over
+    the surface, so the 27 cubes around a point hold all its neighbours, also at the poles and
+    across longitude 180, and no point widens the cubes of another.
     """
-    max_lat = max_abs_lat if max_abs_lat is not None else max_abs_latitude((left, llat), (right, rlat))
-    dx, dy = degree_cells(radius_m, max_lat)
-    r = right.select("*", F.explode(_neighbour_cells(F.col(rlon), F.col(rlat), dx, dy)).alias("_c")) \
-        .select("*", F.col("_c.cx").alias("_cx"), F.col("_c.cy").alias("_cy")).drop("_c")
-    lft = left.select("*", _cell(F.col(llon), dx).alias("_cx"), _cell(F.col(llat), dy).alias("_cy"))
+    if radius_m <= 0:
+        raise ValueError("the search radius must be positive")
+    names = ["_cx", "_cy", "_cz"]
+    size = radius_m * 1.001  # room for rounding
+    near = right
+    for name, cell in zip(names, _sphere_cell(F.col(rlat), F.col(rlon), size)):
+        near = near.withColumn(name, cell)
+    for name in names:
+        near = near.withColumn(name, F.explode(F.sequence(F.col(name) - 1, F.col(name) + 1)))
+    own = left.select("*", *[c.alias(n) for n, c in zip(names, _sphere_cell(F.col(llat), F.col(llon), size))])
     d = haversine_m(F.col(llat), F.col(llon), F.col(rlat), F.col(rlon))
-    return lft.join(r, ["_cx", "_cy"]).withColumn(dist_col, d).where(F.col(dist_col) <= radius_m) \
-        .drop("_cx", "_cy")
+    return own.join(near, names).withColumn(dist_col, d).where(F.col(dist_col) <= radius_m).drop(*names)
 
 
 def _edges(ring: Column) -> Column:

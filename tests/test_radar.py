@@ -51,8 +51,11 @@ def test_publish_skips_when_not_ahead_and_upserts(spark, small_dir):
     expected = radar.count_rows(readings.where(F.col("curdatetime") >= wall_clock_literal("2024-06-01 00:00:00")),
                                 detectors)
     assert sorted(later.table.collect()) == sorted(expected.collect())
-    again = radar.publish_counts(readings, detectors, published=later.table.cache(), replace=True)
-    assert again.skipped
+    # replace mode fills in late readings although the source is not ahead, and doubles nothing
+    newest = published.agg(F.max("curdatetime")).first()[0]
+    gap = published.where(F.col("curdatetime") == F.lit(newest)).unionByName(published.where("detid % 2 = 0")).distinct()
+    again = radar.publish_counts(older, detectors, published=gap.cache(), replace=True)
+    assert not again.skipped and sorted(again.table.collect()) == sorted(radar.count_rows(older, detectors).collect())
 
 
 def test_daily_detector_volume(spark, mid_dir, odd_dir):
