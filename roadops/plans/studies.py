@@ -57,10 +57,10 @@ def study_class_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_per_input_file(parsed: DataFrame, order: tuple[str, str], columns: tuple[str, ...], path: str) -> None:
-    """One CSV per input file, under ``study_year=<UTC year of the file's first row>``."""
+    """One CSV per input path, under ``study_year=<UTC year of the file's first row>``."""
     first_year = parsed.groupBy("path").agg(F.min_by("YEAR", F.struct(*order)).alias("study_year"))
     out = parsed.join(first_year, "path").select(
-        *columns, "study_year", F.regexp_extract("path", r"([^/]+)$", 1).alias("source_file"))
+        *columns, "study_year", F.regexp_replace("path", r"^/+", "").alias("source_file"))
     (out.repartition("study_year", "source_file")
      .write.mode("errorifexists").option("header", True)
      .partitionBy("study_year", "source_file").csv(path))
@@ -109,6 +109,8 @@ def study_master_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     old = parse_volume(files.where(F.col("modified_at") < cutoff)).rows.select(*sf.VOLUME_COLUMNS)
     master = old.withColumn("TRAFFIC_STUDY_COUNT_ID", F.lit(None).cast("bigint"))
     batch = parse_volume(files.where(F.col("modified_at") >= cutoff)).rows.select(*sf.VOLUME_COLUMNS)
+    if batch.isEmpty():
+        return renumber(old, ["ROW_ID", "DATA_FILE", "DATETIME", "CHANNEL"], "TRAFFIC_STUDY_COUNT_ID")
     return merge_master(master, batch).select(*sf.VOLUME_COLUMNS, "TRAFFIC_STUDY_COUNT_ID")
 
 

@@ -69,14 +69,12 @@ def landed(files: DataFrame, kind: str | None = None, by_file: bool = False) ->
     (section windows, running row ids) reuse this partitioning instead of shuffling the
     larger parsed rows again.
     """
-    k = file_kind(F.col("path"))
+    # A job takes every file with its marker; the inventory names the first marker of a path.
+    k = file_kind(F.col("path")) if kind is None else F.when(
+        F.upper("path").contains(dict(KIND_MARKERS)[kind]), F.lit(kind))
     picked = files.where(k.isNotNull() & ~in_processed_folder(F.col("path")))
-    if kind is not None:
-        picked = picked.where(k == kind)
     if by_file:
-        # A fixed count (one task per core) keeps adaptive execution from folding these
-        # few-but-heavy rows into a single task by their byte size.
-        picked = picked.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
+        picked = picked.repartition("path")
     lines = _lines(F.col("content"))
     return picked.select(
         "path", "modified_at", k.alias("kind"), lines.alias("_lines"),
@@ -171,11 +169,11 @@ def section_rows_unkeyed(files: DataFrame, kind: str, bins: tuple[str, ...], cha
         F.last(F.when(is_header, F.col("_ln")), ignorenulls=True).over(upto).alias("_hdr_ln"),
         F.last(F.when(is_header, F.col("_line")), ignorenulls=True).over(upto).alias("_hdr"),
     )
+    # The last section of a name counts, even if it has no rows.
+    tagged = tagged.withColumn("_last_sec_ln", F.max("_sec_ln").over(Window.partitionBy("path", "_sec")))
     data = tagged.where(~F.col("_is_sec") & ~F.col("_is_hdr") & F.col("_sec").isin(*SECTION_STACK)
                         & (F.col("_hdr_ln") > F.col("_sec_ln")))
-    latest = Window.partitionBy("path", "_sec")
-    data = data.withColumn("_last_sec_ln", F.max("_sec_ln").over(latest)) \
-        .where(F.col("_sec_ln") == F.col("_last_sec_ln"))
+    data = data.where(F.col("_sec_ln") == F.col("_last_sec_ln"))
     names = F.transform(F.split(F.col("_hdr"), ","), lambda n: F.trim(n))
     bin_idx = F.filter(F.sequence(F.lit(0), F.size(names) - 1),
                        lambda i: ~F.get(names, i).isin("Date", "Time", "Total"))
@@ -213,7 +211,10 @@ def _chain_ids(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def with_chained_ids(rows: DataFrame, major: str, minor: str, columns: tuple[str, ...]) -> DataFrame:
     """Add ``ROW_ID`` per file in (major, minor) order and keep ``path``, order and ``columns``."""
-    prepared = rows.withColumnRenamed(major, "_ord_major").withColumnRenamed(minor, "_ord_minor")
+    # Instants pass through pandas as numbers, which no session time zone can shift.
+    prepared = rows.withColumnRenamed(major, "_ord_major").withColumnRenamed(minor, "_ord_minor") \
+        .withColumn("DATETIME", F.unix_micros("DATETIME"))
     schema = T.StructType(prepared.schema.fields + [T.StructField("ROW_ID", T.StringType())])
-    keyed = prepared.groupBy("path").applyInPandas(_chain_ids, schema=schema)
+    keyed = prepared.groupBy("path").applyInPandas(_chain_ids, schema=schema) \
+        .withColumn("DATETIME", F.timestamp_micros("DATETIME"))
     return keyed.select("path", F.col("_ord_major").alias(major), F.col("_ord_minor").alias(minor), *columns)
