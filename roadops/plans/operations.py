@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadops.functions import times
@@ -21,6 +21,7 @@ from roadops.operators.joins import merge_attributes, strict_lookup
 from roadops.operators.keyed import latest_per_key, upsert_by_key
 from roadops.operators.projections import map_values
 from roadops.sinks.writers import activity_id_from_key, outbox_key
+from roadops.sources.tables import read_table
 
 TEN_MINUTES_MS = 600_000
 
@@ -76,7 +77,7 @@ def sync_field_maintenance(field_records: DataFrame, signals: DataFrame, technic
     """
     picked = field_records if replace or cursor_ms is None else \
         field_records.where(F.col("updated_at") >= F.lit(cursor_ms))
-    latest = latest_per_key(picked, "fulcrum_id", ["updated_at", "fulcrum_id"])
+    latest = latest_per_key(picked, "fulcrum_id", ["updated_at", "SIGNAL_ID", "technician"])
     with_signal = strict_lookup(latest, signals, "SIGNAL_ID", "SIGNAL_ID", "id", "SIGNAL_RECORD_ID", "_sig_status")
     with_tech = strict_lookup(with_signal, technicians, "technician", "name", "id", "TECHNICIAN_ID", "_tech_status")
     ok = (F.col("_sig_status") == "matched") & (F.col("_tech_status") == "matched")
@@ -90,6 +91,22 @@ def sync_field_maintenance(field_records: DataFrame, signals: DataFrame, technic
     return MaintenanceSync(inserts, updates, stamped, with_tech.where(~ok))
 
 
+def maintenance_sync(spark: SparkSession, base_dir: str, cursor_ms: int | None = None, as_of_ms: int = 0) -> DataFrame:
+    """Maintenance rows to write for the field app's records; ``record_id`` is set on updates."""
+    entries = read_table(spark, base_dir, "city_records").where("kind = 'field_maintenance'")
+    # The technician is an email, or the first choice of a form field.
+    who = F.coalesce(F.get_json_object("pm_completed_by", "$.choice_values[0]"), F.col("pm_completed_by"))
+    field = entries.select(F.col("field_id").alias("fulcrum_id"), F.trim("signal_id").try_cast("long").alias("SIGNAL_ID"),
+                           who.alias("technician"), times.wall_clock_to_epoch_millis("updated_at", "UTC").alias("updated_at"))
+    app = read_table(spark, base_dir, "app_records")
+    technicians = app.where("kind = 'technicians'").select("id", F.col("KEY").alias("name"))
+    existing = app.where("kind = 'maintenance_records' AND FIELD_ID IS NOT NULL").groupBy(
+        F.col("FIELD_ID").alias("fulcrum_id")).agg(F.min("id").alias("id"))
+    sync = sync_field_maintenance(field, read_table(spark, base_dir, "traffic_signals").select("SIGNAL_ID", "id"),
+                                  technicians, existing, cursor_ms, as_of_ms=as_of_ms)
+    return sync.inserts.withColumn("record_id", F.lit(None).cast("string")).unionByName(sync.updates)
+
+
 # Message signs -----------------------------------------------------------------------
 
 def sign_messages(signs: DataFrame, messages: DataFrame) -> DataFrame:
@@ -114,8 +131,8 @@ def render_messages(activities: DataFrame, as_of_ms: int) -> DataFrame:
     details = join_nonempty("ACTIVITY_NAME", "ACTIVITY_DETAILS")
     body = F.format_string(
         MESSAGE_TEMPLATE, F.lit(str(as_of_ms)), escape_xml_ascii(F.col("ACTIVITY_ID").cast("string")),
-        escape_xml_ascii("SR_NUMBER"), escape_xml_ascii(F.coalesce("STATUS", F.lit(""))), escape_xml_ascii(details),
-        times.millis_to_iso("ACTIVITY_DATE"))
+        escape_xml_ascii(F.coalesce("SR_NUMBER", F.lit(""))), escape_xml_ascii(F.coalesce("STATUS", F.lit(""))), escape_xml_ascii(details),
+        F.coalesce(times.millis_to_iso("ACTIVITY_DATE"), F.lit("")))
     return activities.select(outbox_key("APP", "ACTIVITY_ID", "RECORD_ID").alias("message_key"), "APP",
                              "ACTIVITY_ID", "RECORD_ID", body.alias("xml"), F.lit("PENDING").alias("status"))
 
@@ -225,8 +242,9 @@ def sync_cameras(cameras: DataFrame, target: DataFrame) -> CameraSync:
         "op", F.when(F.col("change_type") == "new", "insert").when(F.col("change_type") == "change", "update")
         .otherwise("delete"))
     cams = keyed.select("op", "CAMERA_ID", "CAMERA_NUMBER", "CAMERA_NAME", "TECHNOLOGY", "IP_ADDRESS", "SKIP")
-    geom = keyed.select("op", "CAMERA_ID", F.format_string("POINT(%s %s)", F.col("LONGITUDE").cast("string"),
-                                                           F.col("LATITUDE").cast("string")).alias("GEOMETRY"))
+    geom = keyed.select("op", "CAMERA_ID", F.when(
+        F.col("LONGITUDE").isNotNull() & F.col("LATITUDE").isNotNull(),
+        F.format_string("POINT(%s %s)", F.col("LONGITUDE").cast("string"), F.col("LATITUDE").cast("string"))).alias("GEOMETRY"))
     web = keyed.select("op", "CAMERA_ID", F.lit(2).alias("WEB_TYPE"),
                        F.concat(F.lit("http://"), F.col("IP_ADDRESS")).alias("WEB_URL"))
     return CameraSync(keyed, cams, geom, web, change_counts(changes))
@@ -246,9 +264,9 @@ def refresh_segments(local: DataFrame, authority: DataFrame, cursor_ms: int, sha
 
 def parse_html_rows(pages: DataFrame, body: str = "html", cells: int = 4) -> DataFrame:
     """Trimmed text of the ``td`` cells of each ``tr``; only rows with exactly ``cells`` survive."""
-    rows = pages.select(F.posexplode(F.regexp_extract_all(F.col(body), F.lit(r"(?s)<tr[^>]*>(.*?)</tr>"), 1))
+    rows = pages.select(F.posexplode(F.regexp_extract_all(F.col(body), F.lit(r"(?is)<tr[^>]*>(.*?)</tr>"), 1))
                         .alias("row_no", "_tr"))
-    tds = rows.select("row_no", F.regexp_extract_all("_tr", F.lit(r"(?s)<td[^>]*>(.*?)</td>"), 1).alias("_tds"))
+    tds = rows.select("row_no", F.regexp_extract_all("_tr", F.lit(r"(?is)<td[^>]*>(.*?)</td>"), 1).alias("_tds"))
     text = F.transform("_tds", lambda t: trim_whitespace(F.regexp_replace(
         F.replace(F.replace(F.replace(F.regexp_replace(t, r"<[^>]+>", ""), F.lit("&nbsp;"), F.lit(" ")),
                             F.lit("&lt;"), F.lit("<")), F.lit("&gt;"), F.lit(">")), "&amp;", "&")))
