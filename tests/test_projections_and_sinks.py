@@ -78,6 +78,6 @@ def test_table_backup_manifest_and_files(spark, mid_dir):
     manifest = table_backup(spark, mid_dir, target=root, exclude=["permits"])
     names = {r.table_name for r in manifest.collect()}
     assert "permits" not in names and "traffic_signals" in names
-    back = spark.read.option("header", True).csv(os.path.join(root, "traffic_signals", "snapshot_date=2024-07-01"))
+    back = spark.read.options(header=True, escape='"').csv(os.path.join(root, "traffic_signals", "snapshot_date=2024-07-01"))
     assert back.where(F.col("MODIFIED_DATE").endswith("+00:00")).count() == back.count() > 0
     assert_same(table_backup(spark, mid_dir, target=tempfile.mkdtemp(prefix="backup-")), TABLE_BACKUP_SQL, mid_dir)

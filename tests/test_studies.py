@@ -200,13 +200,15 @@ def test_one_output_file_per_input_file(spark, mid_dir):
     import glob
     import os
     import tempfile
+    from urllib.parse import unquote
+
     from roadops.sources.study_files import VOLUME_COLUMNS
     parsed = studies.parse_volume(read_table(spark, mid_dir, "study_files")).rows
     out = os.path.join(tempfile.mkdtemp(prefix="study-out-"), "volume")
     studies.write_per_input_file(parsed, ("_pos", "_ord"), VOLUME_COLUMNS, out)
     folders = glob.glob(os.path.join(out, "study_year=*", "source_file=*"))
-    files = {r.path.rsplit("/", 1)[1] for r in parsed.select("path").distinct().collect()}
-    assert {f.rsplit("=", 1)[1] for f in folders} == files
+    files = {r.path.lstrip("/") for r in parsed.select("path").distinct().collect()}
+    assert {unquote(f.rsplit("=", 1)[1]) for f in folders} == files
     assert all(len(glob.glob(os.path.join(f, "*.csv"))) == 1 for f in folders)
     back = spark.read.option("header", True).csv(out)
     assert back.count() == parsed.count()
