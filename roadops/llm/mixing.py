@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from roadops.llm.texts import WORD
 
 SLOTS = 4096
+SHARES = 64  # parts of a source that meet its row apart from each other
 
 
 def word_count(text: str) -> Column:
@@ -97,6 +98,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total: float | None = None,
     again = F.coalesce(F.col("_slot") <= F.col("_cut"), F.lit(False)) | F.coalesce(
         F.col("_slot") == F.col("_filler"), F.lit(False))
     copies = F.col("_whole") + again.cast("int")
-    return (sized.join(cuts, F.col(source_col).eqNullSafe(F.col("_of")), "left")
+    # Documents are dealt out by source and share, so the largest source is no single task's.
+    cuts = cuts.select("*", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("_share"))
+    same = F.col(source_col).eqNullSafe(F.col("_of")) & (F.pmod("_slot", F.lit(SHARES)) == F.col("_share"))
+    return (sized.join(cuts, same, "left")
             .select(*kept, "size", "source_size", "target", copies.alias("copies"),
                     (F.col("size") * copies).alias("taken")))
