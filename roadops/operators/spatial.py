@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_008.8
@@ -104,6 +104,60 @@ def within_distance_geo(left: DataFrame, right: DataFrame, llat: str, llon: str,
     return own.join(near, names).withColumn(dist_col, d).where(F.col(dist_col) <= radius_m).drop(*names)
 
 
+LEVEL_BITS = 3           # cubes are split in eight along each side from one level to the next
+FINEST_BITS = 18         # the smallest cubes have sides of some 50 m
+SAME_DISTANCE_M = 0.0005
+
+
+def nearest_geo(left: DataFrame, right: DataFrame, lat: str, lon: str, rlat: str, rlon: str, key: str,
+                dist_col: str = "distance_m") -> DataFrame:
+    """``left`` with the ``key`` of the nearest right point, however far away, and its distance.
+
+    The least key counts among equally near points.  Rows without valid coordinates drop out.
+
+    Places look for their neighbour from large cubes around the globe to small ones.  Each cube with
+    points has one of them as an example; the nearest example bounds the distance, and only cubes
+    that reach within it are split further.  So a place meets few cubes at each level, and points
+    only in the last one, whether its neighbour is next door or on another continent.
+    """
+    def valid(df: DataFrame, la: str, lo: str) -> DataFrame:
+        return df.where(F.col(la).between(-90, 90) & F.col(lo).between(-180, 180))
+
+    def on_globe(la: str, lo: str) -> Column:
+        a, o = F.radians(la), F.radians(lo)
+        return F.struct(*[(EARTH_RADIUS_M * c).alias(n) for n, c in
+                          zip("xyz", (F.cos(a) * F.cos(o), F.cos(a) * F.sin(o), F.sin(a)))])
+
+    def cube(at: Column, bits: int) -> Column:
+        side = 2.001 * EARTH_RADIUS_M / (1 << bits)
+        return F.struct(*[F.floor((at[n] + 1.0005 * EARTH_RADIUS_M) / side).alias(n) for n in "xyz"])
+
+    def length(parts: list[Column]) -> Column:
+        return F.sqrt(sum((p * p for p in parts[1:]), parts[0] * parts[0]))
+
+    points = valid(right, rlat, rlon).select(F.col(key).alias("_key"), F.col(rlat).alias("_la"), F.col(rlon).alias("_lo"),
+                                             on_globe(rlat, rlon).alias("_point"))
+    places = valid(left, lat, lon).select(F.col(lat).alias("_lat"), F.col(lon).alias("_lon")).distinct()
+    near = places.select("_lat", "_lon", on_globe("_lat", "_lon").alias("_at")).withColumn("_cube", cube(F.col("_at"), 0))
+    of_place = Window.partitionBy("_lat", "_lon")
+    for bits in range(LEVEL_BITS, FINEST_BITS + 1, LEVEL_BITS):
+        side = 2.001 * EARTH_RADIUS_M / (1 << bits)
+        cubes = points.groupBy(cube(F.col("_point"), bits - LEVEL_BITS).alias("_cube"), cube(F.col("_point"), bits).alias("_part")) \
+            .agg(F.min("_point").alias("_example"))
+        to_example = length([F.col(f"_example.{n}") - F.col(f"_at.{n}") for n in "xyz"])
+        low = [F.col(f"_part.{n}") * side - 1.0005 * EARTH_RADIUS_M for n in "xyz"]
+        to_cube = length([F.greatest(F.lit(0.0), v - F.col(f"_at.{n}"), F.col(f"_at.{n}") - v - side) for n, v in zip("xyz", low)])
+        near = near.join(cubes, "_cube").select(
+            "_lat", "_lon", "_at", F.col("_part").alias("_cube"), to_cube.alias("_from"), F.min(to_example).over(of_place).alias("_within")) \
+            .where(F.col("_from") <= F.col("_within") + 0.01).drop("_from", "_within")
+    met = near.join(points.withColumn("_cube", cube(F.col("_point"), FINEST_BITS)), "_cube").select(
+        "_lat", "_lon", "_key", haversine_m(F.col("_lat"), F.col("_lon"), F.col("_la"), F.col("_lo")).alias("_d"))
+    least = met.select("*", F.min("_d").over(of_place).alias("_least")).where(F.col("_d") <= F.col("_least") + SAME_DISTANCE_M)
+    best = least.groupBy("_lat", "_lon").agg(F.min(F.struct("_key", "_d")).alias("_best"))
+    return left.join(best, (F.col(lat) == F.col("_lat")) & (F.col(lon) == F.col("_lon"))).select(
+        *[left[c] for c in left.columns], F.col("_best._key").alias(key), F.col("_best._d").alias(dist_col))
+
+
 def _edges(ring: Column) -> Column:
     """Edges of a ring as ``(x1, y1, x2, y2)`` structs, closing the ring if it is open."""
     n = F.size(ring)

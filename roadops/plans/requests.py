@@ -21,9 +21,9 @@ from roadops.sources.tables import read_table
 DEFAULT_CURSOR_MS = 1717200000000  # 2024-06-01 00:00 UTC
 
 
-def notes_since(notes: DataFrame, cursor_ms: int | None = DEFAULT_CURSOR_MS) -> DataFrame:
+def notes_since(notes: DataFrame, cursor: int | None = DEFAULT_CURSOR_MS) -> DataFrame:
     """Notes created at or after the cursor, lower-case names, creation time as UTC text."""
-    start = cursor_ms if cursor_ms is not None else 0
+    start = cursor if cursor is not None else 0
     picked = notes.where(F.col("CREATED_DATE") >= F.lit(start))
     return picked.select(
         F.col("note_id"), F.col("SR_NUMBER").alias("sr_number"),
@@ -33,14 +33,14 @@ def notes_since(notes: DataFrame, cursor_ms: int | None = DEFAULT_CURSOR_MS) ->
     )
 
 
-def archive_notes(notes: DataFrame, archive: DataFrame | None, cursor_ms: int | None = DEFAULT_CURSOR_MS) -> DataFrame:
+def archive_notes(notes: DataFrame, archive: DataFrame | None, cursor: int | None = DEFAULT_CURSOR_MS) -> DataFrame:
     """Next archive: new notes upserted by note id."""
-    rows = notes_since(notes, cursor_ms)
+    rows = notes_since(notes, cursor)
     return rows if archive is None else upsert_by_key(archive, rows, "note_id")
 
 
-def notes_archive(spark: SparkSession, base_dir: str, cursor_ms: int = DEFAULT_CURSOR_MS) -> DataFrame:
-    return notes_since(read_table(spark, base_dir, "request_notes"), cursor_ms)
+def notes_archive(spark: SparkSession, base_dir: str, cursor: int = DEFAULT_CURSOR_MS) -> DataFrame:
+    return notes_since(read_table(spark, base_dir, "request_notes"), cursor)
 
 
 NOTES_ARCHIVE_SQL = """
@@ -208,21 +208,21 @@ FROM r JOIN p ON r.id = p.id WHERE p.n <= 1
 DEFAULT_AS_OF = "2024-07-01 00:00:00"  # UTC
 
 
-def review_days(permits: DataFrame, as_of_utc: str = DEFAULT_AS_OF, juneteenth: bool = True) -> DataFrame:
+def review_days(permits: DataFrame, as_of: str = DEFAULT_AS_OF, juneteenth: bool = True) -> DataFrame:
     """Business days each permit spent in review, where the stored value is blank or differs.
 
-    Times are read as US Central wall clock; an open review ends at ``as_of_utc``.
+    Times are read as US Central wall clock; an open review ends at ``as_of``.
     """
-    as_of = times.instant_to_wall_clock(times.instant_literal(as_of_utc))
+    until = times.instant_to_wall_clock(times.instant_literal(as_of))
     p = permits.where(F.col("SUBMITTED_DATE").isNotNull()).select(
         "id", "PERMIT_NUMBER", "DAYS_ELAPSED",
         times.instant_to_wall_clock(times.millis_to_instant("SUBMITTED_DATE")).alias("_start"),
-        F.coalesce(times.instant_to_wall_clock(times.millis_to_instant("REVIEW_COMPLETED_DATE")), as_of)
+        F.coalesce(times.instant_to_wall_clock(times.millis_to_instant("REVIEW_COMPLETED_DATE")), until)
         .alias("_end"))
     counted = business_days_elapsed(p, "_start", "_end", "_days", juneteenth)
     return counted.where(~F.col("_days").eqNullSafe(F.col("DAYS_ELAPSED"))).select(
         "id", "PERMIT_NUMBER", F.col("_days").alias("DAYS_ELAPSED"))
 
 
-def permit_review_days(spark: SparkSession, base_dir: str, as_of_utc: str = DEFAULT_AS_OF) -> DataFrame:
-    return review_days(read_table(spark, base_dir, "permits"), as_of_utc)
+def permit_review_days(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return review_days(read_table(spark, base_dir, "permits"), as_of)

@@ -50,10 +50,10 @@ def portal_location(lat: str, lon: str):
                   F.struct(F.col(lat).alias("latitude"), F.col(lon).alias("longitude")))
 
 
-def signal_portal_rows(signals: DataFrame, cursor_ms: int | None = DEFAULT_CURSOR_MS,
+def signal_portal_rows(signals: DataFrame, cursor: int | None = DEFAULT_CURSOR_MS,
                        replace: bool = False) -> DataFrame:
     """Signals modified at or after the cursor (inclusive), shaped for the open-data portal."""
-    start = 0 if replace or cursor_ms is None else cursor_ms
+    start = 0 if replace or cursor is None else cursor
     return signals.where(F.col("MODIFIED_DATE") >= F.lit(start)).select(
         "SIGNAL_ID", "id", "SIGNAL_STATUS", "DETECTION_STATUS",
         times.millis_to_iso_utc("MODIFIED_DATE").alias("modified_date"),
@@ -61,10 +61,10 @@ def signal_portal_rows(signals: DataFrame, cursor_ms: int | None = DEFAULT_CURSO
     )
 
 
-def publish_signals(signals: DataFrame, portal: DataFrame | None, cursor_ms: int | None = DEFAULT_CURSOR_MS,
+def publish_signals(signals: DataFrame, portal: DataFrame | None, cursor: int | None = DEFAULT_CURSOR_MS,
                     replace: bool = False) -> DataFrame:
     """Next portal table: replace mode overwrites it, otherwise modified rows upsert by SIGNAL_ID."""
-    rows = signal_portal_rows(signals, cursor_ms, replace)
+    rows = signal_portal_rows(signals, cursor, replace)
     if replace or portal is None:
         return rows
     return upsert_by_key(portal, rows, "SIGNAL_ID")
@@ -79,9 +79,9 @@ def write_csv_export(signals: DataFrame, path: str) -> None:
     write_csv(flat, path)
 
 
-def signals_publish(spark: SparkSession, base_dir: str, cursor_ms: int = DEFAULT_CURSOR_MS,
+def signals_publish(spark: SparkSession, base_dir: str, cursor: int = DEFAULT_CURSOR_MS,
                     replace: bool = False) -> DataFrame:
-    return signal_portal_rows(read_table(spark, base_dir, "traffic_signals"), cursor_ms, replace)
+    return signal_portal_rows(read_table(spark, base_dir, "traffic_signals"), cursor, replace)
 
 
 SIGNALS_PUBLISH_SQL = """
@@ -276,7 +276,7 @@ WHERE len(c.PRIMARY_SIGNAL) > 0
 DEFAULT_AS_OF_MS = 1719792000000  # 2024-07-01 00:00 UTC
 
 
-def detection_rollup(signals: DataFrame, detectors: DataFrame, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def detection_rollup(signals: DataFrame, detectors: DataFrame, as_of: int = DEFAULT_AS_OF_MS) -> DataFrame:
     """Detection status and date of each TURNED_ON signal, for those whose stored status differs.
 
     Detectors without signal, date or a non-empty status are ignored.  Any ``BROKEN``
@@ -295,12 +295,12 @@ def detection_rollup(signals: DataFrame, detectors: DataFrame, as_of_ms: int = D
               .otherwise("NO DETECTION"))
     return j.where(~status.eqNullSafe(F.col("_stored"))).select(
         "id", "SIGNAL_ID", status.alias("DETECTION_STATUS"),
-        F.coalesce(F.col("_date"), F.lit(as_of_ms)).cast("bigint").alias("DETECTION_STATUS_DATE"))
+        F.coalesce(F.col("_date"), F.lit(as_of)).cast("bigint").alias("DETECTION_STATUS_DATE"))
 
 
-def detection_status_rollup(spark: SparkSession, base_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def detection_status_rollup(spark: SparkSession, base_dir: str, as_of: int = DEFAULT_AS_OF_MS) -> DataFrame:
     return detection_rollup(read_table(spark, base_dir, "traffic_signals"),
-                            read_table(spark, base_dir, "signal_detectors"), as_of_ms)
+                            read_table(spark, base_dir, "signal_detectors"), as_of)
 
 
 DETECTION_STATUS_SQL = """

@@ -263,7 +263,7 @@ FROM n WHERE ep > 0 GROUP BY signal_id, ep
 """
 
 
-def feed_freshness(states: DataFrame, as_of: str, limit_minutes: int) -> DataFrame:
+def feed_freshness(states: DataFrame, as_of: str, limit: int) -> DataFrame:
     """One row: newest report at or before ``as_of``, its lag in seconds, and staleness."""
     as_of_lit = times.wall_clock_literal(as_of)
     newest = states.where(F.col("operation_state_datetime") <= as_of_lit) \
@@ -271,13 +271,13 @@ def feed_freshness(states: DataFrame, as_of: str, limit_minutes: int) -> DataFra
     lag = F.timestamp_diff("SECOND", F.col("newest"), as_of_lit)
     return newest.select(
         "newest", lag.cast("bigint").alias("lag_seconds"),
-        (F.col("newest").isNull() | (lag > limit_minutes * 60)).alias("stale"),
+        (F.col("newest").isNull() | (lag > limit * 60)).alias("stale"),
     )
 
 
 def state_feed_freshness(spark: SparkSession, base_dir: str, as_of: str = "2024-06-30 12:00:00",
-                         limit_minutes: int = 15) -> DataFrame:
-    return feed_freshness(read_table(spark, base_dir, "signal_states"), as_of, limit_minutes)
+                         limit: int = 15) -> DataFrame:
+    return feed_freshness(read_table(spark, base_dir, "signal_states"), as_of, limit)
 
 
 STATE_FEED_FRESHNESS_SQL = """

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadops.functions import times
@@ -79,7 +79,7 @@ def site_daily_volume(volume_rows: DataFrame) -> DataFrame:
 
 
 def study_site_daily_volume(spark: SparkSession, base_dir: str) -> DataFrame:
-    return site_daily_volume(study_volume_rows(spark, base_dir))
+    return site_daily_volume(sf.volume_rows_unkeyed(read_table(spark, base_dir, "study_files"))[0])
 
 
 MASTER_CUTOFF = "2024-06-01 00:00:00"  # UTC
@@ -124,3 +124,42 @@ def publish_master(merged: DataFrame, old_master_path: str | None, archive_path:
         spark = merged.sparkSession
         spark.read.parquet(old_master_path).write.mode("errorifexists").parquet(archive_path)
     merged.write.mode("errorifexists").parquet(target_path)
+
+
+SPEED_LIMITS = (0, *range(15, 75, 5), 200)  # where the speed bins begin, and the last one's end
+
+
+def speed_summary(speed_rows: DataFrame) -> DataFrame:
+    """Median and 85th-percentile speed and the 10 mph pace of each site and channel.
+
+    Vehicles count as spread evenly within their speed bin.  The pace is the fullest pair of
+    adjoining 5 mph bins, the slower one in a tie.  Without vehicles the figures are NULL.
+    """
+    distinct = speed_rows.select([c for c in SPEED_COLUMNS if c != "ROW_ID"]).distinct()
+    sums = distinct.groupBy("SITE_CODE", "SPEED_CHANNEL").agg(
+        F.array(*[F.coalesce(F.sum(F.col(f"`{b}`")), F.lit(0)) for b in sf.SPEED_BINS]).alias("_bins"))
+    so_far = F.transform("_bins", lambda n, i: F.aggregate(F.slice("_bins", 1, i + 1), F.lit(0).cast("long"), lambda a, b: a + b))
+    sums = sums.select("*", so_far.alias("_upto"), F.element_at(so_far, -1).alias("vehicles"))
+    limits = F.array(*[F.lit(v) for v in SPEED_LIMITS])
+
+    def speed_below(percent: int) -> Column:
+        reached = F.filter(F.sequence(F.lit(0), F.lit(len(sf.SPEED_BINS) - 1)),
+                           lambda i: F.get("_upto", i) * 100 >= F.col("vehicles") * percent)
+        i = F.get(reached, 0)
+        inside = F.col("vehicles") * percent - (F.get("_upto", i) - F.get("_bins", i)) * 100
+        low = F.get(limits, i)
+        return low + (F.get(limits, i + 1) - low) * F.try_divide(inside.cast("double"), F.get("_bins", i) * 100)
+
+    pace = F.array_max(F.transform(F.sequence(F.lit(1), F.lit(len(sf.SPEED_BINS) - 3)), lambda i: F.struct(
+        (F.get("_bins", i) + F.get("_bins", i + 1)).alias("n"), (-F.get(limits, i)).alias("slowest"))))
+    some = F.col("vehicles") > 0
+    return sums.select(
+        "SITE_CODE", "SPEED_CHANNEL", "vehicles", F.when(some, speed_below(50)).alias("p50_speed"),
+        F.when(some, speed_below(85)).alias("p85_speed"), F.when(some, -pace["slowest"]).alias("pace_start"),
+        F.when(some, pace["n"] / F.col("vehicles")).alias("pace_share"))
+
+
+def study_speed_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    # Row ids are not needed, so the files' rows are taken before they get any.
+    rows, _ = sf.section_rows_unkeyed(read_table(spark, base_dir, "study_files"), "spd", sf.SPEED_BINS, "SPEED_CHANNEL")
+    return speed_summary(rows)

@@ -66,7 +66,7 @@ def test_incident_and_note_upserts(spark, mid_dir):
     again = incidents.publish_incidents(table, portal)
     assert again.count() == portal.count() == table.count()
     notes = read_table(spark, mid_dir, "request_notes")
-    archive = requests.archive_notes(notes, None, cursor_ms=0)
+    archive = requests.archive_notes(notes, None, cursor=0)
     assert requests.archive_notes(notes, archive).count() == archive.count() == notes.count()
 
 

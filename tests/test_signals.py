@@ -54,5 +54,5 @@ def test_exports_and_feature_batches(spark, mid_dir):
     batches = signals.feature_batches(signals.point_features(sig), size=64).collect()
     assert all(b.rows <= 64 for b in batches) and sum(b.rows for b in batches) == sig.count()
     assert all(len(json.loads(b.features)) == b.rows for b in batches)
-    portal = signals.publish_signals(sig, signals.signal_portal_rows(sig, replace=True), cursor_ms=signals.DEFAULT_CURSOR_MS)
+    portal = signals.publish_signals(sig, signals.signal_portal_rows(sig, replace=True), cursor=signals.DEFAULT_CURSOR_MS)
     assert portal.count() == sig.count()
