@@ -8,10 +8,13 @@ Each job takes its input tables as DataFrames and returns the DataFrames a calle
 
 from __future__ import annotations
 
+import html
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from roadops.functions import times
 from roadops.functions.text import clean_sign_message, escape_xml_ascii, join_nonempty, trim_whitespace, truncate_coordinate
@@ -120,7 +123,7 @@ def sign_messages(signs: DataFrame, messages: DataFrame) -> DataFrame:
 # Activity messages and the outbox ------------------------------------------------------
 
 MESSAGE_TEMPLATE = (
-    "<update><header><source>RECORDS</source><target>CSR</target><sent>%s</sent></header>"
+    "<update><header><emi>%s</emi><source>RECORDS</source><target>CSR</target><sent>%s</sent></header>"
     "<activity><id>%s</id><sr_number>%s</sr_number><status>%s</status>"
     "<details>%s</details><date>%s</date></activity></update>"
 )
@@ -130,7 +133,7 @@ def render_messages(activities: DataFrame, as_of_ms: int) -> DataFrame:
     """One XML update per activity, free text made ASCII and escaped in every slot."""
     details = join_nonempty("ACTIVITY_NAME", "ACTIVITY_DETAILS")
     body = F.format_string(
-        MESSAGE_TEMPLATE, F.lit(str(as_of_ms)), escape_xml_ascii(F.col("ACTIVITY_ID").cast("string")),
+        MESSAGE_TEMPLATE, escape_xml_ascii(F.coalesce("EMI_ID", F.lit(""))), F.lit(str(as_of_ms)), escape_xml_ascii(F.col("ACTIVITY_ID").cast("string")),
         escape_xml_ascii(F.coalesce("SR_NUMBER", F.lit(""))), escape_xml_ascii(F.coalesce("STATUS", F.lit(""))), escape_xml_ascii(details),
         F.coalesce(times.millis_to_iso("ACTIVITY_DATE"), F.lit("")))
     return activities.select(outbox_key("APP", "ACTIVITY_ID", "RECORD_ID").alias("message_key"), "APP",
@@ -262,26 +265,34 @@ def refresh_segments(local: DataFrame, authority: DataFrame, cursor_ms: int, sha
 
 # Task orders -----------------------------------------------------------------------------
 
-def parse_html_rows(pages: DataFrame, body: str = "html", cells: int = 4) -> DataFrame:
+@F.pandas_udf(StringType())
+def _decoded(texts: pd.Series) -> pd.Series:
+    """Character references as the characters they stand for."""
+    return texts.map(html.unescape, na_action="ignore")
+
+
+def parse_html_rows(pages: DataFrame, body: str = "html", cells: int = 4, keep: tuple[str, ...] = ()) -> DataFrame:
     """Trimmed text of the ``td`` cells of each ``tr``; only rows with exactly ``cells`` survive."""
-    rows = pages.select(F.posexplode(F.regexp_extract_all(F.col(body), F.lit(r"(?is)<tr[^>]*>(.*?)</tr>"), 1))
+    rows = pages.select(*keep, F.posexplode(F.regexp_extract_all(F.col(body), F.lit(r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"), 1))
                         .alias("row_no", "_tr"))
-    tds = rows.select("row_no", F.regexp_extract_all("_tr", F.lit(r"(?is)<td[^>]*>(.*?)</td>"), 1).alias("_tds"))
-    text = F.transform("_tds", lambda t: trim_whitespace(F.regexp_replace(
-        F.replace(F.replace(F.replace(F.regexp_replace(t, r"<[^>]+>", ""), F.lit("&nbsp;"), F.lit(" ")),
-                            F.lit("&lt;"), F.lit("<")), F.lit("&gt;"), F.lit(">")), "&amp;", "&")))
-    kept = tds.where(F.size("_tds") == cells).select("row_no", text.alias("_c"))
-    return kept.select("row_no", *[F.get("_c", i).alias(f"c{i + 1}") for i in range(cells)])
+    tds = rows.select(*keep, "row_no", F.regexp_extract_all("_tr", F.lit(r"(?is)<td\b[^>]*>(.*?)</td\s*>"), 1).alias("_tds")) \
+        .where(F.size("_tds") == cells)
+    text = lambda i: _decoded(F.regexp_replace(F.get("_tds", i), r"<[^>]+>", ""))
+    return tds.select(*keep, "row_no", *[trim_whitespace(F.translate(text(i), "\u00a0", " ")).alias(f"c{i + 1}") for i in range(cells)])
 
 
 def sync_task_orders(page_rows: DataFrame, existing: DataFrame) -> DataFrame:
-    """Create or update task orders; blank keys are skipped and nothing is deleted."""
-    desired = page_rows.select(F.col("c1").alias("TASK_ORDER"), F.col("c2").alias("NAME"),
-                               F.col("c3").alias("STATUS"), (F.lower(F.col("c4")) != "no").alias("ACTIVE")) \
-        .where(F.col("TASK_ORDER").isNotNull() & (F.col("TASK_ORDER") != "")) \
-        .dropDuplicates(["TASK_ORDER"])
-    current = existing.select("TASK_ORDER", "NAME", "STATUS", "ACTIVE", F.col("id").alias("record_id"))
-    return reconcile_records(desired, current, "TASK_ORDER", ["NAME", "STATUS", "ACTIVE"], deletes=False)
+    """Create or update task orders; blank keys are skipped and nothing is deleted.
+
+    The cells are department, task order, name and active.  Of an order listed several times the
+    row of the page that landed last counts.
+    """
+    landed = [c for c in ("landed_at", "KEY", "row_no") if c in page_rows.columns]
+    desired = latest_per_key(page_rows.where(F.col("c2") != "").select(
+        F.col("c2").alias("TASK_ORDER"), F.col("c1").alias("DEPT"), F.col("c3").alias("NAME"),
+        (F.lower("c4") != "no").alias("ACTIVE"), *landed), "TASK_ORDER", landed).drop(*landed)
+    current = existing.select("TASK_ORDER", "DEPT", "NAME", "ACTIVE", F.col("id").alias("record_id"))
+    return reconcile_records(desired, current, "TASK_ORDER", ["DEPT", "NAME", "ACTIVE"], deletes=False)
 
 
 # App catalog ---------------------------------------------------------------------------------
@@ -295,7 +306,8 @@ def sync_catalog(objects: DataFrame, fields: DataFrame, catalog_objects: DataFra
     obj_ids = catalog_objects.select("OBJECT_KEY", F.col("record_id").alias("OBJECT_RECORD_ID"))
     new_fields = fields.join(touched, "OBJECT_KEY", "left_semi")
     old_fields = catalog_fields.join(touched, "OBJECT_KEY", "left_semi")
-    field_actions = reconcile_records(new_fields, old_fields, "FIELD_KEY", ["NAME", "TYPE"], deletes=True) \
+    field_actions = reconcile_records(new_fields, old_fields, "FIELD_KEY",
+                                      [c for c in ("NAME", "TYPE", "REQUIRED") if c in fields.columns], deletes=True) \
         .join(obj_ids, "OBJECT_KEY", "left")
     return obj_actions, field_actions
 
@@ -308,7 +320,7 @@ class PurchaseCopy(NamedTuple):
     cleared: DataFrame     # patches clearing the copy flag on the originals
 
 
-def copy_purchase_requests(requests: DataFrame, items: DataFrame, copier: str) -> PurchaseCopy:
+def copy_purchase_requests(requests: DataFrame, items: DataFrame, copier: Column) -> PurchaseCopy:
     """Clone flagged requests and their items; the copier becomes requester and the flag
     is cleared on both versions."""
     flagged = requests.where(F.coalesce(F.col("COPY_FLAG"), F.lit(False)))
@@ -316,7 +328,7 @@ def copy_purchase_requests(requests: DataFrame, items: DataFrame, copier: str) -
     id_map = clones.select(F.col("REQUEST_NUMBER").alias("OLD"), "NEW_REQUEST_NUMBER")
     new_requests = clones.select(
         *[F.col(c) for c in requests.columns if c not in ("REQUEST_NUMBER", "REQUESTER", "COPY_FLAG")],
-        F.col("NEW_REQUEST_NUMBER").alias("REQUEST_NUMBER"), F.lit(copier).alias("REQUESTER"),
+        F.col("NEW_REQUEST_NUMBER").alias("REQUEST_NUMBER"), copier.alias("REQUESTER"),
         F.lit(False).alias("COPY_FLAG"), F.col("REQUEST_NUMBER").alias("COPIED_FROM"))
     new_items = items.join(id_map, items["REQUEST_NUMBER"] == id_map["OLD"]).select(
         *[F.col(c) for c in items.columns if c != "REQUEST_NUMBER"], F.col("NEW_REQUEST_NUMBER").alias("REQUEST_NUMBER"))
@@ -326,20 +338,20 @@ def copy_purchase_requests(requests: DataFrame, items: DataFrame, copier: str) -
 
 # Study locations ---------------------------------------------------------------------------
 
-STUDY_LOCATION_COLUMNS = ("LOCATION_ID", "LOCATION_NAME", "SITE_CODE", "STUDY_TYPE", "STATUS", "CITY",
-                          "START_DATE", "X", "Y", "LOCATION")
+STUDY_LOCATION_COLUMNS = ("GLOBALID", "DATA_FILE", "SITE_CODE", "COMMENT_FIELD1", "COMMENT_FIELD2", "COMMENT_FIELD3",
+                          "COMMENT_FIELD4")
 
 
 def study_locations(features: DataFrame) -> DataFrame:
-    """GIS study-location features as the published table: upper-cased names, coordinates
-    cut to ten characters, start dates as UTC text, and a portal location value."""
-    names = features.schema["attributes"].dataType.fieldNames()
-    upper = {n.upper(): n for n in names}
-    if len(upper) != len(names):
-        raise ValueError(f"upper-casing makes duplicate attribute names: {names}")
-    x, y = truncate_coordinate("geometry.x"), truncate_coordinate("geometry.y")
+    """Study sites of the GIS layer as the published table.
+
+    Names are upper-cased and coordinates cut to ten characters.  The layer stores start dates as
+    Central wall-clock time counted as if it were UTC; they are published as true UTC text.
+    """
+    upper = {n.upper(): n for n in features.columns}
+    if len(upper) != len(features.columns):
+        raise ValueError(f"upper-casing makes duplicate attribute names: {features.columns}")
+    started = times.wall_clock_to_instant(times.millis_to_utc_wall_clock(upper["START_DATE"]))
     return features.select(
-        *[F.col(f"attributes.{upper[c]}").alias(c) for c in STUDY_LOCATION_COLUMNS[:6] if c in upper],
-        times.millis_to_iso_utc(F.col(f"attributes.{upper['START_DATE']}")).alias("START_DATE"),
-        x.alias("X"), y.alias("Y"),
-        F.when(x.isNotNull() & y.isNotNull(), F.struct(y.alias("latitude"), x.alias("longitude"))).alias("LOCATION"))
+        *[F.col(upper[c]).alias(c) for c in STUDY_LOCATION_COLUMNS], times.instant_to_iso_utc(started).alias("START_DATE"),
+        truncate_coordinate(upper["Y"]).alias("LATITUDE"), truncate_coordinate(upper["X"]).alias("LONGITUDE"))

@@ -1,5 +1,6 @@
 """Operational jobs on small rows built here (all values are made up for the tests)."""
 
+from pyspark.sql import functions as F
 
 from roadops.plans import operations as ops
 
@@ -21,13 +22,13 @@ def test_collect_points_keeps_duplicates_and_skips_zero(spark):
 
 
 def test_html_rows_need_four_cells(spark):
-    page = spark.createDataFrame([("<table><tr><td> A1 </td><td>x &amp; y</td><td><b>OPEN</b></td><td>No</td></tr>"
-                                   "<tr><td>bad</td><td>row</td></tr><tr><td></td><td>n</td><td>s</td><td>yes</td></tr></table>",)],
+    page = spark.createDataFrame([("<table><TR><TD> D1&nbsp;</TD><td> A1 </td><td>x &amp; <b>y&#241;</b></td><td>No</td></TR>"
+                                   "<tr><td>bad</td><td>row</td></tr><tr><td>D2</td><td> </td><td>s</td><td>yes</td></tr></table>",)],
                                  "html string")
     rows = ops.parse_html_rows(page).orderBy("row_no").collect()
-    assert [(r.c1, r.c2, r.c3, r.c4) for r in rows] == [("A1", "x & y", "OPEN", "No"), ("", "n", "s", "yes")]
-    existing = spark.createDataFrame([("r9", "A1", "x & y", "CLOSED", False), ("r8", "B2", "q", "OPEN", True)],
-                                     "id string, TASK_ORDER string, NAME string, STATUS string, ACTIVE boolean")
+    assert [(r.c1, r.c2, r.c3, r.c4) for r in rows] == [("D1", "A1", "x & yñ", "No"), ("D2", "", "s", "yes")]
+    existing = spark.createDataFrame([("r9", "A1", "D1", "x", False), ("r8", "B2", "D1", "q", True)],
+                                     "id string, TASK_ORDER string, DEPT string, NAME string, ACTIVE boolean")
     actions = ops.sync_task_orders(ops.parse_html_rows(page), existing).collect()
     assert [(a.TASK_ORDER, a.action, a.record_id) for a in actions] == [("A1", "update", "r9")]
 
@@ -53,7 +54,7 @@ def test_camera_sync_allocates_ids_and_cascades(spark):
 def test_purchase_copy_points_items_at_clone(spark):
     req = spark.createDataFrame([(5, "ann", True), (6, "bob", False)], "REQUEST_NUMBER long, REQUESTER string, COPY_FLAG boolean")
     items = spark.createDataFrame([(1, 5), (2, 5), (3, 6)], "item long, REQUEST_NUMBER long")
-    out = ops.copy_purchase_requests(req, items, "cy")
+    out = ops.copy_purchase_requests(req, items, F.lit("cy"))
     r = out.requests.first()
     assert (r.REQUEST_NUMBER, r.REQUESTER, r.COPY_FLAG, r.COPIED_FROM) == (7, "cy", False, 5)
     assert sorted((i.item, i.REQUEST_NUMBER) for i in out.items.collect()) == [(1, 7), (2, 7)]
@@ -61,8 +62,8 @@ def test_purchase_copy_points_items_at_clone(spark):
 
 
 def test_messages_escape_every_slot(spark):
-    acts = spark.createDataFrame([("signals", 10, "r1", "SR<1>", "OPEN", "Visit", "café & co", 0)],
-                                 "APP string, ACTIVITY_ID long, RECORD_ID string, SR_NUMBER string, STATUS string, "
+    acts = spark.createDataFrame([("signals", 10, "r1", "", "SR<1>", "OPEN", "Visit", "café & co", 0)],
+                                 "APP string, ACTIVITY_ID long, RECORD_ID string, EMI_ID string, SR_NUMBER string, STATUS string, "
                                  "ACTIVITY_NAME string, ACTIVITY_DETAILS string, ACTIVITY_DATE long")
     m = ops.render_messages(acts, 1).first()
     assert "<sr_number>SR&lt;1&gt;</sr_number>" in m.xml and "<details>Visit - caf &amp; co</details>" in m.xml
@@ -133,9 +134,10 @@ def test_sign_messages_and_study_locations(spark):
                                  "KITS_ID long, MESSAGE string, MESSAGE_TIME timestamp_ntz")
     r = ops.sign_messages(signs, msgs).collect()
     assert [(x.id, x.DMS_MESSAGE, x.MESSAGE_TIME) for x in r] == [("r1", "ROAD\nCLOSED AHEAD", 1717243200000)]
-    feats = spark.createDataFrame([((1, "Main St", "S1", "volume", "active", "city", 1717200000000), (-97.123456789, 30.1))],
-                                  "attributes struct<location_id:int,location_name:string,site_code:string,study_type:string,"
-                                  "status:string,city:string,start_date:long>, geometry struct<x:double,y:double>")
+    feats = spark.createDataFrame([("g", "d", "s", None, "", "c", " ", 1717200000000, -97.123456789, 30.1)],
+                                  "GlobalID string, Data_File string, Site_Code string, Comment_Field1 string, Comment_Field2 string, "
+                                  "Comment_Field3 string, Comment_Field4 string, Start_Date long, x double, y double")
     loc = ops.study_locations(feats).first()
-    assert loc.LOCATION_NAME == "Main St" and loc.START_DATE == "2024-06-01T00:00:00+00:00"
-    assert loc.X == -97.123456 and loc.LOCATION.latitude == 30.1
+    # Midnight by the clock on the wall is five in the morning by UTC.
+    assert (loc.GLOBALID, loc.START_DATE) == ("g", "2024-06-01T05:00:00+00:00")
+    assert (loc.LONGITUDE, loc.LATITUDE) == (-97.123456, 30.1)
