@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -76,27 +77,76 @@ def _windows(size: int):
     return windows
 
 
-def slot_agreement(doc: str, item: str, places: list[tuple[int, int]], size: int) -> tuple[float, bool]:
-    """How consistently the placeholders' values of an item are replaced, and whether all are the same.
+@dataclass
+class Template:
+    """A text's words without outer punctuation, and the hashes of its windows."""
 
-    ``places`` pairs the positions of equal windows in the item and the document.  Each value
-    should meet one value only, in both directions; without placeholders the answer is 1.
+    words: list[str]
+    slots: np.ndarray  # which words are numbers, units or names
+    windows: np.ndarray
+
+    @classmethod
+    def of(cls, text: str, template: Templates, size: int) -> Template:
+        words = _word.findall(text)
+        slots = np.array([template_token(w, False) in (NUMBER, UNIT, NAME) for w in words], bool)
+        return cls([w.strip(PUNCTUATION) for w in words], slots, rolling_hash(template(words), size))
+
+
+def slot_agreement(x: np.ndarray, y: np.ndarray) -> tuple[float, bool]:
+    """How consistently values ``x`` are replaced by ``y``, and whether all are the same.
+
+    Each value should meet one value only, in both directions; without values the answer is 1.
     """
-    a, b = _word.findall(item), _word.findall(doc)
-    pairs = {(i + k, j + k) for i, j in places for k in range(size)}
-    values = [(a[i].strip(PUNCTUATION), b[j].strip(PUNCTUATION)) for i, j in pairs
-              if template_token(a[i], False) in (NUMBER, UNIT, NAME)]
-    forth: dict[str, dict[str, int]] = {}
-    back: dict[str, dict[str, int]] = {}
-    for x, y in values:
-        forth.setdefault(x, {}).setdefault(y, 0)
-        back.setdefault(y, {}).setdefault(x, 0)
-        forth[x][y] += 1
-        back[y][x] += 1
-    if not values:
+    if not len(x):
         return 1.0, True
-    steady = min(sum(max(m.values()) for m in side.values()) for side in (forth, back))
-    return steady / len(values), all(x == y for x, y in values)
+    pairs, n = np.unique(x << 32 | y, return_counts=True)
+    steady = len(x)
+    for side in (pairs >> 32, pairs & 0xFFFFFFFF):
+        order = np.argsort(side, kind="stable")
+        steady = min(steady, np.maximum.reduceat(n[order], np.flatnonzero(np.diff(side[order], prepend=-1))).sum())
+    return float(steady / len(x)), bool((x == y).all())
+
+
+def fullest_occurrence(doc: Template, item: Template, size: int, min_share: float,
+                       min_consistent: float) -> tuple[float, bool, float] | None:
+    """(share, whether all values are the same, consistency) of the fullest consistent occurrence, if any.
+
+    A window may stand in many places of a document.  Each distance between equal windows of item
+    and document is tried as the place of an occurrence, and every window of the item is taken
+    where it stands nearest to that.  An occurrence is judged by itself and, as an item may be
+    torn apart, with its missing windows from elsewhere.
+    """
+    order = np.argsort(doc.windows, kind="stable")
+    first, end = (np.searchsorted(doc.windows[order], item.windows, side) for side in ("left", "right"))
+    held = np.flatnonzero(end > first)
+    counts = (end - first)[held]
+    starts = np.cumsum(counts) - counts
+    at = order[np.arange(counts.sum()) + np.repeat(first[held] - starts, counts)]
+    distance = at - np.repeat(held, counts)
+    span = 2 * (len(doc.words) + len(item.words))
+    key = np.repeat(np.arange(len(held)), counts) * span + distance
+
+    number: dict[str, int] = {}
+    item_values, doc_values = (np.array([number.setdefault(w, len(number)) for w in t.words], np.int64) for t in (item, doc))
+    best = None
+    places, n = np.unique(distance, return_counts=True)
+    for place in places[np.argsort(-n, kind="stable")]:
+        after = np.searchsorted(key, np.arange(len(held)) * span + place)
+        left, right = np.maximum(after - 1, starts), np.minimum(after, starts + counts - 1)
+        nearest = np.where(np.abs(distance[left] - place) <= np.abs(distance[right] - place), left, right)
+        close = np.abs(distance[nearest] - place) <= size
+        for taken in (close,) if close.all() else (close, np.ones(len(held), bool)):
+            share = float(taken.sum() / len(item.windows))
+            if share < min_share:
+                continue
+            i, j = ((x[taken][:, None] + np.arange(size)).ravel() for x in (held, at[nearest]))
+            i, j = np.divmod(np.unique(i * len(doc.words) + j), len(doc.words))
+            consistent, same = slot_agreement(item_values[i[item.slots[i]]], doc_values[j[item.slots[i]]])
+            if consistent >= min_consistent:
+                best = max(best or (0.0, False, 0.0), (share, same, consistent))
+        if best == (len(held) / len(item.windows), True, 1.0):
+            break
+    return best
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share: float = MIN_SHARE,
@@ -105,36 +155,42 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_
     """One row for each document and benchmark item found in it.
 
     Columns: ``id_col``, ``item_col``, ``share`` of the item's windows, ``consistent`` share of
-    placeholder values, and ``reworded`` if any value differs.  Items and texts of fewer than
-    ``window`` words, NULL or empty ones too, have no window and match nothing.  Repeated rows
-    of documents or items give one row.
+    placeholder values, and ``reworded`` if any value differs; they describe the fullest
+    occurrence.  Items and texts of fewer than ``window`` words, NULL or empty ones too, have no
+    window and match nothing.  Repeated rows of documents or items give one row.
     """
     windows = _windows(window)
     hashed = docs.select(*row_key(id_col, text_col), F.coalesce(F.col(text_col), F.lit("")).alias("text")) \
-        .select("row_a", "row_b", F.posexplode(windows("text")).alias("at", "hash"))
+        .select("row_a", "row_b", F.explode(windows("text")).alias("hash"))
     items = documents_of(benchmark, item_col, item_text_col).distinct()
     item_hashes = items.select("doc", F.xxhash64("text").alias("item_key"), windows("text").alias("hashes"))
-    item_windows = item_hashes.select("doc", "item_key", F.size("hashes").alias("of"),
-                                      F.posexplode("hashes").alias("item_at", "hash")).withColumnRenamed("doc", "item")
+    item_windows = (item_hashes.select(F.col("doc").alias("item"), "item_key", F.size("hashes").alias("of"),
+                                       F.explode("hashes").alias("hash"))
+                    .groupBy("item", "item_key", "of", "hash").agg(F.count(F.lit(1)).alias("n")))
 
     # Each window of an item counts once, however often a document repeats it.
-    found = (hashed.join(item_windows, "hash").groupBy("row_a", "row_b", "item", "item_key", "of", "item_at")
-             .agg(F.min("at").alias("at"))
-             .groupBy("row_a", "row_b", "item", "item_key", "of")
-             .agg(F.collect_list(F.struct("item_at", "at")).alias("places"))
-             .select("*", (F.size("places") / F.col("of")).alias("share")).where(F.col("share") >= min_share))
-
-    @F.pandas_udf("consistent double, same boolean")
-    def compare(doc: pd.Series, item: pd.Series, places: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([slot_agreement(d, i, [(x["item_at"], x["at"]) for x in p], window)
-                             for d, i, p in zip(doc, item, places)], columns=["consistent", "same"])
+    found = (hashed.join(item_windows, "hash").select("row_a", "row_b", "item", "item_key", "of", "hash", "n").distinct()
+             .groupBy("row_a", "row_b", "item", "item_key", "of").agg(F.sum("n").alias("n"))
+             .where(F.col("n") / F.col("of") >= min_share).drop("n", "of"))
+
+    @F.pandas_udf("share double, same boolean, consistent double")
+    def compare(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        template, text, doc = Templates(), None, None
+        for texts, item_texts in batches:
+            rows = []
+            for own, item in zip(texts, item_texts):
+                if own != text:  # a document's items mostly follow each other
+                    text, doc = own, Template.of(own, template, window)
+                rows.append(fullest_occurrence(doc, Template.of(item, template, window), window, min_share, min_consistent)
+                            or (None, None, None))
+            yield pd.DataFrame(rows, columns=["share", "same", "consistent"])
 
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), *row_key(id_col, text_col)).distinct()
     item_texts = items.select(F.col("doc").alias("item"), F.col("text").alias("item_text"),
                               F.xxhash64("text").alias("item_key"))
     both = found.join(texts, ["row_a", "row_b"]).join(
         item_texts, found["item"].eqNullSafe(item_texts["item"]) & (found["item_key"] == item_texts["item_key"])).select(
-        "doc", found["item"], "share", compare("text", "item_text", "places").alias("slots"))
-    return both.where(F.col("slots.consistent") >= min_consistent).select(
-        F.col("doc").alias(id_col), F.col("item").alias(item_col), "share", F.col("slots.consistent").alias("consistent"),
-        (~F.col("slots.same")).alias("reworded"))
+        "doc", found["item"], compare.asNondeterministic()("text", "item_text").alias("best"))  # once, not again to filter
+    return both.where(F.col("best.share").isNotNull()).select(
+        F.col("doc").alias(id_col), F.col("item").alias(item_col), "best.share", "best.consistent",
+        (~F.col("best.same")).alias("reworded"))
