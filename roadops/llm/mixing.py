@@ -8,8 +8,9 @@ directly, so nothing is iterated.
 
 A source's target is then met with whole repetitions of all its documents and one seeded
 fraction of them.  The fraction is cut on hashed slots of each source: slot sizes are summed
-before they are shuffled, and as many slots are taken as come nearest to what is missing.  No
-source is ever sorted or gathered, however large it is.
+before they are shuffled, and each slot in turn is taken if it still fits, so that a very long
+document does not keep out those after it.  No source is ever sorted or gathered, however large
+it is; only its slots are.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 from roadops.llm.texts import WORD
 
 SLOTS = 4096
-SHARES = 64  # parts of a source that meet its row apart from each other
 
 
 def word_count(text: str) -> Column:
@@ -81,26 +81,30 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total: float | None = None,
     targets = capped_targets(
         per_source.join(w, F.col("_source").eqNullSafe(F.col("_weighed")), "left").drop("_weighed"), total, max_epochs)
 
-    # One more copy goes to the documents of the first slots, as long as their sum fits into what
-    # whole copies leave, and of the one later slot that comes nearest to filling the gap.
-    running = Window.partitionBy("_source").orderBy("_slot")
-    filled = slots.select("*", F.sum("_slot_size").over(running).alias("_filled"))
     t = targets.select(F.col("_source").alias("_of"), "source_size", "target",
                        F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int").alias("_whole"))
-    left = F.col("target") - F.col("_whole") * F.col("source_size")
-    rows = t.join(filled, F.col("_of").eqNullSafe(F.col("_source"))).select("*", (F.col("_filled") <= left).alias("_fits"))
-    gap = left - F.coalesce(F.max(F.when(F.col("_fits"), F.col("_filled"))).over(Window.partitionBy("_of")), F.lit(0))
-    rows = rows.select("*", gap.alias("_gap"), F.abs(F.col("_slot_size") - gap).alias("_off"))
-    fills = ~F.col("_fits") & (F.col("_off") < F.col("_gap"))
-    cuts = rows.groupBy("_of", "source_size", "target", "_whole").agg(
-        F.max(F.when(F.col("_fits"), F.col("_slot"))).alias("_cut"),
-        F.min_by("_slot", F.when(fills, F.struct("_off", "_slot"))).alias("_filler"))
-    again = F.coalesce(F.col("_slot") <= F.col("_cut"), F.lit(False)) | F.coalesce(
-        F.col("_slot") == F.col("_filler"), F.lit(False))
-    copies = F.col("_whole") + again.cast("int")
-    # Documents are dealt out by source and share, so the largest source is no single task's.
-    cuts = cuts.select("*", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("_share"))
-    same = F.col(source_col).eqNullSafe(F.col("_of")) & (F.pmod("_slot", F.lit(SHARES)) == F.col("_share"))
+    left = (F.col("target") - F.col("_whole") * F.col("source_size")).cast("double")
+    lists = slots.groupBy("_source").agg(F.array_sort(F.collect_list(F.struct("_slot", "_slot_size"))).alias("_slots"))
+    rows = t.join(lists, F.col("_of").eqNullSafe(F.col("_source"))).withColumn("_left", left)
+
+    # One more copy goes to the documents of every slot that fits into what whole copies and the
+    # slots before it leave, and of the one other slot that comes nearest to filling the gap.
+    start = F.struct(F.col("_left").alias("gap"), F.array().cast("array<boolean>").alias("fits"))
+    rows = rows.withColumn("_filled", F.aggregate("_slots", start, lambda done, s: F.struct(
+        (done["gap"] - F.when(s["_slot_size"] <= done["gap"], s["_slot_size"]).otherwise(0)).alias("gap"),
+        F.array_append(done["fits"], s["_slot_size"] <= done["gap"]).alias("fits"))))
+    rows = rows.select("_of", "source_size", "target", "_whole", F.col("_filled.gap").alias("_gap"),
+                       F.arrays_zip("_slots", F.col("_filled.fits").alias("fits")).alias("_slots"))
+    off = F.transform(F.filter("_slots", lambda s: ~s["fits"]), lambda s: F.struct(
+        F.abs(s["_slots"]["_slot_size"] - F.col("_gap")).alias("off"), s["_slots"]["_slot"].alias("slot")))
+    rows = rows.withColumn("_nearest", F.array_min(off))
+    cuts = rows.select("_of", "source_size", "target", "_whole", "_gap", "_nearest", F.explode("_slots").alias("_s")).select(
+        "_of", "source_size", "target", "_whole", F.col("_s._slots._slot").alias("_own"),
+        (F.col("_s.fits") | F.coalesce((F.col("_nearest.slot") == F.col("_s._slots._slot")) & (
+            F.col("_nearest.off") < F.col("_gap")), F.lit(False))).alias("_again"))
+    copies = F.col("_whole") + F.col("_again").cast("int")
+    # Documents are dealt out by source and slot, so the largest source is no single task's.
+    same = F.col(source_col).eqNullSafe(F.col("_of")) & (F.col("_slot") == F.col("_own"))
     return (sized.join(cuts, same, "left")
             .select(*kept, "size", "source_size", "target", copies.alias("copies"),
                     (F.col("size") * copies).alias("taken")))

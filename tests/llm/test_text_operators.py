@@ -122,6 +122,14 @@ def test_mix_meets_targets(spark):
     assert mixed.where("taken > 3 * size").count() == 0
 
 
+def test_mix_fills_up_around_a_very_long_document(spark):
+    for seed in range(3):
+        rows = [(i, "w " * (50_000 if i == 0 else 50), None, "a", 0, 0, 0) for i in range(1001)]
+        docs = spark.createDataFrame(rows, SCHEMA)
+        mixed = mixing.mix_sources(docs, mixing.rotating_weights(docs), total=45_000, seed=seed)
+        assert mixed.agg(F.sum("taken")).first()[0] == pytest.approx(45_000, rel=0.01)
+
+
 def test_targets_with_odd_sources(spark):
     sizes = spark.createDataFrame([("none", 0, 1.0), ("weightless", 50, 0.0), ("unknown", 50, None), ("a", 10, 1.0), ("b", 90, 1.0)],
                                   "source string, source_size long, weight double")
