@@ -85,6 +85,7 @@ def first_documents(pieces: np.ndarray, begins: np.ndarray, ends: np.ndarray, do
     """For each byte of a shard that begins a 50-byte string of a piece: the least document having that string.
 
     ``pieces`` is the text of all pieces, each followed by a 0, with their places and documents.
+    The result is mapped from a file, which goes with it.
     """
     eight = eight_characters(pieces)
     with tempfile.TemporaryFile() as file:
@@ -106,7 +107,7 @@ def first_documents(pieces: np.ndarray, begins: np.ndarray, ends: np.ndarray, do
                     continue
             own = docs[np.searchsorted(begins, suffixes, "right") - 1]
             out[suffixes] = np.repeat(np.minimum.reduceat(own, starts), np.diff(starts, append=len(suffixes)))
-        return np.array(out)
+        return out
 
 
 def _with_last(items: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, bool]]:

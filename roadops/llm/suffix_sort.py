@@ -5,7 +5,8 @@ follow one of type L are the seeds.  They are sorted directly; two passes over t
 then induce the order of all others: whatever precedes a suffix in the text joins the queue of its
 own character in the order in which the suffixes are taken out.  Each step handles a whole stretch
 of a queue.  Queues keep their first entries in memory and the rest in temporary files, which go
-with them, so a text needs two bytes of memory a character, or none if it is mapped from a file.
+with them.  Types lie in such a file too, and seeds are dealt out by their next characters until few
+enough to sort.  So memory does not grow with the text, if that is mapped from a file.
 
 Order is exact for the first ``DEPTH`` characters, which is what repeats of up to that length need.
 """
@@ -51,11 +52,17 @@ class SuffixQueue:
 
 
 def smaller_than_next(text: np.ndarray) -> np.ndarray:
-    """Whether each suffix is of type S.  The last character counts as the smallest."""
-    ends = np.append(np.flatnonzero(text[:-1] != text[1:]), len(text) - 1)
-    rises = np.ones(len(ends), bool)
-    rises[:-1] = text[ends[:-1]] < text[ends[:-1] + 1]
-    return np.repeat(rises, np.diff(ends, prepend=-1))
+    """Whether each suffix is of type S, mapped from a file.  The last character counts as the smallest."""
+    with tempfile.TemporaryFile() as file:
+        is_s = np.memmap(file, bool, "w+", shape=len(text))
+    is_s[-1] = True
+    for end in range(len(text) - 1, 0, -STRETCH):  # a run of equal characters takes the type of its last one
+        begin = max(0, end - STRETCH)
+        part = np.asarray(text[begin:end + 1])
+        ends = np.append(np.flatnonzero(part[:-1] != part[1:]), len(part) - 1)
+        rises = np.append(part[ends[:-1]] < part[ends[:-1] + 1], is_s[end])
+        is_s[begin:end + 1] = np.repeat(rises, np.diff(ends, prepend=-1))
+    return is_s
 
 
 def eight_characters(text: np.ndarray) -> np.ndarray:
@@ -87,15 +94,38 @@ def _sorted_seeds(text: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return seeds
 
 
+def _deal(text: np.ndarray, parts: Iterator[np.ndarray], depth: int) -> dict[int, SuffixQueue]:
+    """Suffixes in queues by their character at ``depth``, in order of the characters."""
+    queues: dict[int, SuffixQueue] = {}
+    for part in parts:
+        char = text[np.minimum(part + depth, len(text) - 1)]
+        order = np.argsort(char, kind="stable")
+        part, char = part[order], char[order]
+        for own in np.split(np.arange(len(part)), np.flatnonzero(np.diff(char)) + 1) if len(part) else ():
+            queues.setdefault(int(char[own[0]]), SuffixQueue()).put(part[own])
+    return dict(sorted(queues.items()))
+
+
+def _seeds_in_order(text: np.ndarray, seeds: SuffixQueue, depth: int = 1) -> Iterator[np.ndarray]:
+    """Seeds that share their first ``depth`` characters, sorted, in stretches."""
+    if seeds.size <= 8 * STRETCH:
+        for few in seeds.take():
+            yield _sorted_seeds(text, few)
+    elif depth >= DEPTH:
+        yield from seeds.take()
+    else:
+        queues = _deal(text, seeds.take(), depth)
+        for char in list(queues):
+            yield from _seeds_in_order(text, queues.pop(char), depth + 1)
+
+
 def sorted_suffixes(text: np.ndarray) -> Iterator[np.ndarray]:
     """Positions of all suffixes in order, in stretches.  ``text`` is of bytes and ends with eight 0s."""
     is_s = smaller_than_next(text)
-    seeds = np.flatnonzero(is_s[1:] & ~is_s[:-1]) + 1
-    by_char = np.argsort(text[seeds], kind="stable")
-    seeds, chars = seeds[by_char], text[seeds][by_char]
-    present = np.flatnonzero(np.bincount(text, minlength=256))
-    ends = np.searchsorted(chars, present.astype(np.uint8), "right")
-    own = dict(zip(present, np.split(seeds, ends)))
+    begins = range(0, len(text), STRETCH)
+    own = _deal(text, (np.flatnonzero(is_s[i + 1:i + 1 + STRETCH] & ~is_s[i:i + STRETCH][:len(text) - 1 - i]) + i + 1
+                       for i in begins), 0)
+    present = np.flatnonzero(sum(np.bincount(text[i:i + STRETCH], minlength=256) for i in begins))
     large = {c: SuffixQueue() for c in present}
     small = {c: SuffixQueue() for c in present}
 
@@ -113,7 +143,8 @@ def sorted_suffixes(text: np.ndarray) -> Iterator[np.ndarray]:
     for c in present:
         for taken in large[c].take():
             send(taken, large, False)
-        send(_sorted_seeds(text, own[c]), large, False)
+        for seeds in _seeds_in_order(text, own.pop(c, SuffixQueue())):
+            send(seeds, large, False)
     small[text[-1]].put(np.array([len(text) - 1]))
     for c in present[::-1]:
         for taken in small[c].take():
