@@ -1,9 +1,9 @@
 """Judge documents by simple rules and by how predictable their text is for their language.
 
-The language model counts sequences of four characters over all documents.  Characters fold
-into ``ALPHABET`` classes, so the model has a fixed largest size for each language, whatever the
-corpus holds.  Tasks add up their counts before the shuffle.  Probabilities follow modified
-Kneser-Ney smoothing and lie in arrays sorted by the hash of the sequence.
+The language model counts sequences of four characters over all documents, with no limit on which
+characters there are.  Documents are dealt into blocks.  Each block counts its own sequences, the
+counts are added up and smoothed (modified Kneser-Ney) as tables, and each block gets back the
+values of the sequences it holds.  So no process ever needs the whole model.
 
 Each document gets the mean surprise of its characters (the logarithm of its perplexity).
 Documents far outside what is usual for their language, on either side, are rejected: garbled
@@ -14,19 +14,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadops.llm.arrays import mixed, rolling_hash
 from roadops.llm.texts import WORD
 from roadops.session import checkpoint_root
 
-ALPHABET = 48
 ORDER = 4
+BLOCK_BYTES = 16_000_000   # text of one block of documents
 BLOCK_CHARS = 2_000_000  # characters looked up at once
 WIDTH = 5.0              # half the band in standard deviations, which the quartiles tell
 LEAST_DEVIATION = 0.02   # for corpora whose texts are much alike
@@ -39,36 +38,29 @@ MAX_REPEATED_PERCENT = 30
 _word = re.compile(WORD)
 
 
-def _character_classes() -> np.ndarray:
-    """Class of each code point: 0 white space, 1-26 letters, 27 digits, 28-31 ASCII signs, then the rest by hash."""
-    points = np.arange(0x110000)
-    classes = (32 + points % (ALPHABET - 32)).astype(np.uint8)
-    classes[:128] = 31
-    for i, chars in enumerate((".,;:?'\"()-", "!", "#*$%&|<>")):
-        classes[[ord(c) for c in chars]] = 28 + i
-    classes[[9, 10, 11, 12, 13, 32, 0xA0]] = 0
-    classes[ord("0"):ord("9") + 1] = 27
-    classes[ord("A"):ord("Z") + 1] = classes[ord("a"):ord("z") + 1] = np.arange(1, 27)
-    return classes
-
-
-CLASSES = _character_classes()
+CHARACTERS = [f"c{i}" for i in range(ORDER)]
 
 
 def sequences(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of the last four classes at each character of the texts, and each text's length.
+    """The last four code points at each character of the texts (a column each), and each text's length.
 
-    A text begins as if white space came before it.
+    A text begins as if spaces came before it.
     """
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    lead = "   "
-    codes = CLASSES[np.frombuffer((lead + lead.join(texts)).encode("utf-32-le", "surrogatepass"), np.uint32)].astype(np.int64)
-    grams = codes[3:] + ALPHABET * (codes[2:-1] + ALPHABET * (codes[1:-2] + ALPHABET * codes[:-3]))
-    own = np.ones(len(grams), bool)
-    ends = np.cumsum(lengths + 3) - 3
-    for i in range(3):
+    lead = " " * (ORDER - 1)
+    codes = np.frombuffer((lead + lead.join(texts)).encode("utf-32-le", "surrogatepass"), np.uint32)
+    own = np.ones(len(codes) - len(lead), bool)
+    ends = np.cumsum(lengths + len(lead)) - len(lead)
+    for i in range(len(lead)):
         own[ends[:-1] + i] = False
-    return grams[own], lengths
+    return np.stack([codes[i:i + len(own)][own] for i in range(ORDER)]), lengths
+
+
+def sequence_hash(codes: np.ndarray) -> np.ndarray:
+    out = np.zeros(codes.shape[1], np.uint64)
+    for column in codes:
+        out = out * np.uint64(0x9E3779B97F4A7C15) + column.astype(np.uint64)
+    return mixed(out)
 
 
 def blocks_of(texts: list[str]) -> Iterator[tuple[int, int]]:
@@ -83,100 +75,51 @@ def blocks_of(texts: list[str]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def sequence_counts(docs: DataFrame, lang: Column, text_col: str) -> DataFrame:
-    """(``lang``, ``gram``, ``n``): how often each sequence occurs in each language's texts."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for name, texts in batch.groupby("lang")["text"]:
-                texts = texts.tolist()
-                total = totals.setdefault(name, np.zeros(ALPHABET ** ORDER, np.uint32))
-                for a, b in blocks_of(texts):
-                    grams, n = np.unique(sequences(texts[a:b])[0], return_counts=True)
-                    total[grams] += n.astype(np.uint32)
-            if len(totals) > 8:  # many languages in one task: hand over what there is
-                yield from _rows(totals)
-                totals = {}
-        yield from _rows(totals)
-
-    def _rows(totals: dict[str, np.ndarray]) -> Iterator[pd.DataFrame]:
-        for name, total in totals.items():
-            grams = np.flatnonzero(total)
-            yield pd.DataFrame({"lang": name, "gram": grams, "n": total[grams].astype(np.int64)})
-
-    rows = docs.select(lang.alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return (rows.mapInPandas(count, "lang string, gram long, n long")
-            .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-
-
-@dataclass
-class LanguageModel:
-    """Smoothed probabilities of one language: for each order, sorted hashes with their values.
-
-    ``surprise[k]`` belongs to ``grams[k]``, sequences of ``k + 1`` classes; ``backoff[k]`` (as a
-    surprise too) to ``contexts[k]``, the ``k`` classes before an unseen one.
-    """
-
-    grams: list[np.ndarray]
-    surprise: list[np.ndarray]
-    contexts: list[np.ndarray]
-    backoff: list[np.ndarray]
-
-    @classmethod
-    def from_counts(cls, gram: np.ndarray, n: np.ndarray) -> LanguageModel:
-        levels = [(gram, n.astype(float))]
-        while len(levels) < ORDER:  # lower orders count the distinct classes seen before a sequence
-            size = ALPHABET ** (ORDER - len(levels))
-            levels.append(tuple(np.unique(levels[-1][0] % size, return_counts=True)))
-        model = cls([], [], [], [])
-        lower = np.full(ALPHABET, 1 / ALPHABET)
-        lower_grams = np.arange(ALPHABET)
-        for order, (grams, counts) in enumerate(reversed(levels), 1):
-            sort = np.argsort(grams)
-            grams, counts = grams[sort], np.asarray(counts, float)[sort]
-            contexts, of = np.unique(grams // ALPHABET, return_inverse=True)
-            cut = _discounts(counts)[np.minimum(counts, 3).astype(int)]
-            total = np.bincount(of, counts)
-            left = np.bincount(of, cut) / total
-            shorter = lower[np.searchsorted(lower_grams, grams % ALPHABET ** max(1, order - 1))]
-            p = (counts - cut) / total[of] + left[of] * shorter
-            model.grams.append(grams)
-            model.surprise.append(-np.log(p))
-            model.contexts.append(contexts)
-            model.backoff.append(-np.log(np.maximum(left, 1e-9)))
-            lower, lower_grams = p, grams
-        return model
-
-    def surprises(self, grams: np.ndarray) -> np.ndarray:
-        """Minus the log probability of each sequence's last class after the others."""
-        out = np.zeros(len(grams))
-        todo = np.arange(len(grams))
-        for k in range(ORDER - 1, -1, -1):
-            key = grams[todo] % ALPHABET ** (k + 1)
-            at = np.minimum(np.searchsorted(self.grams[k], key), len(self.grams[k]) - 1)
-            seen = self.grams[k][at] == key
-            out[todo[seen]] += self.surprise[k][at[seen]]
-            todo, key = todo[~seen], key[~seen] // ALPHABET
-            if not len(todo):
-                return out
-            at = np.minimum(np.searchsorted(self.contexts[k], key), len(self.contexts[k]) - 1)
-            out[todo] += np.where(self.contexts[k][at] == key, self.backoff[k][at], 0.0)
-        out[todo] += np.log(ALPHABET)
-        return out
-
-
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """What is taken off counts of 0, 1, 2, and 3 or more."""
-    n = [max(1.0, float((counts == i).sum())) for i in range(1, 5)]
-    y = n[0] / (n[0] + 2 * n[1])
-    return np.clip([0.0, *(i - (i + 1) * y * n[i] / n[i - 1] for i in (1, 2, 3))], [0, .1, .1, .1], [0, .9, 1.8, 2.7])
-
-
-def language_models(docs: DataFrame, lang: Column, text_col: str = "text") -> dict[str, LanguageModel]:
-    """One model for each language.  A language has at most ``ALPHABET ** ORDER`` counts."""
-    counts = sequence_counts(docs, lang, text_col).toPandas()
-    return {name: LanguageModel.from_counts(rows["gram"].to_numpy(), rows["n"].to_numpy())
-            for name, rows in counts.groupby("lang")}
+def _block_counts(block: pd.DataFrame) -> pd.DataFrame:
+    """How often each sequence occurs in each language's texts of a block."""
+    out = []
+    for name, texts in block.groupby("lang")["text"]:
+        texts = texts.tolist()
+        codes, counts = [np.empty((ORDER, 0), np.uint32)], [np.empty(0, np.int64)]
+        for a, b in blocks_of(texts):
+            part = sequences(texts[a:b])[0]
+            _, first, n = np.unique(sequence_hash(part), return_index=True, return_counts=True)
+            codes.append(part[:, first])
+            counts.append(n)
+        codes = np.concatenate(codes, axis=1)
+        _, first, of = np.unique(sequence_hash(codes), return_index=True, return_inverse=True)
+        total = np.bincount(of, np.concatenate(counts), len(first)).astype(np.int64)
+        out.append(pd.DataFrame(codes[:, first].T.astype(np.int32), columns=CHARACTERS).assign(
+            block=block["block"].iloc[0], lang=name, n=total))
+    return pd.concat(out)[["block", "lang", *CHARACTERS, "n"]]
+
+
+def _discounts(n: Column) -> list[Column]:
+    """What is taken off counts of 1, 2, and 3 or more, from all counts of a language."""
+    of = [F.greatest(F.lit(1.0), F.count_if(n == i).cast("double")) for i in range(1, 5)]
+    y = of[0] / (of[0] + 2 * of[1])
+    return [F.greatest(F.lit(0.1), F.least(F.lit(most), i - (i + 1) * y * of[i] / of[i - 1])).alias(f"cut{i}")
+            for i, most in ((1, 0.9), (2, 1.8), (3, 2.7))]
+
+
+def sequence_surprises(counts: DataFrame) -> DataFrame:
+    """(``lang``, the characters, ``surprise``): minus the log probability of the last character after the others."""
+    levels = [counts.groupBy("lang", *CHARACTERS).agg(F.sum("n").alias("n")).checkpoint()]
+    for k in range(1, ORDER):  # lower orders count the distinct characters seen before a sequence
+        levels.append(levels[-1].groupBy("lang", *CHARACTERS[k:]).agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    shorter = None
+    for k in range(ORDER - 1, -1, -1):
+        own = CHARACTERS[k:]
+        after = Window.partitionBy("lang", *own[:-1])
+        cuts = levels[k].groupBy("lang").agg(*_discounts(F.col("n")))
+        rows = levels[k].join(F.broadcast(cuts), "lang").withColumn(
+            "cut", F.when(F.col("n") == 1, F.col("cut1")).when(F.col("n") == 2, F.col("cut2")).otherwise(F.col("cut3")))
+        rows = rows.select("lang", *own, "n", "cut", F.sum("n").over(after).alias("total"), F.sum("cut").over(after).alias("left"),
+                           F.count(F.lit(1)).over(after).alias("kinds"))
+        rows = rows.withColumn("p_shorter", 1 / F.col("kinds")) if shorter is None else rows.join(shorter, ["lang", *own[1:]])
+        p = (F.col("n") - F.col("cut") + F.col("left") * F.col("p_shorter")) / F.col("total")
+        shorter = rows.select("lang", *own, p.alias("p_shorter"))
+    return shorter.select("lang", *CHARACTERS, (-F.log("p_shorter")).alias("surprise"))
 
 
 def text_figures(text: str) -> tuple[int, int, int, int, int]:
@@ -226,26 +169,36 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     spark = docs.sparkSession
     lang = F.coalesce(F.col(lang_col), F.lit(""))
-    models = spark.sparkContext.broadcast(language_models(docs, lang, text_col))
-
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["text"].tolist()
-            out = pd.DataFrame([text_figures(t) for t in texts], columns=list(FIGURES), dtype="int64")
-            surprise = np.zeros(len(batch))
-            for name, rows in batch.reset_index(drop=True).groupby("lang"):
-                own = rows["text"].tolist()
-                for a, b in blocks_of(own):
-                    grams, lengths = sequences(own[a:b])
-                    sums = np.concatenate([[0.0], np.cumsum(models.value[name].surprises(grams))])
-                    ends = np.cumsum(lengths)
-                    surprise[rows.index[a:b]] = (sums[ends] - sums[ends - lengths]) / np.maximum(lengths, 1)
-            yield pd.concat([batch[["id", "lang"]].reset_index(drop=True), out.assign(surprise=surprise)], axis=1)
+    checkpoint_root(spark)
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    block = F.pmod(F.xxhash64(id_col, text_col), F.lit(size // BLOCK_BYTES + 1)).alias("block")
+    dealt = docs.select(block, F.col(id_col).alias("id"), lang.alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    codes = ", ".join(f"{c} int" for c in CHARACTERS)
+    counts = dealt.select("block", "lang", "text").groupBy("block").applyInPandas(
+        _block_counts, f"block long, lang string, {codes}, n long").checkpoint()
+    known = counts.drop("n").join(sequence_surprises(counts), ["lang", *CHARACTERS])
+
+    def judge(batch: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        texts = batch["text"].tolist()
+        out = pd.DataFrame([text_figures(t) for t in texts], columns=list(FIGURES), dtype="int64")
+        surprise = np.zeros(len(batch))
+        for name, rows in batch.reset_index(drop=True).groupby("lang"):
+            own, model = rows["text"].tolist(), known[known["lang"] == name]
+            hashes, values = sequence_hash(model[CHARACTERS].to_numpy().T), model["surprise"].to_numpy()
+            order = np.argsort(hashes)
+            hashes, values = hashes[order], values[order]
+            for a, b in blocks_of(own):
+                codes, lengths = sequences(own[a:b])
+                found = values[np.searchsorted(hashes, sequence_hash(codes))]
+                full = np.flatnonzero(lengths)  # each text is added up by itself, so equal ones get equal sums
+                if len(full):
+                    begins = np.cumsum(lengths) - lengths
+                    surprise[rows.index[a:b][full]] = np.add.reduceat(found, begins[full]) / lengths[full]
+        return pd.concat([batch[["id", "lang"]].reset_index(drop=True), out.assign(surprise=surprise)], axis=1)
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    checkpoint_root(spark)
-    judged = docs.select(F.col(id_col).alias("id"), lang.alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text")) \
-        .mapInPandas(judge, f"id {id_type}, lang string, {', '.join(f'{c} long' for c in FIGURES)}, surprise double") \
+    judged = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(
+        judge, f"id {id_type}, lang string, {', '.join(f'{c} long' for c in FIGURES)}, surprise double") \
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                     | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))).checkpoint()
 
@@ -254,6 +207,6 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     bands = judged.where(~F.col("base_failed")).groupBy("lang").agg(quartiles.alias("q"))
     deviation = F.greatest(F.lit(LEAST_DEVIATION), (F.col("q")[2] - F.col("q")[0]) / 1.349)
     half = width * deviation + 1 / F.sqrt("word_chars")  # the mean of a short text varies more
-    return judged.join(bands, "lang", "left").select(
+    return judged.join(F.broadcast(bands), "lang", "left").select(
         F.col("id").alias(id_col), *FIGURES, "surprise", "base_failed",
         (~F.col("base_failed") & F.coalesce(F.abs(F.col("surprise") - F.col("q")[1]) <= half, F.lit(True))).alias("kept"))

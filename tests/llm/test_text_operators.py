@@ -149,3 +149,14 @@ def test_quality_figures_and_garbled_text(spark):
     assert not got[900]["base_failed"] and got[901]["n_repeat_words"] == got[901]["n_words"] == 50
     assert sum(got[i]["kept"] for i in range(200)) >= 198
     assert got[903]["n_words"] == 0
+
+
+def test_quality_tells_garbled_text_in_any_script(spark):
+    rng = random.Random(8)
+    words = ["река", "город", "зима", "дорога", "камень", "лампа", "облако", "ворота", "железо", "янтарь"]
+    rows = [(i, " ".join(rng.choices(words, k=150)), "ru", None, 0, 0, 0) for i in range(100)]
+    # Made up for the test: every other letter, by chance, is replaced by the one 16 code points away.
+    garbled = "".join(chr(ord(c) + rng.choice([0, 16 if ord(c) < 0x440 else -16])) if c != " " else c for c in rows[0][1])
+    got = {r["doc_id"]: r["kept"] for r in quality.judge_quality(
+        spark.createDataFrame([*rows, (900, garbled, "ru", None, 0, 0, 0)], SCHEMA)).collect()}
+    assert not got[900] and sum(got[i] for i in range(100)) >= 98
