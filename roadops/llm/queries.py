@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadops.llm import (
-    decontamination, language_id, line_dedup, mixing, near_duplicates, quality, repeated_bytes, repeated_passages,
-    token_counts, url_filter,
+    centroids, decontamination, language_id, line_dedup, mixing, near_duplicates, quality, repeated_bytes,
+    repeated_passages, token_counts, url_filter, vector_codes,
 )
+from roadops.llm.vectors import written
 from roadops.sources.tables import read_table
 
 # Action, host and path of each rule; a path may end within a name.
@@ -104,3 +105,19 @@ def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeated_bytes.drop_repeated_bytes(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each embedding after three rounds over 16 centroids, and how tight the clusters are."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return centroids.cluster_vectors(vectors)
+
+
+def vector_codes_and_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding as eight bytes, with what that loses for the vector and for all of its label."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = vector_codes.compress_vectors(vectors)
+    coded, _ = written(coded, "vector-codes")  # read for the labels and for the rows
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"), "label")
