@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadops.llm import (
-    centroids, decontamination, language_id, line_dedup, mixing, near_duplicates, quality, repeated_bytes,
-    repeated_passages, token_counts, url_filter, vector_codes,
+    centroids, decontamination, language_id, line_dedup, mixing, near_copies, near_duplicates, quality,
+    repeated_bytes, repeated_passages, token_counts, url_filter, vector_codes,
 )
 from roadops.llm.vectors import written
 from roadops.sources.tables import read_table
@@ -121,3 +121,8 @@ def vector_codes_and_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
     return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"), "label")
+
+
+def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The component of nearly equal documents that each one belongs to, and whether it stays."""
+    return near_copies.near_copies(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
