@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadops.llm.arrays import WordHashes, rolling_hash
-from roadops.llm.components import connected_components
+from roadops.llm.components import connected_components, local_roots
 from roadops.llm.texts import row_key
 from roadops.llm.vectors import column, written
 from roadops.session import checkpoint_root
@@ -160,14 +160,18 @@ def in_blocks(rows: DataFrame, group: str, member: str, weight: str, most: int)
 
 
 def _links(group: str, similarity: Callable[[pd.DataFrame], Callable]):
-    """Links (``u``, ``v``) within each run of rows of one task, by the similarity made for them."""
+    """Links (``u``, ``v``) within each run of rows of one task, by the similarity made for them.
+
+    They lead from each set to the least one that it is connected with, so many lists give equal links.
+    """
     keys = [group, "first", "second"]
 
     def linked(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("node")
+        rows = rows.drop_duplicates("node").sort_values("node")
         a, b = spanning_links(len(rows), similarity(rows)) if len(rows) > 1 else ([], [])
-        node = rows["node"].to_numpy()
-        return pd.DataFrame({"u": node[a], "v": node[b]})
+        root = local_roots(len(rows), np.array(a, np.int64), np.array(b, np.int64))
+        led, node = np.flatnonzero(root != np.arange(len(root))), rows["node"].to_numpy()
+        return pd.DataFrame({"u": node[led], "v": node[root[led]]})
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts: list[pd.DataFrame] = []  # of the task that is still open
