@@ -176,6 +176,13 @@ def flash_value(state: Column) -> Column:
 TRANSITION_COLUMNS = ("signal_id", "operation_state_datetime", "transition", "from_state", "to_state")
 
 
+def transition_kind(before: Column, now: Column) -> Column:
+    """How one flash value follows another, NULL being none."""
+    return (F.when(before.isNull() & now.isNotNull(), "enter")
+            .when(before.isNotNull() & now.isNull(), "leave")
+            .when(before.isNotNull() & now.isNotNull() & (before != now), "change"))
+
+
 def flash_transitions(states: DataFrame) -> DataFrame:
     """One row whenever a signal's flash value differs from its previous report's.
 
@@ -189,11 +196,8 @@ def flash_transitions(states: DataFrame) -> DataFrame:
     with_prev = previous_value(reports, ["signal_id"], "operation_state_datetime", "flash")
     before = F.col("prev.v")
     now = F.col("flash")
-    transition = (F.when(before.isNull() & now.isNotNull(), "enter")
-                  .when(before.isNotNull() & now.isNull(), "leave")
-                  .when(before.isNotNull() & now.isNotNull() & (before != now), "change"))
     return with_prev.select(
-        "signal_id", "operation_state_datetime", transition.alias("transition"),
+        "signal_id", "operation_state_datetime", transition_kind(before, now).alias("transition"),
         before.alias("from_state"), now.alias("to_state"),
     ).where(F.col("transition").isNotNull())
 
