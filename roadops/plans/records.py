@@ -67,11 +67,20 @@ def activity_messages(spark: SparkSession, base_dir: str, as_of: int = DEFAULT_A
     return ops.mark_sent(outbox, outbox.join(accepted, "RECORD_ID", "left_semi"))
 
 
+MESSAGE_FILE = r"^(.+)_-_(\d+)_-_(.+)\.xml$"  # application, number and id of an activity
+
+
+def queued_messages(landed: DataFrame) -> DataFrame:
+    """The message files among landed rows; other files of the folder are left out."""
+    return landed.where((F.col("kind") == "pending_messages") & F.col("KEY").rlike(MESSAGE_FILE)).select(
+        F.regexp_extract("KEY", MESSAGE_FILE, 1).alias("app"), F.col("KEY").alias("file_name"),
+        F.regexp_extract("KEY", MESSAGE_FILE, 3).alias("record_id"), "landed_at")
+
+
 def outbox_order(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pending message files in the order of delivery; other files of the folder are left out."""
-    name = r"^(.+)_-_(\d+)_-_(.+)\.xml$"
-    files = records(spark, base_dir, "landed_messages", "pending_messages").where(F.col("KEY").rlike(name))
-    return ops.delivery_order(files.select(F.regexp_extract("KEY", name, 1).alias("APP"), F.col("KEY").alias("message_key"),
+    """Pending message files in the order of delivery."""
+    files = queued_messages(read_table(spark, base_dir, "landed_messages"))
+    return ops.delivery_order(files.select(F.col("app").alias("APP"), F.col("file_name").alias("message_key"),
                                            F.lit("PENDING").alias("status")))
 
 
