@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_008.8
-METRES_PER_DEGREE = EARTH_RADIUS_M * math.pi / 180.0
 # Tolerance of the boundary test, in squared-degree units of the edge cross product.
 BOUNDARY_EPS = 1e-12
 
@@ -59,23 +58,6 @@ def within_distance_planar(left: DataFrame, right: DataFrame, lx: str, ly: str,
     return lft.join(r, ["_cx", "_cy"]).where(d <= radius).withColumn(dist_col, d).drop("_cx", "_cy")
 
 
-def degree_cells(radius_m: float, max_abs_lat: float) -> tuple[float, float]:
-    """Cell width and height in degrees that are at least ``radius_m`` at every latitude up
-    to ``max_abs_lat`` (plus a margin)."""
-    if radius_m <= 0:
-        raise ValueError("the search radius must be positive")
-    dy = radius_m / METRES_PER_DEGREE * 1.01
-    lat = min(89.0, abs(max_abs_lat) + dy)
-    dx = dy / math.cos(math.radians(lat))
-    return dx, dy
-
-
-def max_abs_latitude(*sides: tuple[DataFrame, str]) -> float:
-    """The largest absolute latitude over the given (DataFrame, column) pairs, 0 if none."""
-    values = [df.agg(F.max(F.abs(F.col(c)))).first()[0] for df, c in sides]
-    return max([v for v in values if v is not None] + [0.0])
-
-
 def _sphere_cell(lat: Column, lon: Column, size: float) -> list[Column]:
     """The cube of side ``size`` metres that a point on the globe lies in, as three numbers."""
     la, lo = F.radians(lat), F.radians(lon)
@@ -200,13 +182,12 @@ def _bbox(rings: Column) -> dict[str, Column]:
     return {"minx": F.array_min(xs), "maxx": F.array_max(xs), "miny": F.array_min(ys), "maxy": F.array_max(ys)}
 
 
-def polygon_cells(polygons: DataFrame, rings_col: str, size: float, pad_x: float = 0.0,
-                  pad_y: float = 0.0) -> DataFrame:
-    """One row per polygon and grid cell covered by its (padded) bounding box."""
+def polygon_cells(polygons: DataFrame, rings_col: str, size: float) -> DataFrame:
+    """One row per polygon and grid cell covered by its bounding box."""
     b = _bbox(F.col(rings_col))
     with_box = polygons.select("*", *[v.alias(f"_{k}") for k, v in b.items()])
-    cx = F.sequence(_cell(F.col("_minx") - pad_x, size), _cell(F.col("_maxx") + pad_x, size))
-    cy = F.sequence(_cell(F.col("_miny") - pad_y, size), _cell(F.col("_maxy") + pad_y, size))
+    cx = F.sequence(_cell(F.col("_minx"), size), _cell(F.col("_maxx"), size))
+    cy = F.sequence(_cell(F.col("_miny"), size), _cell(F.col("_maxy"), size))
     cells = F.flatten(F.transform(cx, lambda i: F.transform(cy, lambda j: F.struct(i.alias("cx"), j.alias("cy")))))
     return with_box.select("*", F.explode(cells).alias("_c")) \
         .select("*", F.col("_c.cx").alias("_cx"), F.col("_c.cy").alias("_cy")).drop("_c")
@@ -228,39 +209,85 @@ def point_in_polygon_join(points: DataFrame, polygons: DataFrame, px: str, py: s
         .drop("_cx", "_cy", "_minx", "_maxx", "_miny", "_maxy")
 
 
-def _segment_distance_m(e, lat: Column, lon: Column) -> Column:
-    """Metres from a point to a ``[lon, lat]`` edge, in a local equirectangular plane."""
-    k = F.lit(METRES_PER_DEGREE)
-    c = F.cos(F.radians(lat))
-    ax, ay = (e["x1"] - lon) * c * k, (e["y1"] - lat) * k
-    bx, by = (e["x2"] - lon) * c * k, (e["y2"] - lat) * k
-    dx, dy = bx - ax, by - ay
-    len2 = dx * dx + dy * dy
-    t = F.when(len2 > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), -(ax * dx + ay * dy) / len2))).otherwise(0.0)
-    qx, qy = ax + t * dx, ay + t * dy
-    return F.sqrt(qx * qx + qy * qy)
-
-
-def distance_to_rings_m(rings: Column, lat: Column, lon: Column) -> Column:
-    """Least distance in metres from a point to any edge of any ring."""
-    per_ring = F.transform(rings, lambda r: F.array_min(F.transform(_edges(r), lambda e: _segment_distance_m(e, lat, lon))))
-    return F.array_min(per_ring)
-
-
-def near_polygon_join(points: DataFrame, polygons: DataFrame, lat: str, lon: str, radius_m: float,
-                      rings_col: str = "rings", cell: float = POLYGON_CELL_DEG,
-                      max_abs_lat: float | None = None) -> DataFrame:
-    """Pairs of points and polygons that contain them or lie within ``radius_m`` of them."""
-    top = max_abs_lat if max_abs_lat is not None else max_abs_latitude((points, lat))
-    pad_x, pad_y = degree_cells(radius_m, top)
-    pc = polygon_cells(polygons, rings_col, cell, pad_x, pad_y)
-    pts = points.select("*", _cell(F.col(lon), cell).alias("_cx"), _cell(F.col(lat), cell).alias("_cy"))
-    j = pts.join(pc, ["_cx", "_cy"])
-    in_box = ((F.col(lon) >= F.col("_minx") - pad_x) & (F.col(lon) <= F.col("_maxx") + pad_x)
-              & (F.col(lat) >= F.col("_miny") - pad_y) & (F.col(lat) <= F.col("_maxy") + pad_y))
-    hit = (point_in_polygon(F.col(rings_col), F.col(lon), F.col(lat))
-           | (distance_to_rings_m(F.col(rings_col), F.col(lat), F.col(lon)) <= radius_m))
-    return j.where(in_box & hit).drop("_cx", "_cy", "_minx", "_maxx", "_miny", "_maxy")
+PIECE_M = 1000.0      # longest piece of an edge that is searched by itself
+BEND_M = 0.2          # how far an edge may bend away from a straight piece
+
+
+def _on_globe(lat: Column, lon: Column) -> Column:
+    """A place as metres from the centre of the globe."""
+    la, lo = F.radians(lat), F.radians(lon)
+    axes = (F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la))
+    return F.struct(*[(EARTH_RADIUS_M * c).alias(n) for n, c in zip("xyz", axes)])
+
+
+def _square(a: Column, b: Column | None = None) -> Column:
+    """The dot product of two vectors, or of one with itself."""
+    b = a if b is None else b
+    return a["x"] * b["x"] + a["y"] * b["y"] + a["z"] * b["z"]
+
+
+def _minus(a: Column, b: Column, times: Column | float = 1.0) -> Column:
+    return F.struct(*[(a[n] - b[n] * times).alias(n) for n in "xyz"])
+
+
+def _reaches(piece: Column, at: Column, chord: float) -> Column:
+    """Whether a straight piece comes within ``chord`` metres of a place, through the globe."""
+    along, to = _minus(piece["b"], piece["a"]), _minus(at, piece["a"])
+    length = _square(along)
+    share = F.when(length > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), _square(to, along) / length))).otherwise(0.0)
+    return _square(_minus(to, along, share)) <= chord * chord
+
+
+def boundary_cells(polygons: DataFrame, key: str, radius_m: float, rings_col: str = "rings") -> DataFrame:
+    """``key``, ``_cell`` and the ``_pieces`` of the polygon's edges that a place in that cell may be near.
+
+    Edges are straight in degrees.  They are cut into pieces short enough to be straight on the globe
+    as well, many near a pole and few elsewhere.  Cells are cubes around the globe, so they have the
+    same size everywhere, and only those along an edge have a row, however large the polygon is.
+    """
+    e = F.col("_e")
+    edges = polygons.select(key, F.explode(F.flatten(F.transform(rings_col, _edges))).alias("_e"))
+    flattest = F.cos(F.radians(F.least(F.abs(e["y1"]), F.abs(e["y2"]), F.when(e["y1"] * e["y2"] <= 0, 0.0))))
+    across = F.abs(F.radians(e["x2"] - e["x1"]))
+    circle = EARTH_RADIUS_M * flattest  # radius of the widest parallel that the edge meets
+    length = F.hypot(EARTH_RADIUS_M * F.radians(e["y2"] - e["y1"]), across * circle)
+    count = F.ceil(F.greatest(F.lit(1.0), length / PIECE_M, across * F.sqrt(circle / (8 * BEND_M)))).cast("int")
+    cut = edges.select(key, "_e", count.alias("_n"), F.explode(F.sequence(F.lit(0), count - 1)).alias("_i"))
+
+    def end(i: Column) -> Column:
+        share = i / F.col("_n")
+        return _on_globe(e["y1"] + (e["y2"] - e["y1"]) * share, e["x1"] + (e["x2"] - e["x1"]) * share)
+
+    pieces = cut.select(key, F.struct(end(F.col("_i")).alias("a"), end(F.col("_i") + 1).alias("b")).alias("_piece"))
+    size = _boundary_cell_m(radius_m)
+    for n in "xyz":
+        a, b = F.col(f"_piece.a.{n}"), F.col(f"_piece.b.{n}")
+        pieces = pieces.withColumn(f"_{n}", F.explode(F.sequence(
+            F.floor((F.least(a, b) - radius_m - 1) / size), F.floor((F.greatest(a, b) + radius_m + 1) / size))))
+    return pieces.groupBy(key, F.struct("_x", "_y", "_z").alias("_cell")).agg(F.collect_list("_piece").alias("_pieces"))
+
+
+def _boundary_cell_m(radius_m: float) -> float:
+    return max(PIECE_M, 2 * radius_m)
+
+
+def near_polygon_join(points: DataFrame, polygons: DataFrame, lat: str, lon: str, radius_m: float, key: str = "feature_id",
+                      rings_col: str = "rings", cell: float = POLYGON_CELL_DEG) -> DataFrame:
+    """Pairs of points and polygons that contain them or lie within ``radius_m`` great-circle metres of them.
+
+    Containment is decided in degrees, nearness on the globe, so a polygon reaches across longitude
+    180 and over the poles.  ``key`` tells the polygons apart.
+    """
+    if radius_m <= 0:
+        raise ValueError("the search radius must be positive")
+    inside = point_in_polygon_join(points, polygons, lon, lat, rings_col, cell)
+    size, chord = _boundary_cell_m(radius_m), 2 * EARTH_RADIUS_M * math.sin(min(radius_m / (2 * EARTH_RADIUS_M), math.pi / 2))
+    places = points.withColumn("_at", _on_globe(F.col(lat), F.col(lon)))
+    places = places.withColumn("_cell", F.struct(*[F.floor(F.col(f"_at.{n}") / size).alias(f"_{n}") for n in "xyz"]))
+    near = places.join(boundary_cells(polygons, key, radius_m, rings_col), "_cell") \
+        .where(F.exists("_pieces", lambda p: _reaches(p, F.col("_at"), chord))).select(*points.columns, key)
+    outside = near.join(polygons, key).where(~point_in_polygon(F.col(rings_col), F.col(lon), F.col(lat)))
+    return inside.unionByName(outside.select(*inside.columns))
 
 
 def point_geometry(x: Column, y: Column, as_text: bool = False, srid: int = 4326) -> Column:

@@ -167,9 +167,10 @@ NEAR_FEET = 10.0
 def assign_assets(requests: DataFrame, signals: DataFrame, radius: float = NEAR_FEET) -> tuple[DataFrame, DataFrame]:
     """Link each request to the only signal within ``radius`` feet; returns (rows, rejects).
 
-    Requests with two or more near signals keep their stored values and give no row.
+    Requests with two or more near signals keep their stored values and give no row; those
+    without a location, a NULL or 0 in either coordinate, are rejects.
     """
-    ok = F.col("CSR_X_VALUE").isNotNull() & F.col("CSR_Y_VALUE").isNotNull()
+    ok = (F.coalesce("CSR_X_VALUE", F.lit(0.0)) != 0) & (F.coalesce("CSR_Y_VALUE", F.lit(0.0)) != 0)
     rejects = requests.where(~ok).select("id", "SR_NUMBER", "CSR_X_VALUE", "CSR_Y_VALUE")
     req = requests.where(ok).select("id", "SR_NUMBER", "CSR_X_VALUE", "CSR_Y_VALUE")
     sig = signals.where(F.col("LOCATION_x").isNotNull() & F.col("LOCATION_y").isNotNull()) \
@@ -192,7 +193,7 @@ def request_asset_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 REQUEST_ASSET_ASSIGNMENT_SQL = """
-WITH r AS (SELECT * FROM service_requests WHERE CSR_X_VALUE IS NOT NULL AND CSR_Y_VALUE IS NOT NULL),
+WITH r AS (SELECT * FROM service_requests WHERE CSR_X_VALUE <> 0 AND CSR_Y_VALUE <> 0),
 p AS (
   SELECT r.id, count(s.SIGNAL_ID) AS n, min(s.SIGNAL_ID) AS sig
   FROM r LEFT JOIN traffic_signals s

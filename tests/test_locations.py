@@ -108,3 +108,35 @@ def test_polygon_edges_holes_and_shared_borders(spark):
                                  ("corner", 0.0, 0.0), ("out", 5.0, 1.0), ("in", 1.5, 1.5)], "p string, x double, y double")
     got = sorted((r["p"], r["fid"]) for r in point_in_polygon_join(pts, polys, "x", "y", cell=0.7).collect())
     assert got == [("corner", 1), ("edge", 1), ("edge", 2), ("hole_edge", 1), ("in", 1)]
+
+
+def _distance_to_edge(lat, lon, edge, lo=0.0, hi=1.0):
+    """The distance to the nearest of ever more closely spaced places on an edge."""
+    x1, y1, x2, y2 = edge
+    for _ in range(6):
+        d, t = min((_hav(lat, lon, y1 + (y2 - y1) * t, x1 + (x2 - x1) * t), t) for t in [lo + (hi - lo) * i / 400 for i in range(401)])
+        lo, hi = max(0.0, t - (hi - lo) / 200), min(1.0, t + (hi - lo) / 200)
+    return d
+
+
+def test_nearness_holds_at_the_poles_and_across_longitude_180(spark):
+    from roadops.operators.spatial import near_polygon_join
+    # made-up districts: beside longitude 180, around most of the pole, and a wide one with long edges
+    squares = {1: (179.0, 10.0, 179.9999, 11.0), 2: (-170.0, 89.99, 100.0, 89.9999), 3: (-60.0, -40.0, 60.0, 50.0)}
+    polygons = {k: [[[x1, y1], [x2, y1], [x2, y2], [x1, y2]]] for k, (x1, y1, x2, y2) in squares.items()}
+    polygons[4] = [[[0.0, 60.0], [2.0, 61.0], [1.0, 62.0]], [[0.9, 60.9], [1.1, 60.9], [1.1, 61.1], [0.9, 61.1]]]
+    places = [(-180.0, 10.5), (-179.99985, 10.5), (-179.99985, 11.0001), (-179.999, 10.5), (140.0, 89.99991), (140.0, 89.99995), (140.0, 89.9995),
+              (0.0, 90.0), (139.0, 89.9999), (60.0002, 0.0), (60.001, 0.0), (60.0004, 49.9), (0.0, 50.0002), (10.0, 50.0004), (1.0, 61.0),
+              (0.9003, 61.0), (0.902, 61.0), (1.0, 60.4998), (1.0, 60.4997), (1.0, 60.499)]
+    wanted = set()
+    for i, (lon, lat) in enumerate(places):
+        for k, rings in polygons.items():
+            edges = [e for ring in rings for e in _edges(ring)]
+            near = min(_distance_to_edge(lat, lon, e) for e in edges)
+            if _contains(rings, lon, lat) or near <= 33:
+                wanted.add((i, k))
+    pts = spark.createDataFrame([(i, *p) for i, p in enumerate(places)], "p int, lon double, lat double")
+    polys = spark.createDataFrame(list(polygons.items()), "feature_id long, rings array<array<array<double>>>")
+    got = [(r["p"], r["feature_id"]) for r in near_polygon_join(pts, polys, "lat", "lon", 33.0, cell=5.0).collect()]
+    assert len(got) == len(set(got)) and set(got) == wanted
+    assert {(0, 1), (1, 1), (7, 2), (9, 3)} <= wanted and (3, 1) not in wanted

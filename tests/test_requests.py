@@ -72,3 +72,13 @@ def test_calendar_edges(spark):
     df = spark.createDataFrame([(d,) for d in days], "d string").select(F.to_date("d").alias("d"))
     got = [r[0] for r in df.select(is_federal_holiday(F.col("d"))).collect()]
     assert got == [True] * 10 + [False]
+
+
+def test_requests_without_a_location_are_rejected(spark):
+    # made-up requests and one signal at the origin's side
+    requests = spark.createDataFrame([("a", "1", 5.0, 5.0), ("b", "2", 0.0, 5.0), ("c", "3", 5.0, 0.0), ("d", "4", None, 5.0), ("e", "5", 90.0, 5.0)],
+                                     "id string, SR_NUMBER string, CSR_X_VALUE double, CSR_Y_VALUE double")
+    signals = spark.createDataFrame([(7, 4.0, 4.0)], "SIGNAL_ID long, LOCATION_x double, LOCATION_y double")
+    rows, rejects = rq.assign_assets(requests, signals)
+    assert {r["id"]: r["assign_status"] for r in rows.collect()} == {"a": "assigned", "e": "no_asset_found"}
+    assert {r["id"] for r in rejects.collect()} == {"b", "c", "d"}
