@@ -299,17 +299,20 @@ def sync_task_orders(page_rows: DataFrame, existing: DataFrame) -> DataFrame:
 
 def sync_catalog(objects: DataFrame, fields: DataFrame, catalog_objects: DataFrame,
                  catalog_fields: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Reconcile catalog objects, then the fields of objects that were created or updated,
-    linking each field to its object's record id."""
-    obj_actions = reconcile_records(objects, catalog_objects, "OBJECT_KEY", ["NAME"], deletes=True)
-    touched = obj_actions.where(F.col("action") != "delete").select("OBJECT_KEY")
-    obj_ids = catalog_objects.select("OBJECT_KEY", F.col("record_id").alias("OBJECT_RECORD_ID"))
-    new_fields = fields.join(touched, "OBJECT_KEY", "left_semi")
-    old_fields = catalog_fields.join(touched, "OBJECT_KEY", "left_semi")
-    field_actions = reconcile_records(new_fields, old_fields, "FIELD_KEY",
-                                      [c for c in ("NAME", "TYPE", "REQUIRED") if c in fields.columns], deletes=True) \
-        .join(obj_ids, "OBJECT_KEY", "left")
-    return obj_actions, field_actions
+    """What to change in the catalog's objects, and in all their fields.
+
+    Every field carries the record id of its object, ``OBJECT_RECORD_ID``.  An object that the catalog
+    lacks gets its id here, so that its fields can name it in the same run.  Fields that are gone, or
+    whose object is, are deleted; one that moved to another object is updated.
+    """
+    obj_actions = reconcile_records(objects, catalog_objects, "OBJECT_KEY", ["NAME"], deletes=True).withColumn(
+        "record_id", F.coalesce("record_id", F.left(F.sha2(F.concat(F.lit("object "), "OBJECT_KEY"), 256), F.lit(24))))
+    created = obj_actions.where("action = 'create'").select("OBJECT_KEY", F.col("record_id").alias("OBJECT_RECORD_ID"))
+    obj_ids = catalog_objects.select("OBJECT_KEY", F.col("record_id").alias("OBJECT_RECORD_ID")).unionByName(created)
+    field_actions = reconcile_records(
+        fields.join(objects.select("OBJECT_KEY"), "OBJECT_KEY", "left_semi"), catalog_fields, "FIELD_KEY",
+        [c for c in ("NAME", "TYPE", "REQUIRED", "OBJECT_KEY") if c in fields.columns], deletes=True)
+    return obj_actions, field_actions.join(obj_ids, "OBJECT_KEY", "left")
 
 
 # Purchase requests ------------------------------------------------------------------------

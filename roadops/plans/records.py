@@ -175,7 +175,7 @@ def task_order_sync(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def catalog_sync(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What to change in the catalog of the app's objects, and in the fields of changed objects."""
+    """What to change in the catalog of the app's objects and of their fields."""
     objects = records(spark, base_dir, "city_records", "app_objects").select(F.col("KEY").alias("OBJECT_KEY"), "NAME")
     fields = records(spark, base_dir, "city_records", "app_fields").select(
         "OBJECT_KEY", F.col("KEY").alias("FIELD_KEY"), "NAME", "TYPE", "REQUIRED")
@@ -184,7 +184,7 @@ def catalog_sync(spark: SparkSession, base_dir: str) -> DataFrame:
     known_fields = records(spark, base_dir, "app_records", "catalog_fields").select(
         F.get("OBJECT", 0)["id"].alias("_object"), F.col("KEY").alias("FIELD_KEY"), "NAME", "TYPE",
         flag_exact("REQUIRED").alias("REQUIRED"), F.col("id").alias("record_id")) \
-        .join(known.select(F.col("record_id").alias("_object"), "OBJECT_KEY"), "_object").drop("_object")
+        .join(known.select(F.col("record_id").alias("_object"), "OBJECT_KEY"), "_object", "left").drop("_object")
     object_actions, field_actions = ops.sync_catalog(objects, fields, known, known_fields)
     return labelled(objects=object_actions, fields=field_actions)
 

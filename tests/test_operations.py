@@ -112,19 +112,23 @@ def test_field_maintenance_splits_inserts_and_updates(spark):
     assert [(r.id, r.MODIFIED_DATE) for r in out.signals.collect()] == [("s1", 600000)]
 
 
-def test_catalog_fields_follow_updated_objects(spark):
+def test_catalog_objects_and_all_their_fields_are_reconciled(spark):
     objects = spark.createDataFrame([("o1", "Signals"), ("o2", "Cameras"), ("o3", "New")], "OBJECT_KEY string, NAME string")
-    fields = spark.createDataFrame([("o1", "o1.a", "A", "int"), ("o2", "o2.b", "B", "text"), ("o3", "o3.c", "C", "int")],
+    fields = spark.createDataFrame([("o1", "a", "A", "int"), ("o2", "b", "B", "text"), ("o3", "c", "C", "int"), ("o2", "d", "D", "int"), ("o2", "e", "E", "int")],
                                    "OBJECT_KEY string, FIELD_KEY string, NAME string, TYPE string")
-    cat_objects = spark.createDataFrame([("o1", "signals", "r1"), ("o2", "Cameras", "r2")],
+    cat_objects = spark.createDataFrame([("o1", "signals", "r1"), ("o2", "Cameras", "r2"), ("o4", "Gone", "r4")],
                                         "OBJECT_KEY string, NAME string, record_id string")
-    cat_fields = spark.createDataFrame([("o1", "o1.a", "A", "text", "f1"), ("o2", "o2.b", "B", "int", "f2")],
+    cat_fields = spark.createDataFrame([("o1", "a", "A", "text", "f1"), ("o2", "b", "B", "int", "f2"), ("o1", "d", "D", "int", "f3"),
+                                        ("o2", "e", "E", "int", "f4"), ("o4", "g", "G", "int", "f5"), ("o2", "h", "H", "int", "f6")],
                                        "OBJECT_KEY string, FIELD_KEY string, NAME string, TYPE string, record_id string")
     obj_actions, field_actions = ops.sync_catalog(objects, fields, cat_objects, cat_fields)
-    assert sorted((r.OBJECT_KEY, r.action) for r in obj_actions.collect()) == [("o1", "update"), ("o3", "create")]
+    ids = {r.OBJECT_KEY: (r.action, r.record_id) for r in obj_actions.collect()}
+    new_id = ids["o3"][1]
+    assert ids == {"o1": ("update", "r1"), "o3": ("create", new_id), "o4": ("delete", "r4")} and len(new_id) == 24
     got = sorted((r.FIELD_KEY, r.action, r.record_id, r.OBJECT_RECORD_ID) for r in field_actions.collect())
-    # o2 was not touched, so its changed field type is left for a later run
-    assert got == [("o1.a", "update", "f1", "r1"), ("o3.c", "create", None, None)]
+    # b has another type though its object is as it was, d moved, and g went with its object
+    assert got == [("a", "update", "f1", "r1"), ("b", "update", "f2", "r2"), ("c", "create", None, new_id), ("d", "update", "f3", "r2"),
+                   ("g", "delete", "f5", "r4"), ("h", "delete", "f6", "r2")]
 
 
 def test_sign_messages_and_study_locations(spark):

@@ -44,6 +44,29 @@ def test_csv_dir_matches_by_header(spark):
     assert sorted((r.ROW_ID, r.COUNT) for r in rows.collect()) == [("r1", "5"), ("r2", "6"), ("r3", "7")]
 
 
+def test_csv_cells_survive_quotes_commas_and_line_breaks(spark, tmp_path):
+    # made-up files; the one in the folder below is not read
+    (tmp_path / "a b.csv").write_text('ID,"NOTE, LONG",N\r\n1," x, ""y""\r\nz ",3\r\n\r\n2,,\r\n', newline="")
+    (tmp_path / "c.CSV").write_text('\ufeffN, ID ,N\n1,3,2\nbad,4,none\n5\n')
+    (tmp_path / "day=1").mkdir()
+    (tmp_path / "day=1" / "d.csv").write_text("ID,N\n9,9\n")
+    rows = payloads.scan_csv_dir(spark, str(tmp_path), ["ID", "NOTE, LONG", "N"], "ID", {"N": "int"})
+    assert sorted([tuple(r)[1:] for r in rows.collect()], key=str) == [
+        ("1", ' x, "y"\r\nz ', 3), ("2", None, None), ("3", None, 2), ("4", None, None), (None, None, None)]
+    assert payloads.scan_csv_dir(spark, str(tmp_path), ["OTHER"], "OTHER").count() == 0
+
+
+def test_pages_that_are_not_json_are_set_aside(spark, tmp_path):
+    # made-up pages
+    page = '{"records": [{"id": "%s", "field_1": "k", "field_2": %d, "field_3": [{"id": "b"}, {"id": "a"}]}]}'
+    for name, body in {"1": page % ("r", 5), "2": page % ("r2", 7), "3": page[:30], "4": "", "5": '{"error": 1}', "6": '{"records": []}'}.items():
+        (tmp_path / name).write_text(body)
+    fields = [("field_1", "KEY", "short_text"), ("field_2", "AT", "auto_increment"), ("field_3", "OF", "connection")]
+    got = payloads.load_record_pages(spark, str(tmp_path), fields, "KEY", "AT")
+    assert [(r.id, r.KEY, r.AT, [x.id for x in r.OF]) for r in got.records.collect()] == [("r2", "k", 7, ["b", "a"])]
+    assert sorted(r.file[-1] for r in got.rejects.collect()) == ["3", "4", "5"]
+
+
 def test_publish_dataset_modes(spark):
     spec = DatasetSpec("signals", "SIGNAL_ID", location_key="LOC")
     a = spark.createDataFrame([(1, "L1", 10), (2, "L2", 20)], "SIGNAL_ID long, LOC string, MODIFIED_DATE long")

@@ -71,3 +71,14 @@ def test_published_table_round_trip(spark, small_dir):
     radar.write_published(rows, path)
     back = spark.read.parquet(path).select(*radar.COUNT_COLUMNS)
     assert sorted(back.collect()) == sorted(rows.collect())
+
+
+def test_the_newest_published_reading_is_known_without_reading_rows(spark, small_dir, tmp_path):
+    from roadops.sources.tables import newest_from_footers, newest_stored
+    path = str(tmp_path / "published")
+    rows = radar.radar_counts_publish(spark, small_dir)
+    rows.write.partitionBy("month").parquet(path)
+    assert newest_stored(spark, path, "curdatetime_epoch") == rows.agg({"curdatetime_epoch": "max"}).first()[0]
+    plan = newest_from_footers(spark, path, "curdatetime_epoch")._jdf.queryExecution().toString()
+    assert "PushedAggregation: [MAX(curdatetime_epoch)]" in plan
+    assert "BatchScan" not in str(spark.read.parquet(path)._jdf.queryExecution())

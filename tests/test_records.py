@@ -146,7 +146,14 @@ def test_catalog_actions(spark, mid_dir, of):
     want = {k: "create" if k not in known else "delete" if k not in now else "update"
             for k in now.keys() | known.keys() if now.get(k) != known.get(k)}
     assert {r.OBJECT_KEY: r.action for r in got.get("objects", ())} == want
-    assert {r.OBJECT_KEY for r in got.get("fields", ())} <= {k for k, a in want.items() if a != "delete"}
+    flag = {"Yes": True, "No": False}
+    object_of = {r.id: r.KEY for r in of("app_records", "catalog_objects")}
+    now_fields = {r.KEY: (r.OBJECT_KEY, r.NAME, r.TYPE, r.REQUIRED) for r in of("city_records", "app_fields") if r.OBJECT_KEY in now}
+    known_fields = {r.KEY: (object_of.get(r.OBJECT[0].id) if r.OBJECT else None, r.NAME, r.TYPE, flag.get(r.REQUIRED))
+                    for r in of("app_records", "catalog_fields")}
+    assert {r.FIELD_KEY: r.action for r in got.get("fields", ())} == {
+        k: "create" if k not in known_fields else "delete" if k not in now_fields else "update"
+        for k in now_fields.keys() | known_fields.keys() if now_fields.get(k) != known_fields.get(k)}
 
 
 def test_purchase_requests_and_items_are_cloned(spark, mid_dir, of):
