@@ -105,10 +105,11 @@ def merge_master(master: DataFrame, batch: DataFrame, id_col: str = "TRAFFIC_STU
 def study_master_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """The volume master of files landed before the cut-off, merged with the later files."""
     files = read_table(spark, base_dir, "study_files")
-    cutoff = times.instant_literal(MASTER_CUTOFF)
-    old = parse_volume(files.where(F.col("modified_at") < cutoff)).rows.select(*sf.VOLUME_COLUMNS)
+    landed = files.select("path", (F.col("modified_at") >= times.instant_literal(MASTER_CUTOFF)).alias("_later"))
+    # Old and new rows are each read several times, so all files are parsed once before.
+    parsed = parse_volume(files).rows.select("path", *sf.VOLUME_COLUMNS).join(landed, "path").checkpoint()
+    old, batch = (parsed.where(side).select(*sf.VOLUME_COLUMNS) for side in (~F.col("_later"), F.col("_later")))
     master = old.withColumn("TRAFFIC_STUDY_COUNT_ID", F.lit(None).cast("bigint"))
-    batch = parse_volume(files.where(F.col("modified_at") >= cutoff)).rows.select(*sf.VOLUME_COLUMNS)
     if batch.isEmpty():
         return renumber(old, ["ROW_ID", "DATA_FILE", "DATETIME", "CHANNEL"], "TRAFFIC_STUDY_COUNT_ID")
     return merge_master(master, batch).select(*sf.VOLUME_COLUMNS, "TRAFFIC_STUDY_COUNT_ID")

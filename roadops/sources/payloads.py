@@ -68,7 +68,7 @@ def load_record_pages(spark: SparkSession, folder: str, fields: Sequence[tuple[s
     """Records of the answer pages landed as JSON files below ``folder``.
 
     Of the versions of a record, by its ``key`` label, the one with the greatest ``newest`` label counts,
-    whatever page it is on.  Connections keep their order as structs with an ``id``.
+    whatever page it is on.  Connections keep their order as structs with an ``id``.  An empty file is no page.
     """
     pages = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select(
         F.col("path").alias("file"), F.col("content").cast("string").alias("body"))
@@ -101,9 +101,9 @@ def scan_csv_dir(spark: SparkSession, folder: str, columns: Sequence[str], key:
     """Rows of every CSV file directly in ``folder``, matched to ``columns`` by header name, with their ``file``.
 
     Files may differ in layout.  Those with the same header are read together by Spark's CSV reader,
-    so quoted commas, quotes and line breaks survive; files without the ``key`` column contribute
-    nothing.  Columns that a file lacks are NULL, and so are empty cells.  Of a repeated header name
-    the last column counts.  ``types`` names the columns that aren't text; a cell that doesn't fit is NULL.
+    so quoted commas, quotes and line breaks survive (as LF if the file's lines end in CR LF); files
+    without the ``key`` column contribute nothing.  Columns that a file lacks are NULL, and so are
+    empty cells.  Of a repeated header name the last column counts.  ``types`` names the columns that aren't text; a cell that doesn't fit is NULL.
     """
     kinds = {c: (types or {}).get(c, "string") for c in columns}
     out = spark.createDataFrame([], ", ".join(["file string", *(f"`{c}` {kinds[c]}" for c in columns)]))

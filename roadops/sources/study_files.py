@@ -198,23 +198,25 @@ def section_rows_unkeyed(files: DataFrame, kind: str, bins: tuple[str, ...], cha
     return out, rejects
 
 
-def _chain_ids(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Within one file: sort into output order and give row n the SHA-1 of keys 1..n."""
-    pdf = pdf.sort_values(["_ord_major", "_ord_minor"], kind="stable")
-    h = hashlib.sha1()
-    ids = []
-    for key in pdf["_key"]:
-        h.update(key.encode("utf-8"))
-        ids.append(h.hexdigest())
-    return pdf.assign(ROW_ID=ids)
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _chain_ids(keys: pd.Series) -> pd.Series:
+    """For each file's keys in order, the SHA-1 of keys 1 to n for every n."""
+    def chain(file_keys) -> list[str]:
+        h, ids = hashlib.sha1(), []
+        for key in file_keys:
+            h.update(key.encode("utf-8"))
+            ids.append(h.hexdigest())
+        return ids
+    return keys.map(chain)
 
 
 def with_chained_ids(rows: DataFrame, major: str, minor: str, columns: tuple[str, ...]) -> DataFrame:
-    """Add ``ROW_ID`` per file in (major, minor) order and keep ``path``, order and ``columns``."""
-    # Instants pass through pandas as numbers, which no session time zone can shift.
-    prepared = rows.withColumnRenamed(major, "_ord_major").withColumnRenamed(minor, "_ord_minor") \
-        .withColumn("DATETIME", F.unix_micros("DATETIME"))
-    schema = T.StructType(prepared.schema.fields + [T.StructField("ROW_ID", T.StringType())])
-    keyed = prepared.groupBy("path").applyInPandas(_chain_ids, schema=schema) \
-        .withColumn("DATETIME", F.timestamp_micros("DATETIME"))
-    return keyed.select("path", F.col("_ord_major").alias(major), F.col("_ord_minor").alias(minor), *columns)
+    """Add ``ROW_ID`` per file in (major, minor) order and keep ``path``, order and ``columns``.
+
+    A file's rows are put in order as one array, and only their keys go to Python.
+    """
+    rest = [c for c in rows.columns if c not in ("path", major, minor)]
+    files = rows.groupBy("path").agg(F.sort_array(F.collect_list(F.struct(major, minor, *rest))).alias("_rows"))
+    keyed = files.withColumn("_ids", _chain_ids(F.transform("_rows", lambda r: r["_key"])))
+    numbered = keyed.select("path", F.explode(F.arrays_zip("_rows", "_ids")).alias("_r"))
+    return numbered.select("path", "_r._rows.*", F.col("_r._ids").alias("ROW_ID")).select("path", major, minor, *columns)
