@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadops.functions import times
 from roadops.operators.keyed import upsert_by_key
 from roadops.operators.projections import fold_column_case
+from roadops.operators.spatial import point_geometry
 from roadops.plans.signals import DEFAULT_CURSOR_MS, portal_location
+from roadops.sinks.writers import write_csv
 from roadops.sources.tables import read_table
 
 # Dataset: its key and its status column.
@@ -67,6 +71,26 @@ def assets_publish(spark: SparkSession, base_dir: str, cursor: int = DEFAULT_CUR
     return out
 
 
+def asset_features(spark: SparkSession, base_dir: str, cursor: int = DEFAULT_CURSOR_MS, replace: bool = False) -> DataFrame:
+    """The GIS feature of each modified asset, without a geometry if it has no place."""
+    parts = [records.select(F.lit(dataset).alias("dataset"), F.col(DATASETS[dataset][0]).cast("string").alias("asset_id"),
+                            F.col(DATASETS[dataset][1]).alias("status"),
+                            point_geometry(F.col("LOCATION_longitude"), F.col("LOCATION_latitude")).alias("geometry"))
+             for dataset, records in asset_records(spark, base_dir, cursor, replace).items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def publish_layers(layers: DataFrame, features: DataFrame, replace: bool = False) -> DataFrame:
+    """The layers after a run: each feature takes the place of the one with its dataset and id, or all do."""
+    return features if replace else upsert_by_key(layers, features, ["dataset", "asset_id"])
+
+
+def export_datasets(spark: SparkSession, base_dir: str, folder: str, sep: str = ",") -> None:
+    """Every dataset whole as CSV, in a folder of its name."""
+    for dataset, records in asset_records(spark, base_dir, replace=True).items():
+        write_csv(records, f"{folder}/{dataset}", sep)
+
+
 ASSETS_SQL = """
 WITH s AS (
   SELECT SIGNAL_ID, arg_min(LOCATION_latitude, id) FILTER (first) AS lat, arg_min(LOCATION_longitude, id) FILTER (first) AS lon

@@ -7,12 +7,13 @@ patches by record id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadops.functions import times
-from roadops.functions.text import escape_xml_ascii, flag_exact, flag_lenient, flag_numeric, strip_markup
+from roadops.functions.text import escape_xml_ascii, flag_exact, flag_lenient, flag_numeric, strip_markup, trim_whitespace
 from roadops.operators.calendar import business_days_elapsed
+from roadops.operators.ids import renumber
 from roadops.operators.joins import first_match_join
 from roadops.operators.keyed import upsert_by_key
 from roadops.operators.spatial import unique_nearby_join
@@ -227,3 +228,50 @@ def review_days(permits: DataFrame, as_of: str = DEFAULT_AS_OF, juneteenth: bool
 
 def permit_review_days(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return review_days(read_table(spark, base_dir, "permits"), as_of)
+
+
+def response_times(requests: DataFrame, activities: DataFrame) -> DataFrame:
+    """How many hours requests wait for their first activity, by type and US Central month of creation.
+
+    ``activities`` have ``SR_NUMBER`` and ``ACTIVITY_DATETIME``.  Percentiles are read off a numbering
+    of all waits in order, so a type with most of the requests is spread over many tasks.
+    """
+    group = ["request_type", "month"]
+    created = times.instant_to_wall_clock(times.millis_to_instant("CREATED_DATE"))
+    asked = requests.select("SR_NUMBER", "CREATED_DATE", F.upper(trim_whitespace("REQUEST_TYPE")).alias("request_type"),
+                            F.trunc(created, "month").alias("month"))
+    done = activities.select(F.col("SR_NUMBER").alias("_sr"), F.col("ACTIVITY_DATETIME").alias("_at"))
+    waits = asked.join(done, (F.col("SR_NUMBER") == F.col("_sr")) & (F.col("_at") >= F.col("CREATED_DATE")), "left") \
+        .groupBy("SR_NUMBER", *group).agg(((F.min("_at") - F.min("CREATED_DATE")) / 3_600_000).alias("hours"))
+    numbered = renumber(waits, [*group, F.col("hours").asc_nulls_last(), "SR_NUMBER"], "place")
+    sizes = numbered.groupBy(*group).agg(F.count(F.lit(1)).alias("requests"), F.count("hours").alias("answered"), F.min("place").alias("_first"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group]
+    placed = numbered.withColumnsRenamed({c: f"_{c}" for c in group}).join(sizes, same)
+
+    def percentile(share: float) -> Column:
+        rank, at = F.lit(share) * (F.col("answered") - 1), F.col("place") - F.col("_first")
+        low, high = (F.max(F.when(at == end, F.col("hours"))) for end in (F.floor(rank), F.ceil(rank)))
+        return low + (high - low) * F.max(rank - F.floor(rank))
+    return placed.groupBy(*group, "requests", "answered").agg(
+        percentile(0.5).alias("median_hours"), percentile(0.9).alias("p90_hours"))
+
+
+def request_response_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours from a service request to the first work recorded on it."""
+    activities = read_table(spark, base_dir, "app_records").where("kind = 'activities'")
+    return response_times(read_table(spark, base_dir, "service_requests"), activities)
+
+
+REQUEST_RESPONSE_TIMES_SQL = """
+WITH w AS (
+  SELECT r.SR_NUMBER, upper(trim(r.REQUEST_TYPE)) AS request_type,
+         CAST(date_trunc('month', make_timestamp(r.CREATED_DATE * 1000) AT TIME ZONE 'UTC' AT TIME ZONE 'America/Chicago') AS DATE) AS month,
+         (min(a.ACTIVITY_DATETIME) - r.CREATED_DATE) / 3600000.0 AS hours
+  FROM service_requests r LEFT JOIN app_records a
+    ON a.kind = 'activities' AND a.SR_NUMBER = r.SR_NUMBER AND a.ACTIVITY_DATETIME >= r.CREATED_DATE
+  GROUP BY r.SR_NUMBER, r.REQUEST_TYPE, r.CREATED_DATE
+)
+SELECT request_type, month, count(*) AS requests, count(hours) AS answered,
+       quantile_cont(hours, 0.5) AS median_hours, quantile_cont(hours, 0.9) AS p90_hours
+FROM w GROUP BY ALL
+"""

@@ -8,7 +8,7 @@ import random
 import pytest
 
 from roadops.operators.spatial import nearest_geo
-from roadops.plans import assets, incidents, radar, studies
+from roadops.plans import assets, incidents, radar, requests, studies
 from tests.oracle import assert_same
 
 
@@ -96,3 +96,19 @@ def test_incidents_get_their_nearest_signal(spark, small_dir):
     for r in located:
         d, k = min((metres((r.latitude, r.longitude), s[1:]), s[0]) for s in signals)
         assert (got[r.traffic_report_id].SIGNAL_ID, got[r.traffic_report_id].distance_m) == (k, pytest.approx(d, abs=1e-3))
+
+
+def test_outages_and_response_times_match_sql(spark, small_dir, mid_dir, odd_dir):
+    for d in (small_dir, mid_dir, odd_dir):
+        assert_same(radar.detector_outages(spark, d), radar.DETECTOR_OUTAGES_SQL, d)
+        assert_same(requests.request_response_times(spark, d), requests.REQUEST_RESPONSE_TIMES_SQL, d)
+
+
+def test_percentiles_of_waits(spark):
+    # made-up requests of 1, 2, 3 and 4 hours, one without an answer and one of no type
+    hour = 3_600_000
+    asked = spark.createDataFrame([(str(i), 0, " Signal ") for i in range(5)] + [("9", 0, None)], "SR_NUMBER string, CREATED_DATE long, REQUEST_TYPE string")
+    done = spark.createDataFrame([(str(i), (i + 1) * hour) for i in range(4)] + [("0", 9 * hour), ("4", -hour), (None, 5), ("3", None)],
+                                 "SR_NUMBER string, ACTIVITY_DATETIME long")
+    got = {r.request_type: (r.requests, r.answered, r.median_hours, r.p90_hours) for r in requests.response_times(asked, done).collect()}
+    assert got == {"SIGNAL": (5, 4, 2.5, pytest.approx(3.7)), None: (1, 0, None, None)}
