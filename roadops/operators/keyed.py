@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
@@ -104,16 +103,3 @@ def latest_per_key(df: DataFrame, keys: str | Sequence[str], order: Sequence[Col
     order_struct = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
     best = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), order_struct).alias("_best"))
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in rest])
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0)
-
-
-def typed_null(data_type: str | T.DataType) -> Column:
-    return F.lit(None).cast(data_type)
-
-
-def apply_patches(target: DataFrame, changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Patch ``columns`` of the changed records onto ``target`` by ``key``; other columns stay."""
-    return patch_by_id(target, patch_rows(changes, key, columns), key)

@@ -69,7 +69,7 @@ class MaintenanceSync(NamedTuple):
 
 
 def sync_field_maintenance(field_records: DataFrame, signals: DataFrame, technicians: DataFrame,
-                           existing: DataFrame, cursor_ms: int | None = None, replace: bool = False,
+                           existing: DataFrame, cursor: int | None = None, replace: bool = False,
                            as_of_ms: int = 0) -> MaintenanceSync:
     """Load the latest field-app record per ``fulcrum_id`` as a COMPLETED maintenance record.
 
@@ -78,8 +78,8 @@ def sync_field_maintenance(field_records: DataFrame, signals: DataFrame, technic
     record is rejected).  Records already in ``existing`` become updates carrying its
     record id, the others inserts, so an edited record is never created twice.
     """
-    picked = field_records if replace or cursor_ms is None else \
-        field_records.where(F.col("updated_at") >= F.lit(cursor_ms))
+    picked = field_records if replace or cursor is None else \
+        field_records.where(F.col("updated_at") >= F.lit(cursor))
     latest = latest_per_key(picked, "fulcrum_id", ["updated_at", "SIGNAL_ID", "technician"])
     with_signal = strict_lookup(latest, signals, "SIGNAL_ID", "SIGNAL_ID", "id", "SIGNAL_RECORD_ID", "_sig_status")
     with_tech = strict_lookup(with_signal, technicians, "technician", "name", "id", "TECHNICIAN_ID", "_tech_status")
@@ -94,7 +94,7 @@ def sync_field_maintenance(field_records: DataFrame, signals: DataFrame, technic
     return MaintenanceSync(inserts, updates, stamped, with_tech.where(~ok))
 
 
-def maintenance_sync(spark: SparkSession, base_dir: str, cursor_ms: int | None = None, as_of_ms: int = 0) -> DataFrame:
+def maintenance_sync(spark: SparkSession, base_dir: str, cursor: int | None = None, as_of_ms: int = 0) -> DataFrame:
     """Maintenance rows to write for the field app's records; ``record_id`` is set on updates."""
     entries = read_table(spark, base_dir, "city_records").where("kind = 'field_maintenance'")
     # The technician is an email, or the first choice of a form field.
@@ -106,7 +106,7 @@ def maintenance_sync(spark: SparkSession, base_dir: str, cursor_ms: int | None =
     existing = app.where("kind = 'maintenance_records' AND FIELD_ID IS NOT NULL").groupBy(
         F.col("FIELD_ID").alias("fulcrum_id")).agg(F.min("id").alias("id"))
     sync = sync_field_maintenance(field, read_table(spark, base_dir, "traffic_signals").select("SIGNAL_ID", "id"),
-                                  technicians, existing, cursor_ms, as_of_ms=as_of_ms)
+                                  technicians, existing, cursor, as_of_ms=as_of_ms)
     return sync.inserts.withColumn("record_id", F.lit(None).cast("string")).unionByName(sync.updates)
 
 
@@ -255,9 +255,9 @@ def sync_cameras(cameras: DataFrame, target: DataFrame) -> CameraSync:
 
 # Street segments ------------------------------------------------------------------------
 
-def refresh_segments(local: DataFrame, authority: DataFrame, cursor_ms: int, shared: list[str]) -> tuple[DataFrame, DataFrame]:
+def refresh_segments(local: DataFrame, authority: DataFrame, cursor: int, shared: list[str]) -> tuple[DataFrame, DataFrame]:
     """Recently modified local segments refreshed from the authority; returns (patches, unmatched ids)."""
-    recent = local.where(F.col("MODIFIED_DATE") >= F.lit(cursor_ms))
+    recent = local.where(F.col("MODIFIED_DATE") >= F.lit(cursor))
     patches = refresh_from_reference(recent, authority, "SEGMENT_ID", shared,
                                      columns=["SEGMENT_ID", *shared])
     return patches, unmatched_keys(recent, authority, "SEGMENT_ID")

@@ -7,7 +7,6 @@ counts); a primary stores its children in ``SECONDARY_SIGNALS``, which may be st
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -317,8 +316,3 @@ WITH d AS (
 )
 SELECT id, SIGNAL_ID, st AS DETECTION_STATUS, dt AS DETECTION_STATUS_DATE FROM s WHERE st IS DISTINCT FROM stored
 """
-
-
-def millis(text: str) -> int:
-    """Epoch ms of a UTC time given as text."""
-    return int(dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)

@@ -87,7 +87,7 @@ def publish_flash_status(states: DataFrame, signals: DataFrame, published: DataF
     """Diff the current flash set against the published one and apply it.
 
     New rows get a ``record_id`` (``<signal>_<epoch seconds of the state time>``), new and
-    changed rows a ``processed_datetime``; signals that recovered are deleted.
+    changed rows ``as_of`` in UTC as ``processed_datetime``; signals that recovered are deleted.
     """
     newest = states.where(F.col("operation_state_datetime") <= times.wall_clock_literal(as_of)) \
         .agg(F.max("operation_state_datetime")).first()[0]
@@ -100,7 +100,7 @@ def publish_flash_status(states: DataFrame, signals: DataFrame, published: DataF
         F.when(F.col("change_type") == "new", F.concat_ws(
             "_", F.col("signal_id"),
             times.wall_clock_to_epoch_seconds("operation_state_datetime").cast("string"))).alias("record_id"),
-        F.when(F.col("change_type") != "delete", times.instant_to_utc_wall_clock(F.current_timestamp()))
+        F.when(F.col("change_type") != "delete", times.instant_to_utc_wall_clock(times.wall_clock_to_instant(times.wall_clock_literal(as_of))))
         .alias("processed_datetime"),
     )
     payload = stamped.select(*current.columns, (F.col("change_type") == "delete").alias("deleted"))

@@ -105,7 +105,7 @@ def test_field_maintenance_splits_inserts_and_updates(spark):
     signals = spark.createDataFrame([("s1", 1), ("s2", 2)], "id string, SIGNAL_ID long")
     techs = spark.createDataFrame([("t1", "ann"), ("t2", "bob")], "id string, name string")
     existing = spark.createDataFrame([("r1", "f1")], "id string, fulcrum_id string")
-    out = ops.sync_field_maintenance(field, signals, techs, existing, cursor_ms=6, as_of_ms=0)
+    out = ops.sync_field_maintenance(field, signals, techs, existing, cursor=6, as_of_ms=0)
     assert [(r.fulcrum_id, r.updated_at, r.record_id) for r in out.updates.collect()] == [("f1", 20, "r1")]
     assert out.inserts.count() == 0            # f2 is older than the cursor
     assert [r.fulcrum_id for r in out.rejects.collect()] == ["f3"]
