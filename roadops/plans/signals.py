@@ -7,7 +7,6 @@ counts); a primary stores its children in ``SECONDARY_SIGNALS``, which may be st
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
