@@ -169,9 +169,13 @@ def delivery_order(outbox: DataFrame) -> DataFrame:
 def attach_paths(orders: DataFrame, segments: DataFrame, list_col: str, key: str = "id") -> tuple[DataFrame, DataFrame]:
     """Each order's polyline: the paths of its listed segments concatenated in list order.
 
-    Returns (orders with ``paths``, orders that list segments but get no path).
+    ``list_col`` may also hold a single segment id as text.  Returns (orders with ``paths``, orders
+    that list segments but get no path).
     """
-    listed = orders.select(key, F.posexplode_outer(list_col).alias("_pos", "_seg"))
+    ids = F.col(list_col)
+    if dict(orders.dtypes)[list_col] == "string":
+        ids = F.when(ids != "", F.array(ids))
+    listed = orders.select(key, F.posexplode_outer(ids).alias("_pos", "_seg"))
     segs = segments.select(F.col("SEGMENT_ID").alias("_seg"), F.col("paths").alias("_paths"))
     joined = listed.join(segs, "_seg", "left")
     per_order = joined.groupBy(key).agg(
@@ -179,7 +183,7 @@ def attach_paths(orders: DataFrame, segments: DataFrame, list_col: str, key: str
                                                                  F.struct("_pos", "_paths")))),
                               lambda s: s["_paths"])).alias("paths"))
     out = orders.join(per_order, key, "left")
-    missing = out.where((F.size(list_col) > 0) & (F.coalesce(F.size("paths"), F.lit(0)) == 0)).select(key, list_col)
+    missing = out.where((F.size(ids) > 0) & (F.coalesce(F.size("paths"), F.lit(0)) == 0)).select(key, list_col)
     return out, missing
 
 
@@ -255,11 +259,16 @@ def sync_cameras(cameras: DataFrame, target: DataFrame) -> CameraSync:
 
 # Street segments ------------------------------------------------------------------------
 
-def refresh_segments(local: DataFrame, authority: DataFrame, cursor: int, shared: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Recently modified local segments refreshed from the authority; returns (patches, unmatched ids)."""
+def refresh_segments(local: DataFrame, authority: DataFrame, cursor: int, shared: list[str], as_of_ms: int) -> tuple[DataFrame, DataFrame]:
+    """Recently modified local segments refreshed from the authority; returns (patches, unmatched ids).
+
+    Patches carry the local record's ``id``, and ``as_of_ms`` as its new modification date, so that
+    the next incremental run publishes it.
+    """
     recent = local.where(F.col("MODIFIED_DATE") >= F.lit(cursor))
     patches = refresh_from_reference(recent, authority, "SEGMENT_ID", shared,
                                      columns=["SEGMENT_ID", *shared])
+    patches = recent.select("SEGMENT_ID", "id").join(patches, "SEGMENT_ID").withColumn("MODIFIED_DATE", F.lit(as_of_ms).cast("long"))
     return patches, unmatched_keys(recent, authority, "SEGMENT_ID")
 
 

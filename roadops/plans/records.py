@@ -38,13 +38,13 @@ def maintenance_copy_to_secondaries(spark: SparkSession, base_dir: str, as_of: i
     return labelled(copy=done.copies, source=done.sources, secondary=done.secondaries)
 
 
-def sign_message_publish(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each message sign with the text its controller shows."""
+def sign_message_publish(spark: SparkSession, base_dir: str, as_of: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """Each message sign with the text its controller shows, modified ``as_of``."""
     signs = records(spark, base_dir, "app_records", "message_signs").select(
         "id", F.col("KEY").alias("DMS_ID"), F.col("CONTROLLER_ID").alias("KITS_ID"))
     messages = records(spark, base_dir, "city_records", "sign_messages").select(
         F.col("KEY").alias("KITS_ID"), F.col("multistring").alias("MESSAGE"), F.col("updated_at").alias("MESSAGE_TIME"))
-    return ops.sign_messages(signs, messages)
+    return ops.sign_messages(signs, messages).withColumn("MODIFIED_DATE", F.lit(as_of).cast("long"))
 
 
 def clean_sign_message(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -158,11 +158,12 @@ def camera_sync(spark: SparkSession, base_dir: str) -> DataFrame:
 SEGMENT_COLUMNS = ["STREET_NAME", "SPEED_LIMIT", "ROAD_CLASS"]
 
 
-def segment_refresh(spark: SparkSession, base_dir: str, cursor: int = DEFAULT_CURSOR_MS) -> DataFrame:
+def segment_refresh(spark: SparkSession, base_dir: str, cursor: int = DEFAULT_CURSOR_MS, as_of: int = DEFAULT_AS_OF_MS) -> DataFrame:
     """New values for street segments modified since the cursor, and the segments that the layer lacks."""
-    local = records(spark, base_dir, "app_records", "street_segments").select(F.col("KEY").alias("SEGMENT_ID"), "MODIFIED_DATE", *SEGMENT_COLUMNS)
+    local = records(spark, base_dir, "app_records", "street_segments").select(
+        "id", F.col("KEY").alias("SEGMENT_ID"), "MODIFIED_DATE", *SEGMENT_COLUMNS)
     layer = records(spark, base_dir, "city_records", "segment_layer").select(F.col("KEY").alias("SEGMENT_ID"), *SEGMENT_COLUMNS)
-    patches, unmatched = ops.refresh_segments(local, layer, cursor, SEGMENT_COLUMNS)
+    patches, unmatched = ops.refresh_segments(local, layer, cursor, SEGMENT_COLUMNS, as_of)
     return labelled(update=patches, unmatched=unmatched)
 
 

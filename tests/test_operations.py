@@ -112,6 +112,14 @@ def test_field_maintenance_splits_inserts_and_updates(spark):
     assert [(r.id, r.MODIFIED_DATE) for r in out.signals.collect()] == [("s1", 600000)]
 
 
+def test_attach_a_path_by_one_key(spark):
+    segs = spark.createDataFrame([("s1", [[[1.0, 2.0], [3.0, 4.0]]])], "SEGMENT_ID string, paths array<array<array<double>>>")
+    orders = spark.createDataFrame([("a", "s1"), ("b", "s9"), ("c", None), ("d", "")], "id string, SEGMENT string")
+    out, missing = ops.attach_paths(orders, segs, "SEGMENT")
+    assert {r.id: r.paths for r in out.collect() if r.paths} == {"a": [[[1.0, 2.0], [3.0, 4.0]]]}
+    assert [r.id for r in missing.collect()] == ["b"]
+
+
 def test_catalog_objects_and_all_their_fields_are_reconciled(spark):
     objects = spark.createDataFrame([("o1", "Signals"), ("o2", "Cameras"), ("o3", "New")], "OBJECT_KEY string, NAME string")
     fields = spark.createDataFrame([("o1", "a", "A", "int"), ("o2", "b", "B", "text"), ("o3", "c", "C", "int"), ("o2", "d", "D", "int"), ("o2", "e", "E", "int")],

@@ -125,6 +125,8 @@ def test_segments_take_the_layers_values(spark, mid_dir, of):
     got = outputs(jobs.segment_refresh(spark, mid_dir))
     assert {r.SEGMENT_ID: text(r) for r in got["update"]} == {k: layer[k] for k, v in recent.items() if k in layer and layer[k] != v}
     assert {r.SEGMENT_ID for r in got.get("unmatched", ())} == recent.keys() - layer.keys()
+    ids = {r.KEY: r.id for r in of("app_records", "street_segments")}
+    assert all(r.id == ids[r.SEGMENT_ID] and r.MODIFIED_DATE == jobs.DEFAULT_AS_OF_MS for r in got["update"])
 
 
 def test_task_orders_of_the_latest_page(spark, mid_dir, of):
