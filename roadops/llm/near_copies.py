@@ -26,7 +26,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from roadops.llm.arrays import WordHashes, rolling_hash
 from roadops.llm.components import connected_components, local_roots
@@ -227,8 +227,7 @@ def near_copies(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id",
     checkpoint_root(docs.sparkSession)
     rest = [column(c).alias(c) for c in docs.columns if c.lower() not in (text_col.lower(), *MADE)]
     keyed = docs.select(F.struct(*rest).alias("row"), column(id_col).alias("id"), *row_key(id_col, text_col), column(text_col).alias("text"))
-    schema = StructType(keyed.schema.fields[:4]).add("node", "binary").add("n", "long")
-    schema = StructType([*schema.fields, *docs.sparkSession.createDataFrame([], "retained array<long>").schema.fields])
+    schema = StructType(keyed.schema.fields[:4]).add("node", "binary").add("n", "long").add("retained", ArrayType(LongType()))
     described, _ = written(keyed.mapInArrow(_described, schema), "near-copies")
     rows = described.where("n > 0")
     groups = candidate_groups(rows.select("node", "retained").dropDuplicates(["node"]), percent)
