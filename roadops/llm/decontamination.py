@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadops.llm.arrays import WordHashes, rolling_hash, text_hash
-from roadops.llm.texts import WORD, documents_of, row_key
+from roadops.llm.texts import WORD, documents_of, keeps_names, row_key
+from roadops.llm.vectors import written
 
 WINDOW = 8         # template tokens
 MIN_SHARE = 0.5    # of an item's windows
@@ -159,6 +160,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_
     occurrence.  Items and texts of fewer than ``window`` words, NULL or empty ones too, have no
     window and match nothing.  Repeated rows of documents or items give one row.
     """
+    leaks = _leaks(docs, benchmark, window, min_share, min_consistent, id_col, text_col, item_col, item_text_col)
+    return leaks.select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "best.share", "best.consistent",
+                        (~F.col("best.same")).alias("reworded"))
+
+
+@keeps_names
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share: float = MIN_SHARE,
+               min_consistent: float = MIN_CONSISTENT, id_col: str = "doc_id", text_col: str = "text",
+               item_names: tuple[str, str] = ("item_id", "text")) -> DataFrame:
+    """``docs`` without the rows in which ``find_leaks`` finds an item, rows without an id included.
+
+    ``item_names`` are the id and text columns of ``benchmark``.
+    """
+    leaks = _leaks(docs, benchmark, window, min_share, min_consistent, id_col, text_col, *item_names)
+    a, b = row_key(id_col, text_col)
+    return docs.join(leaks.select("row_a", "row_b").distinct(), (a == F.col("row_a")) & (b == F.col("row_b")), "left_anti")
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, min_share: float, min_consistent: float, id_col: str,
+           text_col: str, item_col: str, item_text_col: str) -> DataFrame:
+    """(``row_a``, ``row_b``, ``doc``, ``item``, ``best``) for each document and item found in it."""
     windows = _windows(window)
     hashed = docs.select(*row_key(id_col, text_col), F.coalesce(F.col(text_col), F.lit("")).alias("text")) \
         .select("row_a", "row_b", F.explode(windows("text")).alias("hash"))
@@ -172,6 +194,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_
     found = (hashed.join(item_windows, "hash").select("row_a", "row_b", "item", "item_key", "of", "hash", "n").distinct()
              .groupBy("row_a", "row_b", "item", "item_key", "of").agg(F.sum("n").alias("n"))
              .where(F.col("n") / F.col("of") >= min_share).drop("n", "of"))
+    # Few documents match.  Once stored, their size is known, and Spark need not shuffle all texts to meet them.
+    found, _ = written(found, "benchmark-matches")
 
     @F.pandas_udf("share double, same boolean, consistent double")
     def compare(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -185,12 +209,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_
                             or (None, None, None))
             yield pd.DataFrame(rows, columns=["share", "same", "consistent"])
 
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), *row_key(id_col, text_col)).distinct()
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), *row_key(id_col, text_col))
     item_texts = items.select(F.col("doc").alias("item"), F.col("text").alias("item_text"),
                               F.xxhash64("text").alias("item_key"))
-    both = found.join(texts, ["row_a", "row_b"]).join(
-        item_texts, found["item"].eqNullSafe(item_texts["item"]) & (found["item_key"] == item_texts["item_key"])).select(
-        "doc", found["item"], compare.asNondeterministic()("text", "item_text").alias("best"))  # once, not again to filter
-    return both.where(F.col("best.share").isNotNull()).select(
-        F.col("doc").alias(id_col), F.col("item").alias(item_col), "best.share", "best.consistent",
-        (~F.col("best.same")).alias("reworded"))
+    one_each = found.join(texts, ["row_a", "row_b"]).dropDuplicates(["row_a", "row_b", "item", "item_key"])
+    both = one_each.join(
+        item_texts, one_each["item"].eqNullSafe(item_texts["item"]) & (one_each["item_key"] == item_texts["item_key"])).select(
+        "row_a", "row_b", "doc", one_each["item"], compare.asNondeterministic()("text", "item_text").alias("best"))  # once, not again to filter
+    return both.where(F.col("best.share").isNotNull())

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadops.llm.texts import keeps_names
+
 SLOTS = 64
 SAMPLE_CHARS = 2048
 BLOCK_CHARS = 4096   # a longer block would lean on itself rather than on the dictionary
@@ -38,14 +40,14 @@ def language_samples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Rows without a language, an id or any letter teach nothing.  The ids are chosen first, from
     narrow columns and with one row for each language and slot; only their texts are read.
     """
-    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    order = F.xxhash64(F.lit("sample"), F.col(id_col))
-    slot = F.pmod(F.xxhash64(F.col(id_col)), F.lit(slots))
-    chosen = (labelled.groupBy(F.col(lang_col).alias("_lang"), slot.alias("_slot"))
+    labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
+        F.col("lang").isNotNull() & F.col("id").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    order = F.xxhash64(F.lit("sample"), "id")
+    slot = F.pmod(F.xxhash64("id"), F.lit(slots))
+    chosen = (labelled.groupBy(F.col("lang").alias("_lang"), slot.alias("_slot"))
               .agg(F.min(order).alias("_order")))
-    texts = (labelled.join(chosen, (F.col(lang_col) == F.col("_lang")) & (slot == F.col("_slot")) & (order == F.col("_order")))
-             .select(F.col(lang_col).alias("lang"), F.col("_slot").alias("slot"),
-                     F.substring(text_col, 1, sample_chars).alias("text")).distinct())
+    texts = (labelled.join(chosen, (F.col("lang") == F.col("_lang")) & (slot == F.col("_slot")) & (order == F.col("_order")))
+             .select("lang", F.col("_slot").alias("slot"), F.substring("text", 1, sample_chars).alias("text")).distinct())
     samples: dict[str, list[str]] = {}
     for row in sorted(texts.toLocalIterator(), key=lambda r: (r["lang"], r["slot"], r["text"])):
         samples.setdefault(row["lang"], []).append(words_only(row["text"]))
@@ -59,6 +61,7 @@ def compressed_sizes(text: str, compressors: list) -> list[int]:
     return [sum(len(c.compress(b)) for b in blocks) for c in compressors]
 
 
+@keeps_names
 def identify_language(docs: DataFrame, samples: dict[str, bytes], min_margin: float = MIN_MARGIN,
                       text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``accepted``.
@@ -92,9 +95,8 @@ def identify_language(docs: DataFrame, samples: dict[str, bytes], min_margin: fl
 
     # Texts without a letter never reach the compressors.
     readable = F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col))
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "accepted")]
-    out = docs.select(*kept, predict(readable).alias("_seen"))
-    return out.select(*kept, "_seen.lang_pred", "_seen.score", _accepted(F.col("_seen"), min_margin).alias("accepted"))
+    out = docs.select("*", predict(readable).alias("_seen"))
+    return out.select(*docs.columns, "_seen.lang_pred", "_seen.score", _accepted(F.col("_seen"), min_margin).alias("accepted"))
 
 
 def _accepted(seen: Column, min_margin: float) -> Column:

@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadops.llm.texts import SPACES, ascii_lower, row_key
+from roadops.llm.texts import SPACES, ascii_lower, keeps_names, row_key
 
 
 def line_key(line: Column) -> Column:
     return ascii_lower(F.btrim(line, F.lit(SPACES)))
 
 
+@keeps_names
 def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """``docs`` with shared lines taken out of ``text_col``, plus ``n_lines`` and ``n_dropped``.
@@ -29,7 +30,6 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, i
     Only hashes and positions are exploded and joined; the texts move once, to meet the
     positions of their dropped lines.
     """
-    taken = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     text = F.col(text_col)
     row = row_key(id_col, text_col)
     # A key that a text repeats is counted once: where it comes first.
@@ -44,12 +44,12 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, i
         F.collect_set("at").alias("gone"))
 
     # Texts are split before the join, so that picking the kept lines is linear in their number.
-    whole = docs.select(*[c for c in taken if c != text_col], F.split(text, "\n", -1).alias("_lines"), *row)
+    whole = docs.select(*[c for c in docs.columns if c != text_col], F.split(text, "\n", -1).alias("_lines"), *row)
     joined = whole.join(dropped, ["row_a", "row_b"], "left")
-    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "gone")
+    places = F.array_except(F.sequence(F.lit(0), F.array_size("_lines") - 1), "gone")
     left = F.when(F.col("gone").isNull(), F.col("_lines")).otherwise(
         F.transform(places, lambda i: F.get("_lines", i)))
     return joined.select(
-        *[F.array_join(left, "\n").alias(text_col) if c == text_col else F.col(c) for c in taken],
-        F.coalesce(F.size("_lines"), F.lit(1)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"))
+        *[F.array_join(left, "\n").alias(text_col) if c == text_col else F.col(c) for c in docs.columns],
+        F.coalesce(F.array_size("_lines"), F.lit(1)).cast("long").alias("n_lines"),
+        F.coalesce(F.array_size("gone"), F.lit(0)).cast("long").alias("n_dropped"))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadops.llm.texts import WORD
+from roadops.llm.texts import WORD, keeps_names
 
 SLOTS = 4096
 
@@ -69,17 +69,21 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total: float | None = None,
     other.  The same rows and seed give the same mix, however the rows are partitioned; equal
     rows share their fate.  Input columns with an output's name are replaced.
     """
-    made = ("size", "source_size", "target", "copies", "taken")
-    kept = [c for c in docs.columns if c not in made]
+    named = weights.select(F.col(source_col).alias("_weighed"), F.col("weight").cast("double").alias("weight"))
+    return _mixed(docs, named, total, max_epochs, seed, id_col, text_col, source_col)
+
+
+@keeps_names
+def _mixed(docs: DataFrame, weights: DataFrame, total: float | None, max_epochs: float, seed: int, id_col: str,
+           text_col: str, source_col: str) -> DataFrame:
     slot = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(SLOTS)).cast("int")
-    sized = docs.select(*kept, word_count(text_col).alias("size"), slot.alias("_slot"))
+    sized = docs.select("*", word_count(text_col).alias("size"), slot.alias("_slot"))
     slots = (docs.select(F.col(source_col).alias("_source"), word_count(text_col).alias("size"), slot.alias("_slot"))
              .groupBy("_source", "_slot").agg(F.sum("size").alias("_slot_size")))
 
     per_source = slots.groupBy("_source").agg(F.sum("_slot_size").alias("source_size"))
-    w = weights.select(F.col(source_col).alias("_weighed"), F.col("weight").cast("double").alias("weight"))
     targets = capped_targets(
-        per_source.join(w, F.col("_source").eqNullSafe(F.col("_weighed")), "left").drop("_weighed"), total, max_epochs)
+        per_source.join(weights, F.col("_source").eqNullSafe(F.col("_weighed")), "left").drop("_weighed"), total, max_epochs)
 
     t = targets.select(F.col("_source").alias("_of"), "source_size", "target",
                        F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int").alias("_whole"))
@@ -106,5 +110,5 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total: float | None = None,
     # Documents are dealt out by source and slot, so the largest source is no single task's.
     same = F.col(source_col).eqNullSafe(F.col("_of")) & (F.col("_slot") == F.col("_own"))
     return (sized.join(cuts, same, "left")
-            .select(*kept, "size", "source_size", "target", copies.alias("copies"),
+            .select(*docs.columns, "size", "source_size", "target", copies.alias("copies"),
                     (F.col("size") * copies).alias("taken")))

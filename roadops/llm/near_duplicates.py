@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from roadops.llm.arrays import WordHashes, mixed, rolling_hash, text_hash
 from roadops.llm.components import connected_components, local_roots
-from roadops.llm.texts import WORD, row_key
+from roadops.llm.texts import WORD, keeps_names, row_key
 from roadops.session import checkpoint_root
 
 SHINGLE = 5
@@ -193,6 +193,7 @@ def _exact_links(least: float):
     return links
 
 
+@keeps_names
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """``docs`` with ``class_id``, ``n_links`` and ``n_copies``.
@@ -203,8 +204,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     a text of fewer than five words is one shingle.  Repeated rows are copies.  Input columns
     with an output's name are replaced.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
+    return _classed(docs, similarity, recall, id_col, text_col).drop("class")
+
+
+def _classed(docs: DataFrame, similarity: float, recall: float, id_col: str, text_col: str) -> DataFrame:
+    """The result of ``near_duplicates`` with ``class``, which also tells classes without any id apart."""
+    checkpoint_root(docs.sparkSession)
     key = row_key(id_col, text_col)
     described = (docs.select(*key, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
                  .mapInPandas(_described, "row_a long, row_b long, node binary, tokens array<int>, sketch binary").checkpoint())
@@ -228,23 +233,23 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
 
     classes = connected_components(exact.select("u", "v"))
     links = exact.groupBy(F.col("u").alias("node")).agg(F.sum("links").alias("links"))
-    made = ("class_id", "n_links", "n_copies")
-    kept = [c for c in docs.columns if c not in made]
     copies = rows.groupBy("node").agg(F.count(F.lit(1)).alias("copies"))
     told = (rows.distinct().join(copies, "node").join(links, "node", "left").join(classes, "node", "left")
             .select("row_a", "row_b", "copies", F.coalesce("links", F.lit(0)).alias("links"),
                     F.coalesce("root", "node").alias("class")))
-    joined = docs.select(*kept, *key).join(told, ["row_a", "row_b"])
+    joined = docs.select("*", *key).join(told, ["row_a", "row_b"])
     first = docs.select(F.col(id_col).alias("id"), *key).join(told, ["row_a", "row_b"]).groupBy("class").agg(
         F.min("id").alias("class_id"))
     return joined.join(first, "class").select(
-        *kept, "class_id", F.col("links").cast("long").alias("n_links"), F.col("copies").cast("long").alias("n_copies"))
+        *docs.columns, "class", "class_id", F.col("links").cast("long").alias("n_links"), F.col("copies").cast("long").alias("n_copies"))
 
 
-def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
-    """``docs`` reduced to the document with the least id of each class; of repeated rows one stays."""
-    told = near_duplicates(docs, id_col=id_col, text_col=text_col, **settings)
+@keeps_names
+def keep_one(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, id_col: str = "doc_id",
+             text_col: str = "text") -> DataFrame:
+    """``docs`` reduced to one document of each class: that with the least id, or any if none has an id."""
+    told = _classed(docs, similarity, recall, id_col, text_col)
     first = told.where(F.col(id_col).eqNullSafe(F.col("class_id")))
-    # Only rows with copies can be repeated, so only those are compared by id.
-    alone, copied = first.where(F.col("n_copies") == 1), first.where(F.col("n_copies") > 1)
-    return alone.unionByName(copied.dropDuplicates([id_col])).select(*docs.columns)
+    # Only classes of several rows can have several firsts, so only those are compared.
+    alone = (F.col("n_copies") == 1) & (F.col("n_links") == 0)
+    return first.where(alone).unionByName(first.where(~alone).dropDuplicates(["class"])).select(*docs.columns)

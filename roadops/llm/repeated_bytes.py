@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from roadops.llm.arrays import mixed
 from roadops.llm.suffix_sort import eight_characters, sorted_suffixes
+from roadops.llm.texts import keeps_names
 
 LENGTH = 50
 ANCHOR = 16
@@ -162,6 +163,7 @@ def _cut(text: bytes, spans: np.ndarray) -> tuple[bytes, int, int]:
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), int(gone.sum()), runs
 
 
+@keeps_names
 def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
@@ -173,8 +175,7 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     row's first document; rows that share an id count as one document.  Input columns with an
     output's name are replaced.
     """
-    made = ("kept", "n_bytes", "n_removed", "n_spans")
-    kept = [c for c in docs.columns if c not in made]
+    kept = docs.columns
     doc, content = F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")
     # The same rows, dealt out by id, serve the pieces and the final cut, so texts are shuffled once.
     known = docs.select(*kept).where(F.col(id_col).isNotNull())

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadops.llm.arrays import WordHashes, rolling_hash
-from roadops.llm.texts import WORD
+from roadops.llm.texts import WORD, keeps_names
 
 BLOCK = 5
 PROBE_CYCLE = 15
@@ -69,6 +69,7 @@ def remove_repeats(words: list[str], rolling: np.ndarray, known: np.ndarray) ->
     return np.cumsum(change)[:-1] == 0
 
 
+@keeps_names
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with ``text_col`` reduced to the words that stay, plus ``n_words`` and ``n_removed``.
 
@@ -80,7 +81,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     themselves; rows that share an id count as one document and don't remove each other's words,
     so exact repeats of a row are treated alike.  Input columns with an output's name are replaced.
     """
-    kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    kept = docs.columns
     doc, content = F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     # The same rows, dealt out by id, serve the windows and the final cut, so texts are shuffled once.
     known = docs.select(*kept).where(F.col(id_col).isNotNull())

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadops.llm.texts import ascii_lower
+from roadops.llm.texts import ascii_lower, keeps_names
 
 HASH_PREFIX = 8  # hex digits that the join compares before whole digests are
 
@@ -30,6 +30,7 @@ def _digest(host: Column, path: Column) -> Column:
     return F.sha2(F.concat(host, F.lit("\n"), path), 256)
 
 
+@keeps_names
 def filter_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", url_col: str = "url") -> DataFrame:
     """``pages`` with ``host``, ``path``, the winning ``rule`` and its ``verdict``.
 
@@ -41,8 +42,6 @@ def filter_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", ur
     Addresses are matched once each, so repeated rows cost one match.  The longest path of a
     rule bounds the number of prefixes; it is read from the rules when the plan runs.
     """
-    made = ("host", "path", "rule", "verdict")
-    kept = [c for c in pages.columns if c not in made]
     known = rules.where(F.col("host").isNotNull() & F.col("path").isNotNull()).select(
         _digest(F.col("host"), F.col("path")).alias("rule_digest"), F.concat("host", "path").alias("rule"),
         F.col("verdict").alias("rule_verdict"), F.length("path").alias("path_length"))
@@ -61,10 +60,10 @@ def filter_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", ur
                    .select("address", _digest(F.col("suffix"), F.col("prefix")).alias("digest")))
 
     rank = F.struct(F.length("rule").alias("length"), (F.col("rule_verdict") == "block").alias("blocks"))
-    won = (expressions.join(known, (F.substring("digest", 1, HASH_PREFIX) == F.substring("rule_digest", 1, HASH_PREFIX))
-                            & (F.col("digest") == F.col("rule_digest")))
-           .groupBy("address").agg(F.max(F.struct(rank.alias("rank"), "rule", "rule_verdict")).alias("best")))
-    return (pages.select(*kept).join(won, F.col(url_col) == F.col("address"), "left")
-            .select(*kept, url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"),
+    confirmed = F.when(F.col("digest") == F.col("rule_digest"), F.struct(rank.alias("rank"), "rule", "rule_verdict"))
+    won = (expressions.join(known, F.substring("digest", 1, HASH_PREFIX) == F.substring("rule_digest", 1, HASH_PREFIX))
+           .groupBy("address").agg(F.max(confirmed).alias("best")))
+    return (pages.join(won, F.col(url_col) == F.col("address"), "left")
+            .select(*pages.columns, url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"),
                     F.col("best.rule").alias("rule"),
                     F.coalesce("best.rule_verdict", F.lit(otherwise)).alias("verdict")))
