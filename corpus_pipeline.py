@@ -35,8 +35,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return decontamination.drop_leaks(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
