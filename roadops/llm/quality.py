@@ -1,9 +1,10 @@
 """Judge documents by simple rules and by how predictable their text is for their language.
 
 The language model counts sequences of four characters over all documents, with no limit on which
-characters there are.  Documents are dealt into blocks.  Each block counts its own sequences, the
-counts are added up and smoothed (modified Kneser-Ney) as tables, and each block gets back the
-values of the sequences it holds.  So no process ever needs the whole model.
+characters there are.  Documents are packed into compressed blocks where they are read, and each
+block counts its own sequences.  The counts are added up and smoothed (modified Kneser-Ney) as
+tables, and each block gets back the values of the sequences it holds.  So no process ever needs
+the whole model, and texts move once, compressed.
 
 Each document gets the mean surprise of its characters (the logarithm of its perplexity).
 Documents far outside what is usual for their language, on either side, are rejected: garbled
@@ -13,15 +14,19 @@ text surprises too much, endless repetition too little.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadops.llm.arrays import mixed, rolling_hash
 from roadops.llm.texts import WORD
+from roadops.llm.vectors import written
 from roadops.session import checkpoint_root
 
 ORDER = 4
@@ -39,6 +44,8 @@ _word = re.compile(WORD)
 
 
 CHARACTERS = [f"c{i}" for i in range(ORDER)]
+PACKED = pa.schema([("block", pa.int64()), ("docs", pa.binary()), ("lang", pa.string()),
+                    *((c, pa.int32()) for c in CHARACTERS), ("n", pa.int64())])
 
 
 def sequences(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -75,23 +82,53 @@ def blocks_of(texts: list[str]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def _block_counts(block: pd.DataFrame) -> pd.DataFrame:
+def _counts(lang: list[str], texts: list[str]) -> pa.Table:
     """How often each sequence occurs in each language's texts of a block."""
     out = []
-    for name, texts in block.groupby("lang")["text"]:
-        texts = texts.tolist()
+    for name, own in pd.Series(texts, dtype=object).groupby(np.array(lang, object)):
+        own = own.tolist()
         codes, counts = [np.empty((ORDER, 0), np.uint32)], [np.empty(0, np.int64)]
-        for a, b in blocks_of(texts):
-            part = sequences(texts[a:b])[0]
+        for a, b in blocks_of(own):
+            part = sequences(own[a:b])[0]
             _, first, n = np.unique(sequence_hash(part), return_index=True, return_counts=True)
             codes.append(part[:, first])
             counts.append(n)
         codes = np.concatenate(codes, axis=1)
         _, first, of = np.unique(sequence_hash(codes), return_index=True, return_inverse=True)
         total = np.bincount(of, np.concatenate(counts), len(first)).astype(np.int64)
-        out.append(pd.DataFrame(codes[:, first].T.astype(np.int32), columns=CHARACTERS).assign(
-            block=block["block"].iloc[0], lang=name, n=total))
-    return pd.concat(out)[["block", "lang", *CHARACTERS, "n"]]
+        out.append(pa.table([pa.array([name] * len(first), pa.string()), *codes[:, first].astype(np.int32), total],
+                            ["lang", *CHARACTERS, "n"]))
+    return pa.concat_tables(out)
+
+
+def _packed(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A block as one row with all its documents, compressed, and a row for each of its sequences."""
+    docs, sink = pa.Table.from_batches(parts).combine_chunks(), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(docs)
+    block = uuid.uuid4().int >> 65  # the result is stored before it is read, so it never changes
+    whole = {"block": pa.array([block]), "docs": pa.array([sink.getvalue().to_pybytes()], pa.binary())}
+    yield pa.RecordBatch.from_arrays([whole.get(f.name, pa.nulls(1, f.type)) for f in PACKED], schema=PACKED)
+    counts = _counts(docs["lang"].to_pylist(), docs["text"].to_pylist())
+    counts = counts.append_column("block", pa.array(np.full(len(counts), block))).append_column(
+        "docs", pa.nulls(len(counts), pa.binary()))
+    yield from counts.select(PACKED.names).cast(PACKED).to_batches(max_chunksize=100_000)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts, size = [], 0
+    for batch in batches:
+        lengths = pc.binary_length(batch["text"]).to_pylist()
+        start = 0
+        for end, length in enumerate(lengths, 1):
+            size += length
+            if size >= BLOCK_BYTES:
+                yield from _packed([*parts, batch.slice(start, end - start)])
+                parts, size, start = [], 0, end
+        if start < len(lengths):
+            parts.append(batch.slice(start))
+    if parts:
+        yield from _packed(parts)
 
 
 def _discounts(n: Column) -> list[Column]:
@@ -167,37 +204,36 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     their language.  Rows without a language form one of their own.  A NULL text is empty.
     Repeated rows are judged alike.
     """
-    spark = docs.sparkSession
-    lang = F.coalesce(F.col(lang_col), F.lit(""))
-    checkpoint_root(spark)
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    block = F.pmod(F.xxhash64(id_col, text_col), F.lit(size // BLOCK_BYTES + 1)).alias("block")
-    dealt = docs.select(block, F.col(id_col).alias("id"), lang.alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    checkpoint_root(docs.sparkSession)
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"),
+                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     codes = ", ".join(f"{c} int" for c in CHARACTERS)
-    counts = dealt.select("block", "lang", "text").groupBy("block").applyInPandas(
-        _block_counts, f"block long, lang string, {codes}, n long").checkpoint()
+    blocks, _ = written(texts.mapInArrow(_pack, f"block long, docs binary, lang string, {codes}, n long"), "quality-blocks")
+    counts = blocks.where("n IS NOT NULL").drop("docs")
     known = counts.drop("n").join(sequence_surprises(counts), ["lang", *CHARACTERS])
 
-    def judge(batch: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        texts = batch["text"].tolist()
-        out = pd.DataFrame([text_figures(t) for t in texts], columns=list(FIGURES), dtype="int64")
+    def judge(packs: pa.Table, known: pa.Table) -> pa.Table:
+        batch = pa.ipc.open_stream(packs["docs"][0].as_buffer()).read_all()
+        texts, model = batch["text"].to_pylist(), known.to_pandas()
+        figures = np.array([text_figures(t) for t in texts], np.int64).reshape(-1, len(FIGURES))
         surprise = np.zeros(len(batch))
-        for name, rows in batch.reset_index(drop=True).groupby("lang"):
-            own, model = rows["text"].tolist(), known[known["lang"] == name]
-            hashes, values = sequence_hash(model[CHARACTERS].to_numpy().T), model["surprise"].to_numpy()
+        for name, own in pd.Series(texts, dtype=object).groupby(batch["lang"].to_numpy()):
+            rows, own, values = own.index.to_numpy(), own.tolist(), model[model["lang"] == name]
+            hashes, values = sequence_hash(values[CHARACTERS].to_numpy().T), values["surprise"].to_numpy()
             order = np.argsort(hashes)
             hashes, values = hashes[order], values[order]
             for a, b in blocks_of(own):
                 codes, lengths = sequences(own[a:b])
-                found = values[np.searchsorted(hashes, sequence_hash(codes))]
                 full = np.flatnonzero(lengths)  # each text is added up by itself, so equal ones get equal sums
                 if len(full):
+                    found = values[np.searchsorted(hashes, sequence_hash(codes))]
                     begins = np.cumsum(lengths) - lengths
-                    surprise[rows.index[a:b][full]] = np.add.reduceat(found, begins[full]) / lengths[full]
-        return pd.concat([batch[["id", "lang"]].reset_index(drop=True), out.assign(surprise=surprise)], axis=1)
+                    surprise[rows[a:b][full]] = np.add.reduceat(found, begins[full]) / lengths[full]
+        return pa.table([batch["id"], batch["lang"], *figures.T, surprise], ["id", "lang", *FIGURES, "surprise"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    judged = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(
+    judged = blocks.where("n IS NULL").select("block", "docs").groupBy("block").cogroup(
+        known.withColumnRenamed("block", "held_by").groupBy("held_by")).applyInArrow(
         judge, f"id {id_type}, lang string, {', '.join(f'{c} long' for c in FIGURES)}, surprise double") \
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                     | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))).checkpoint()
