@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 
 from roadops.llm.arrays import mixed, rolling_hash
 from roadops.llm.texts import WORD
-from roadops.llm.vectors import written
-from roadops.session import checkpoint_root
+from roadops.llm.vectors import drop_written
+from roadops.session import checkpoint_root, work_path
 
 ORDER = 4
-BLOCK_BYTES = 16_000_000   # text of one block of documents
+BLOCK_BYTES = 48_000_000   # text of one block of documents
 BLOCK_CHARS = 2_000_000  # characters looked up at once
 WIDTH = 5.0              # half the band in standard deviations, which the quartiles tell
 LEAST_DEVIATION = 0.02   # for corpora whose texts are much alike
@@ -104,7 +104,7 @@ def _counts(lang: list[str], texts: list[str]) -> pa.Table:
 def _packed(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A block as one row with all its documents, compressed, and a row for each of its sequences."""
     docs, sink = pa.Table.from_batches(parts).combine_chunks(), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+    with pa.ipc.new_stream(sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as stream:
         stream.write_table(docs)
     block = uuid.uuid4().int >> 65  # the result is stored before it is read, so it never changes
     whole = {"block": pa.array([block]), "docs": pa.array([sink.getvalue().to_pybytes()], pa.binary())}
@@ -131,6 +131,15 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _packed(parts)
 
 
+def _stored(blocks: DataFrame) -> tuple[str, str]:
+    """Store ``blocks`` in buckets, so that documents stay where they are when values come to them.  Gives table and path."""
+    spark, path = blocks.sparkSession, work_path(blocks.sparkSession, "quality-blocks")
+    name = "quality_blocks_" + path.rsplit("/", 1)[1]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks.write.option("path", path).bucketBy(buckets, "block").saveAsTable(name)
+    return name, path
+
+
 def _discounts(n: Column) -> list[Column]:
     """What is taken off counts of 1, 2, and 3 or more, from all counts of a language."""
     of = [F.greatest(F.lit(1.0), F.count_if(n == i).cast("double")) for i in range(1, 5)]
@@ -204,11 +213,13 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     their language.  Rows without a language form one of their own.  A NULL text is empty.
     Repeated rows are judged alike.
     """
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
+    checkpoint_root(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     codes = ", ".join(f"{c} int" for c in CHARACTERS)
-    blocks, _ = written(texts.mapInArrow(_pack, f"block long, docs binary, lang string, {codes}, n long"), "quality-blocks")
+    name, path = _stored(texts.mapInArrow(_pack, f"block long, docs binary, lang string, {codes}, n long"))
+    blocks = spark.table(name)
     counts = blocks.where("n IS NOT NULL").drop("docs")
     known = counts.drop("n").join(sequence_surprises(counts), ["lang", *CHARACTERS])
 
@@ -237,6 +248,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         judge, f"id {id_type}, lang string, {', '.join(f'{c} long' for c in FIGURES)}, surprise double") \
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                     | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))).checkpoint()
+    spark.sql(f"DROP TABLE {name}")
+    drop_written(spark, path)
 
     # Short and repetitive texts would widen the band, so only the others define it.
     quartiles = F.percentile_approx("surprise", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(10_000))
