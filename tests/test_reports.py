@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
+import re
 
 import pytest
 
@@ -112,3 +114,16 @@ def test_percentiles_of_waits(spark):
                                  "SR_NUMBER string, ACTIVITY_DATETIME long")
     got = {r.request_type: (r.requests, r.answered, r.median_hours, r.p90_hours) for r in requests.response_times(asked, done).collect()}
     assert got == {"SIGNAL": (5, 4, 2.5, pytest.approx(3.7)), None: (1, 0, None, None)}
+
+
+@pytest.mark.parametrize("limit", [0, 0.5, 2])
+def test_outages_compare_few_readings(spark, limit):
+    # made-up readings, some exactly the limit apart, before and after 1970
+    minutes = [-500, -380, -379, 0, 0, 30, 60, 91, 211, 332, 333, 60 * 24 * 40]
+    times = [dt.datetime(1970, 1, 1) + dt.timedelta(minutes=m) for m in minutes]
+    found = radar.outages(spark.createDataFrame([(7, t) for t in times] + [(8, times[0])], "detid long, curdatetime timestamp_ntz"), limit)
+    want = [(7, a, b, (b - a).total_seconds()) for a, b in zip(times, times[1:]) if (b - a).total_seconds() > limit * 3600]
+    assert sorted(map(tuple, found.collect())) == want
+    # Readings themselves are never sorted, only the first and last ones of a stretch.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [" in plan and not re.search(r"Sort \[[^\]]*curdatetime", plan)
