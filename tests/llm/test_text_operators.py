@@ -160,3 +160,27 @@ def test_quality_tells_garbled_text_in_any_script(spark):
     got = {r["doc_id"]: r["kept"] for r in quality.judge_quality(
         spark.createDataFrame([*rows, (900, garbled, "ru", None, 0, 0, 0)], SCHEMA)).collect()}
     assert not got[900] and sum(got[i] for i in range(100)) >= 98
+
+
+def test_passages_come_to_texts(spark):
+    rng = random.Random(11)
+    base = [f"w{rng.randrange(10 ** 6)}" for _ in range(200)]
+    rows = []
+    for i in range(60):  # made-up texts with parts of one another, in any order of ids
+        start, size = rng.randrange(150), rng.randint(15, 50)
+        own = [f"x{i}-{k}" for k in range(rng.randint(0, 9))]
+        rows.append(((i * 37) % 61, " \n".join(own + base[start:start + size] + own)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    found = repeated_passages.drop_repeated_passages(docs)
+    # Only requests and answers are shuffled, packed; texts and single windows never are.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 4 and "Generate" not in plan
+    first = {}
+    for doc, text in sorted(rows):
+        words = text.split()
+        for k in range(len(words) - 19):
+            first.setdefault(tuple(words[k:k + 20]), (doc, k))
+    for row in found.collect():
+        words = dict(rows)[row["doc_id"]].split()
+        gone = {k + j for k in range(len(words) - 19) if first[tuple(words[k:k + 20])] != (row["doc_id"], k) for j in range(20)}
+        assert (row["text"], row["n_removed"]) == (" ".join(w for k, w in enumerate(words) if k not in gone), len(gone))
