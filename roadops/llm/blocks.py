@@ -67,3 +67,13 @@ def shares(hashes: np.ndarray) -> list[slice]:
 def numbers(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
     """The arrays that a binary column holds."""
     return [np.frombuffer(x.as_buffer(), kind) for x in column]
+
+
+def squeezed(data: bytes) -> bytes:
+    """Some bytes compressed, behind their number."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def restored(data: pa.Scalar) -> bytes:
+    data = memoryview(data.as_buffer())
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)

@@ -24,30 +24,35 @@ STRETCH = 1 << 20     # suffixes taken out at once
 
 
 class SuffixQueue:
-    """Positions of suffixes, first in first out; what was taken out can be read again backwards."""
+    """Positions of suffixes, first in first out; what was taken out can be read again backwards.
 
-    def __init__(self):
+    They take four bytes each if the text is short enough for that.
+    """
+
+    def __init__(self, text: np.ndarray):
+        self.kind = np.dtype(np.uint32 if len(text) < 1 << 32 else np.int64)
+        self.stretch = STRETCH * self.kind.itemsize
         self.file = tempfile.SpooledTemporaryFile(max_size=IN_MEMORY)
         self.taken = self.size = 0
 
     def put(self, suffixes: np.ndarray) -> None:
         self.file.seek(self.size)
-        self.size += self.file.write(suffixes.astype(np.int64).tobytes())
+        self.size += self.file.write(suffixes.astype(self.kind).tobytes())
 
     def take(self) -> Iterator[np.ndarray]:
         """Everything, also what is put in meanwhile."""
         while self.taken < self.size:
             self.file.seek(self.taken)
-            data = self.file.read(min(8 * STRETCH, self.size - self.taken))
+            data = self.file.read(min(self.stretch, self.size - self.taken))
             self.taken += len(data)
-            yield np.frombuffer(data, np.int64)
+            yield np.frombuffer(data, self.kind).astype(np.int64)
 
     def backwards(self) -> Iterator[np.ndarray]:
         end = self.size
         while end:
-            begin = max(0, end - 8 * STRETCH)
+            begin = max(0, end - self.stretch)
             self.file.seek(begin)
-            yield np.frombuffer(self.file.read(end - begin), np.int64)[::-1]
+            yield np.frombuffer(self.file.read(end - begin), self.kind)[::-1].astype(np.int64)
             end = begin
 
 
@@ -102,13 +107,13 @@ def _deal(text: np.ndarray, parts: Iterator[np.ndarray], depth: int) -> dict[int
         order = np.argsort(char, kind="stable")
         part, char = part[order], char[order]
         for own in np.split(np.arange(len(part)), np.flatnonzero(np.diff(char)) + 1) if len(part) else ():
-            queues.setdefault(int(char[own[0]]), SuffixQueue()).put(part[own])
+            queues.setdefault(int(char[own[0]]), SuffixQueue(text)).put(part[own])
     return dict(sorted(queues.items()))
 
 
 def _seeds_in_order(text: np.ndarray, seeds: SuffixQueue, depth: int = 1) -> Iterator[np.ndarray]:
     """Seeds that share their first ``depth`` characters, sorted, in stretches."""
-    if seeds.size <= 8 * STRETCH:
+    if seeds.size <= seeds.stretch:
         for few in seeds.take():
             yield _sorted_seeds(text, few)
     elif depth >= DEPTH:
@@ -126,8 +131,8 @@ def sorted_suffixes(text: np.ndarray) -> Iterator[np.ndarray]:
     own = _deal(text, (np.flatnonzero(is_s[i + 1:i + 1 + STRETCH] & ~is_s[i:i + STRETCH][:len(text) - 1 - i]) + i + 1
                        for i in begins), 0)
     present = np.flatnonzero(sum(np.bincount(text[i:i + STRETCH], minlength=256) for i in begins))
-    large = {c: SuffixQueue() for c in present}
-    small = {c: SuffixQueue() for c in present}
+    large = {c: SuffixQueue(text) for c in present}
+    small = {c: SuffixQueue(text) for c in present}
 
     def send(suffixes: np.ndarray, queues: dict[int, SuffixQueue], of_type_s: bool) -> None:
         """Queue what stands before the suffixes, if it is of the wanted type."""
@@ -143,7 +148,7 @@ def sorted_suffixes(text: np.ndarray) -> Iterator[np.ndarray]:
     for c in present:
         for taken in large[c].take():
             send(taken, large, False)
-        for seeds in _seeds_in_order(text, own.pop(c, SuffixQueue())):
+        for seeds in _seeds_in_order(text, own.pop(c, SuffixQueue(text))):
             send(seeds, large, False)
     small[text[-1]].put(np.array([len(text) - 1]))
     for c in present[::-1]:

@@ -80,6 +80,12 @@ def test_repeated_bytes(spark, rows):
     assert removed > 5000
 
 
+def test_repeated_bytes_leave_texts_in_place(spark, rows):
+    plan = repeated_bytes.drop_repeated_bytes(spark.createDataFrame(rows, SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    moved = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
+    assert sorted(moved) == ["asker", "asker", "share", "share"]
+
+
 @pytest.mark.parametrize("operator", [
     line_dedup.drop_shared_lines, repeated_passages.drop_repeated_passages, repeated_bytes.drop_repeated_bytes,
     quality.judge_quality, lambda d: mixing.mix_sources(d, mixing.rotating_weights(d))])
